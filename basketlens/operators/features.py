@@ -10,7 +10,8 @@ The plan of the full feature table is deliberately small:
   only the day-to-day steps matter.  The ordered window then sees at most one row per
   day of history for any customer, however many purchases it holds;
 * whole-table quantities (latest purchase, longest mean gap, minima and maxima for scaling)
-  are one-row aggregates joined back by broadcast -- their size is one row by construction.
+  are scalar subqueries: one partial-then-final aggregate each, evaluated once and inlined
+  as a value, so no join and no broadcast of data is involved.
 """
 
 from __future__ import annotations
@@ -131,20 +132,20 @@ def _with_local_timing(aggregates: DataFrame, gap_sums: DataFrame) -> DataFrame:
     ).drop("gap_sum")
 
 
-def _one_row(df: DataFrame, *exprs: Column) -> DataFrame:
-    """A one-row whole-table aggregate, marked for broadcast (its size is one row)."""
-    return F.broadcast(df.agg(*exprs))
+def whole_table(df: DataFrame, **exprs: Column) -> Column:
+    """A struct of whole-table aggregates as a scalar subquery (computed once, inlined).
+
+    Fields are read with ``.getField(name)``; all of them come from one pass over ``df``.
+    """
+    fields = [expr.alias(name) for name, expr in exprs.items()]
+    return df.agg(F.struct(*fields).alias("stats")).scalar()
 
 
 def with_recency(customers: DataFrame) -> DataFrame:
     """Whole days from each customer's last purchase to the latest purchase of any customer."""
-    latest = _one_row(customers, F.max("last_purchase_ts").alias("_latest_ts"))
-    return (
-        customers.crossJoin(latest)
-        .withColumn(
-            "recency_days", whole_days_between(F.col("last_purchase_ts"), F.col("_latest_ts"))
-        )
-        .drop("_latest_ts")
+    latest = whole_table(customers, latest=F.max("last_purchase_ts")).getField("latest")
+    return customers.withColumn(
+        "recency_days", whole_days_between(F.col("last_purchase_ts"), latest)
     )
 
 
@@ -209,13 +210,10 @@ def payment_shares(cleaned: DataFrame, methods: Sequence[str] = PAYMENT_VALUES)
 
 def with_loyalty(customers: DataFrame) -> DataFrame:
     """Add ``pf`` (longest mean gap minus own mean gap, 0.1 when missing) and ``fidelity``."""
-    longest = _one_row(customers, F.max("mean_gap_days").alias("_max_gap"))
-    pf = F.coalesce(F.col("_max_gap") - F.col("mean_gap_days"), F.lit(MISSING_GAP_FILL))
-    return (
-        customers.crossJoin(longest)
-        .withColumn("pf", pf.cast("double"))
-        .withColumn("fidelity", F.col("num_orders") * F.col("pf"))
-        .drop("_max_gap")
+    longest = whole_table(customers, max_gap=F.max("mean_gap_days")).getField("max_gap")
+    pf = F.coalesce(longest - F.col("mean_gap_days"), F.lit(MISSING_GAP_FILL))
+    return customers.withColumn("pf", pf.cast("double")).withColumn(
+        "fidelity", F.col("num_orders") * F.col("pf")
     )
 
 
@@ -227,20 +225,22 @@ def minmax_scaled(x: Column, lo: Column, hi: Column) -> Column:
 def minmax_scale(df: DataFrame, columns: Sequence[str], prefix: str = "scaled_") -> DataFrame:
     """Add ``<prefix><c>`` for each column, scaled by its whole-table minimum and maximum.
 
-    Nulls stay null and are ignored by the minimum and maximum.
+    Nulls stay null and are ignored by the minimum and maximum.  All minima and maxima
+    come from one scalar subquery.
     """
-    stats = _one_row(
-        df,
-        *[F.min(c).cast("double").alias(f"_min_{c}") for c in columns],
-        *[F.max(c).cast("double").alias(f"_max_{c}") for c in columns],
+    bounds = {}
+    for i, c in enumerate(columns):
+        bounds[f"lo{i}"] = F.min(F.col(c).cast("double"))
+        bounds[f"hi{i}"] = F.max(F.col(c).cast("double"))
+    stats = whole_table(df, **bounds)
+    return df.withColumns(
+        {
+            f"{prefix}{c}": minmax_scaled(
+                F.col(c).cast("double"), stats.getField(f"lo{i}"), stats.getField(f"hi{i}")
+            )
+            for i, c in enumerate(columns)
+        }
     )
-    out = df.crossJoin(stats)
-    for c in columns:
-        out = out.withColumn(
-            f"{prefix}{c}",
-            minmax_scaled(F.col(c).cast("double"), F.col(f"_min_{c}"), F.col(f"_max_{c}")),
-        )
-    return out.drop(*[f"_min_{c}" for c in columns], *[f"_max_{c}" for c in columns])
 
 
 def with_cltv(customers: DataFrame) -> DataFrame:

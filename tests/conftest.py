@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -71,7 +72,11 @@ def _same(a, b, rel: float, abs_: float) -> bool:
 
 def _normalise(value):
     if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime().replace(tzinfo=None)
+        value = value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.datetime):
+        return value
+    if isinstance(value, datetime.date):
+        return datetime.datetime.combine(value, datetime.time())
     if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
         return value.tolist()
     if isinstance(value, list) and value and isinstance(value[0], tuple) and len(value[0]) == 2:
