@@ -121,21 +121,27 @@ def repeat_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # DuckDB statements of the same results, over views named purchases, purchase_feed and
 # return_updates holding the raw tables.
 
-CLEANED_ROWS_SQL = f"""
+def cleaned_rows_sql(source: str = "purchases") -> str:
+    """Cleaned rows over a relation ``source`` in the raw export layout."""
+    return f"""
 SELECT purchase_id, customer_id, purchase_ts, product_category, product_price, quantity,
        total_amount, payment_method, customer_age, returns, customer_name, gender, churn,
        loaded_at, CASE WHEN isodow(purchase_ts) >= 6 THEN 1 ELSE 0 END AS is_weekend
-FROM ({src.BASE_ROWS_SQL}) AS base
+FROM ({src.base_rows_sql(source)}) AS base
 WHERE returns IS NOT NULL
 """
 
+
+CLEANED_ROWS_SQL = cleaned_rows_sql()
+
 CLEAN_TRANSACTIONS_SQL = f"SELECT * FROM ({CLEANED_ROWS_SQL}) AS cleaned"
 
 # Customer-level CTEs shared by the feature statements: per-customer aggregates and
 # shares (agg), summed floored gaps from a plain lag (gaps), timing (timed), loyalty
 # and recency against the whole-table maxima (loyal), and lifetime value (scored).
-_CUSTOMER_CTES = f"""
-WITH cleaned AS ({CLEANED_ROWS_SQL}),
+def _customer_ctes(source: str = "purchases") -> str:
+    return f"""
+WITH cleaned AS ({cleaned_rows_sql(source)}),
 steps AS (
     SELECT customer_id, purchase_ts,
            lag(purchase_ts) OVER (PARTITION BY customer_id ORDER BY purchase_ts) AS prev_ts
@@ -204,6 +210,9 @@ scored AS (
 )
 """
 
+
+_CUSTOMER_CTES = _customer_ctes()
+
 CUSTOMER_AGGREGATES_SQL = f"""{_CUSTOMER_CTES}
 SELECT customer_id, total_purchase, mean_purchase, median_price, total_quantity, mean_quantity,
        return_rate, num_orders, last_purchase_ts, first_purchase_ts, weekend_share, is_male,
@@ -247,8 +256,9 @@ CLTV_SCORE_SQL = f"""{_CUSTOMER_CTES}
 SELECT customer_id, cltv FROM scored
 """
 
-# The customer table as a named statement, reused by the reports built on it.
-CUSTOMER_TABLE_SQL = f"""{_CUSTOMER_CTES}
+def customer_table_sql(source: str = "purchases") -> str:
+    """The customer table over a relation ``source`` in the raw export layout."""
+    return f"""{_customer_ctes(source)}
 SELECT customer_id, total_purchase, mean_purchase, median_price, total_quantity, mean_quantity,
        return_rate, num_orders, last_purchase_ts, first_purchase_ts, weekend_share, is_male,
        churn, age, mean_gap_days, life_months, recency_days,
@@ -265,6 +275,10 @@ SELECT customer_id, total_purchase, mean_purchase, median_price, total_quantity,
 FROM scored
 """
 
+
+# The customer table as a named statement, reused by the reports built on it.
+CUSTOMER_TABLE_SQL = customer_table_sql()
+
 CUSTOMER_FEATURES_SQL = f"SELECT * FROM ({CUSTOMER_TABLE_SQL}) AS customers"
 
 MINMAX_SCALED_FEATURES_SQL = f"""

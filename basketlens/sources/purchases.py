@@ -102,7 +102,7 @@ def typed_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def ingest_purchases(raw: DataFrame) -> DataFrame:
+def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed purchase table ("base rows"): valid times only, coded text normalised, one row per id.
 
     The validity filter is a narrow projection evaluated before the de-duplication shuffle,
@@ -110,9 +110,10 @@ def ingest_purchases(raw: DataFrame) -> DataFrame:
     ``purchase_id`` are identical copies, so a whole-row ``distinct`` gives one row per id;
     it runs as a hash aggregate (a keyed first-value de-duplication would need a sort) and
     its shuffle is spread by purchase, not by customer, so a dominant account does not skew it.
+    ``extra`` names columns beyond the export layout (such as merge bookkeeping) to carry along.
     """
     valid = raw.where(parse_strict_ntz(F.col("purchase_ts")).isNotNull())
-    return valid.select(*typed_columns(valid)).distinct()
+    return valid.select(*typed_columns(valid), *extra).distinct()
 
 
 def rejected_purchase_rows(raw: DataFrame) -> DataFrame:
@@ -158,8 +159,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-# DuckDB form of the ingest rules, over a view named ``purchases`` holding the raw export.
-BASE_ROWS_SQL = """
+def base_rows_sql(source: str = "purchases") -> str:
+    """DuckDB form of the ingest rules over a relation ``source`` in the raw export layout."""
+    return _BASE_ROWS_TEMPLATE.replace("{source}", source)
+
+
+_BASE_ROWS_TEMPLATE = """
 SELECT DISTINCT
     purchase_id,
     customer_id,
@@ -180,11 +185,14 @@ SELECT DISTINCT
     CASE lower(trim(gender)) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' END AS gender,
     churn,
     loaded_at
-FROM purchases
+FROM {source}
 WHERE regexp_full_match(purchase_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
   AND try_strptime(purchase_ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
 
+# The base rows of the export, over a view named ``purchases`` holding it.
+BASE_ROWS_SQL = base_rows_sql("purchases")
+
 INGEST_PURCHASES_SQL = f"SELECT * FROM ({BASE_ROWS_SQL}) AS base"
 
 REJECTED_PURCHASE_ROWS_SQL = """
