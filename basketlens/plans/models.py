@@ -113,8 +113,11 @@ def compare_models(prepared: DataFrame, model_dir: str) -> DataFrame:
         plain, DEFAULT_TREE_DEPTH,
         {r.fold: int(r.depth) + TREE_DEPTH_OFFSET for r in tree_choice},
     )
-    predictions = parts[0]
-    for part in parts[1:] + knn_parts + [tree]:
+    # Each model's predictions (one row per test customer) are stored before the union, so
+    # the comparison's plan stays one small scan per model rather than eight fits' lineage.
+    stored = [materialize(p) for p in parts + knn_parts + [tree]]
+    predictions = stored[0]
+    for part in stored[1:]:
         predictions = predictions.unionByName(part)
     thresholded = ev.apply_best_threshold(predictions.withColumn(
         "score", F.coalesce(F.col("score"), F.col("prediction").cast("double"))))
