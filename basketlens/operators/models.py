@@ -243,30 +243,50 @@ def _add(stats: Sequence[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
 
 
 def _lasso_fit(s: dict, alpha: float, w0: np.ndarray | None = None,
-               tol: float = 1e-12, max_sweeps: int = 100_000) -> tuple[np.ndarray, float]:
-    """Coordinate descent for (1/2n)|y - Xw - b|^2 + alpha |w|_1 from sufficient statistics."""
+               tol: float = 1e-10, max_sweeps: int = 50_000) -> tuple[np.ndarray, float]:
+    """Coordinate descent for (1/2n)|y - Xw - b|^2 + alpha |w|_1 from sufficient statistics.
+
+    Works on the centred Gram matrix, keeping the gradient ``cov - G w`` up to date after
+    each coordinate step; stops when no coefficient moves by more than ``tol`` (relative
+    to the largest coefficient) in a sweep.  The matrices are d x d (d = number of
+    features), so the loop runs on plain floats.
+    """
     n = s["n"]
     mx, my = s["sx"] / n, s["sy"] / n
-    gram = s["sxx"] / n - np.outer(mx, mx)
+    gram_np = s["sxx"] / n - np.outer(mx, mx)
     cov = s["sxy"] / n - mx * my
     d = len(cov)
-    w = np.zeros(d) if w0 is None else w0.copy()
-    diag = np.diag(gram)
+    w = [0.0] * d if w0 is None else [float(v) for v in w0]
+    gram = gram_np.tolist()
+    diag = [gram[j][j] for j in range(d)]
+    active = [j for j in range(d) if diag[j] > 0]
+    for j in range(d):
+        if diag[j] <= 0:
+            w[j] = 0.0
+    residual = (cov - gram_np @ np.array(w)).tolist()
     for _ in range(max_sweeps):
         biggest = 0.0
-        for j in range(d):
-            if diag[j] <= 0:
-                if w[j] != 0:
-                    biggest = max(biggest, abs(w[j]))
-                    w[j] = 0.0
-                continue
-            rho = cov[j] - gram[j] @ w + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        if biggest < tol:
+        for j in active:
+            wj = w[j]
+            rho = residual[j] + diag[j] * wj
+            if rho > alpha:
+                new = (rho - alpha) / diag[j]
+            elif rho < -alpha:
+                new = (rho + alpha) / diag[j]
+            else:
+                new = 0.0
+            step = new - wj
+            if step != 0.0:
+                col = gram[j]
+                for i in range(d):
+                    residual[i] -= col[i] * step
+                w[j] = new
+                if abs(step) > biggest:
+                    biggest = abs(step)
+        if biggest <= tol * max(1.0, max(abs(v) for v in w)):
             break
-    return w, float(my - mx @ w)
+    w_arr = np.array(w)
+    return w_arr, float(my - mx @ w_arr)
 
 
 def _mse(s: dict, w: np.ndarray, b: float) -> float:
@@ -276,31 +296,88 @@ def _mse(s: dict, w: np.ndarray, b: float) -> float:
     return float(sse / s["n"])
 
 
-def lasso_path_choice(stats: dict[tuple[int, int], dict], n_alphas: int = 100,
+# Coordinate-descent tolerance while searching the penalty path (the refit is tighter).
+PATH_TOLERANCE = 1e-7
+
+
+def _alpha_grid(full: dict, n_alphas: int, ratio: float) -> np.ndarray:
+    n = full["n"]
+    cov = full["sxy"] / n - (full["sx"] / n) * (full["sy"] / n)
+    a_max = float(np.max(np.abs(cov)))
+    if a_max <= 0:
+        return np.zeros(1)
+    return np.logspace(np.log10(a_max), np.log10(a_max * ratio), n_alphas)
+
+
+def _pack(s: dict) -> list[float]:
+    return [float(s["n"]), *s["sx"].tolist(), float(s["sy"]), *s["sxx"].ravel().tolist(),
+            *s["sxy"].tolist(), float(s["syy"])]
+
+
+def _unpack(vec: Sequence[float]) -> dict:
+    vec = np.asarray(vec, dtype=float)
+    d = int(round((-3 + np.sqrt(9 - 4 * (3 - len(vec)))) / 2))
+    return {"n": vec[0], "sx": vec[1:1 + d], "sy": vec[1 + d],
+            "sxx": vec[2 + d:2 + d + d * d].reshape(d, d),
+            "sxy": vec[2 + d + d * d:2 + 2 * d + d * d], "syy": vec[-1]}
+
+
+def _path_errors(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Held-out MSE along the whole penalty path for one (fold, inner fold)."""
+    row = pdf.iloc[0]
+    rest, held = _unpack(row["rest"]), _unpack(row["held"])
+    alphas = np.asarray(row["alphas"], dtype=float)
+    errors, w = [], None
+    for alpha in alphas:
+        w, b = _lasso_fit(rest, alpha, w, tol=PATH_TOLERANCE)
+        errors.append(_mse(held, w, b))
+    return pd.DataFrame({"fold": int(row["fold"]), "inner_fold": int(row["inner_fold"]),
+                         "a": np.arange(len(alphas), dtype=np.int32), "mse": errors})
+
+
+def lasso_path_choice(stats: dict[tuple[int, int], dict], spark=None, n_alphas: int = 100,
                       ratio: float = 1e-3) -> dict[int, tuple[float, np.ndarray, float]]:
-    """Per outer fold: alpha with the lowest mean inner MSE (ties: larger alpha) and its refit."""
-    chosen = {}
-    for fold in sorted({f for f, _ in stats}):
+    """Per outer fold: alpha with the lowest mean inner MSE (ties: larger alpha) and its refit.
+
+    The path searches of all (fold, inner fold) pairs run as one Spark job, one task each;
+    only the final refits (one per fold) run on the driver.
+    """
+    folds = sorted({f for f, _ in stats})
+    grids, fulls, jobs = {}, {}, []
+    for fold in folds:
         inner = {j: s for (f, j), s in stats.items() if f == fold}
-        full = _add(list(inner.values()))
-        n = full["n"]
-        cov = full["sxy"] / n - (full["sx"] / n) * (full["sy"] / n)
-        a_max = float(np.max(np.abs(cov)))
-        alphas = np.logspace(np.log10(a_max), np.log10(a_max * ratio), n_alphas) if a_max > 0 \
-            else np.zeros(1)
-        errors = np.zeros(len(alphas))
+        fulls[fold] = _add(list(inner.values()))
+        grids[fold] = _alpha_grid(fulls[fold], n_alphas, ratio)
         for j, held in inner.items():
             rest = _add([s for jj, s in inner.items() if jj != j])
-            w = None
-            for a_i, alpha in enumerate(alphas):
-                w, b = _lasso_fit(rest, alpha, w)
-                errors[a_i] += _mse(held, w, b) / len(inner)
+            jobs.append((int(fold), int(j), _pack(rest), _pack(held), grids[fold].tolist()))
+    if spark is not None:
+        table = spark.createDataFrame(
+            jobs, "fold int, inner_fold int, rest array<double>, held array<double>, alphas array<double>"
+        ).repartition(len(jobs), "fold", "inner_fold")
+        rows = table.groupBy("fold", "inner_fold").applyInPandas(
+            _path_errors, "fold int, inner_fold int, a int, mse double"
+        ).collect()
+        errors = [(r.fold, r.inner_fold, r.a, r.mse) for r in rows]
+    else:
+        errors = []
+        for job in jobs:
+            pdf = pd.DataFrame([job], columns=["fold", "inner_fold", "rest", "held", "alphas"])
+            out = _path_errors(pdf)
+            errors += list(out.itertuples(index=False, name=None))
+    chosen = {}
+    for fold in folds:
+        inner_count = len({j for (f, j) in stats if f == fold})
+        mean = np.zeros(len(grids[fold]))
+        for f, _, a, mse in errors:
+            if f == fold:
+                mean[a] += mse / inner_count
         best = 0
-        for a_i in range(1, len(alphas)):
-            if errors[a_i] < errors[best]:
+        for a_i in range(1, len(mean)):
+            if mean[a_i] < mean[best]:
                 best = a_i
-        w, b = _lasso_fit(full, alphas[best])
-        chosen[fold] = (float(alphas[best]), w, b)
+        w, b = _lasso_fit(fulls[fold], grids[fold][best])
+        chosen[fold] = (float(grids[fold][best]), w, b)
     return chosen
 
 
@@ -311,8 +388,8 @@ def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
     null: these scores are thresholded later by :func:`~basketlens.operators.evaluate.apply_best_threshold`.
     """
     train = scaled_with_inner.where(~F.col("is_test"))
-    chosen = lasso_path_choice(sufficient_statistics(train), n_alphas)
     spark = scaled_with_inner.sparkSession
+    chosen = lasso_path_choice(sufficient_statistics(train), spark, n_alphas)
     params = spark.createDataFrame(
         [(int(f), a, [float(x) for x in w], b) for f, (a, w, b) in chosen.items()],
         "fold int, alpha double, _w array<double>, _b double",

@@ -10,6 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -404,18 +407,58 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
     )
 
 
+def _moment_kernel(columns: list[str], shift: list[float]):
+    """Per partition: pairwise-complete counts, sums, squares and cross products, flattened."""
+    centre = np.array(shift, dtype=float)
+
+    def kernel(batches):
+        total = None
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
+            present = ~np.isnan(x)
+            x0 = np.where(present, x - centre, 0.0)
+            m = present.astype(float)
+            part = np.stack([m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0])
+            total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"i": np.arange(total.size, dtype=np.int32), "value": total.ravel()})
+    return kernel
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every ordered pair of columns (with itself), pairwise complete; one pass for all pairs."""
+    """Every ordered pair of columns (with itself), pairwise complete, as long rows.
+
+    One Arrow-batched pass accumulates, per partition, the four d x d moment matrices of
+    pairwise-complete rows (values shifted by the column means for numerical stability);
+    they are summed by one small aggregation.  r is null for a constant column or fewer
+    than two complete rows.
+    """
     cols = list(columns)
-    unordered = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
-    wide = df.agg(*[pearson(a, b).alias(f"r{i}") for i, (a, b) in enumerate(unordered)])
-    index = {pair: i for i, pair in enumerate(unordered)}
+    d = len(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = [float(means[c]) if means[c] is not None else 0.0 for c in cols]
+    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    summed = (
+        numeric.mapInPandas(_moment_kernel(cols, shift), "i int, value double")
+        .groupBy("i").agg(F.sum("value").alias("value"))
+        .collect()
+    )
+    flat = np.zeros(4 * d * d)
+    for row in summed:
+        flat[row.i] = row.value
+    n, sa, saa, sab = flat.reshape(4, d, d)
     rows = []
-    for a in cols:
-        for b in cols:
-            i = index.get((a, b), index.get((b, a)))
-            rows.append({"col_a": F.lit(a), "col_b": F.lit(b), "r": F.col(f"r{i}")})
-    return long_rows(wide, rows)
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            cnt = n[i, j]
+            num = cnt * sab[i, j] - sa[i, j] * sa[j, i]
+            var_a = cnt * saa[i, j] - sa[i, j] ** 2
+            var_b = cnt * saa[j, i] - sa[j, i] ** 2
+            r = None
+            if cnt >= 2 and var_a > 0 and var_b > 0:
+                r = float(max(-1.0, min(1.0, num / np.sqrt(var_a * var_b))))
+            rows.append((a, b, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def joint_label_counts(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
