@@ -31,6 +31,11 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.write_table(src.ingest_purchases(raw), shared_dir(spark, "purchases_typed"))
 
 
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows read, purchases kept, re-delivered copies and quarantined purchases."""
+    return src.ingest_report(raw_purchases(spark, data_dir))
+
+
 def rejected_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the quarantine of rows with a missing or invalid purchase time."""
     raw = raw_purchases(spark, data_dir)
@@ -329,3 +334,16 @@ SELECT customer_id, churn AS label,
      coalesce(cltv, 0)] AS features
 FROM c
 """
+
+INGEST_REPORT_SQL = f"""
+WITH per_id AS (
+    SELECT purchase_id, count(*) AS copies,
+           max(CASE WHEN regexp_full_match(purchase_ts,
+                        '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     AND try_strptime(purchase_ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                    THEN 1 ELSE 0 END) AS valid
+    FROM purchases GROUP BY purchase_id)
+SELECT CAST(sum(copies) AS BIGINT) AS rows_read, CAST(sum(valid) AS BIGINT) AS rows_kept,
+       CAST(sum(copies) - count(*) AS BIGINT) AS rows_duplicated,
+       CAST(sum(1 - valid) AS BIGINT) AS rows_quarantined
+FROM per_id"""

@@ -15,6 +15,7 @@ from basketlens.functions.text import CATEGORY_VALUES, fold_name
 from basketlens.operators import features as fe
 from basketlens.operators import profile as prof
 from basketlens.operators import trends
+from basketlens.operators.ordered import running_sums
 from basketlens.plans.common import base_rows, cleaned_rows, customer_table, raw_purchases
 from basketlens.plans.features import CLEANED_ROWS_SQL, CUSTOMER_TABLE_SQL
 from basketlens.sources.purchases import BASE_ROWS_SQL, RAW_COLUMNS
@@ -295,6 +296,25 @@ def above_mean_value_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churn rate, spend and value range per lifetime-value decile (1 = lowest).
+
+    Deciles come from exact positions in (cltv, customer_id) order, computed with range
+    buckets rather than one window over all customers.
+    """
+    customers = customer_table(spark, data_dir).select("customer_id", "cltv", "churn", "total_purchase")
+    ranked = running_sums(customers, [], "cltv", tiebreak=["customer_id"])
+    n = fe.whole_table(customers, n=F.count(F.lit(1))).getField("n")
+    decile = (F.floor(F.col("_pos") * 10 / n) + 1).cast("int")
+    return ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("churn").alias("churn_rate"),
+        F.avg("total_purchase").alias("mean_total_purchase"),
+        F.min("cltv").alias("min_cltv"),
+        F.max("cltv").alias("max_cltv"),
+    )
+
+
 def purchase_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory profile in one long table: section, item, key and value.
 
@@ -638,3 +658,10 @@ FROM c GROUP BY 1, 2"""
 
 ABOVE_MEAN_VALUE_BY_CHURN_SQL = f"""{_CUSTOMERS}
 SELECT churn, count(*) AS customers FROM c WHERE cltv > (SELECT avg(cltv) FROM c) GROUP BY churn"""
+
+CUSTOMER_VALUE_DECILES_SQL = f"""{_CUSTOMERS},
+r AS (SELECT *, row_number() OVER (ORDER BY cltv, customer_id) - 1 AS pos, count(*) OVER () AS n FROM c)
+SELECT CAST(floor(pos * 10 / n) + 1 AS INTEGER) AS decile, count(*) AS customers,
+       avg(churn) AS churn_rate, avg(total_purchase) AS mean_total_purchase,
+       min(cltv) AS min_cltv, max(cltv) AS max_cltv
+FROM r GROUP BY 1"""

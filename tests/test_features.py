@@ -11,6 +11,7 @@ from tests.conftest import assert_matches_sql
 
 CASES = [
     (jobs.ingest_purchases, src.INGEST_PURCHASES_SQL, ["purchase_id"]),
+    (jobs.ingest_report, jobs.INGEST_REPORT_SQL, ["rows_read"]),
     (jobs.rejected_purchase_rows, src.REJECTED_PURCHASE_ROWS_SQL, ["purchase_id"]),
     (jobs.clean_transactions, jobs.CLEAN_TRANSACTIONS_SQL, ["purchase_id"]),
     (jobs.customer_aggregates, jobs.CUSTOMER_AGGREGATES_SQL, ["customer_id"]),

@@ -44,6 +44,7 @@ CASES = [
     (jobs.high_value_churners, jobs.HIGH_VALUE_CHURNERS_SQL, ["rank"]),
     (jobs.segment_summary, jobs.SEGMENT_SUMMARY_SQL, ["age_band", "gender"]),
     (jobs.above_mean_value_by_churn, jobs.ABOVE_MEAN_VALUE_BY_CHURN_SQL, ["churn"]),
+    (jobs.customer_value_deciles, jobs.CUSTOMER_VALUE_DECILES_SQL, ["decile"]),
 ]
 
 
