@@ -8,7 +8,8 @@ How each model uses the cluster:
 
 * baselines and Gaussian naive Bayes are column expressions plus per-fold statistics
   (a few rows per fold, joined by broadcast);
-* logistic regression and decision trees are Spark ML fits, one per fold;
+* logistic regression is fitted by Newton steps whose gradient and Hessian are summed on
+  the executors for all folds in one pass per step; decision trees are Spark ML fits;
 * lasso aggregates sufficient statistics (X'X, X'y, ...) per (fold, inner fold) with an
   Arrow-batched pass, then solves its 23-dimensional path on the driver from those
   fixed-size matrices -- the data never leaves the executors;
@@ -22,7 +23,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -126,49 +127,121 @@ def gaussian_nb(scaled: DataFrame, smoothing: float = 1e-9) -> DataFrame:
 
 # --- logistic regression -------------------------------------------------------------------
 
-def fit_logistic(scaled: DataFrame, c: float = 1.0, max_iter: int = 1000, tol: float = 1e-10):
-    """Fit, per fold, ``min 0.5 |w|^2 + C * sum(logloss)`` (intercept unpenalised).
+class LogisticFit:
+    """Weights and intercept of one fold's fitted logistic model."""
 
-    Spark ML minimises ``mean(logloss) + regParam / 2 |w|^2``; with ``regParam = 1 / (C n)``
-    and no internal standardisation of the penalty the two objectives have the same
-    minimiser.  Returns ``{fold: model}``.
-    """
-    models = {}
-    for fold in _folds(scaled):
-        train = scaled.where((F.col("fold") == fold) & ~F.col("is_test")).select(
-            array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")
-        )
-        n = train.count()
-        est = LogisticRegression(
-            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
-            fitIntercept=True, maxIter=max_iter, tol=tol,
-        )
-        models[fold] = est.fit(train)
-    return models
+    def __init__(self, weights: np.ndarray, intercept: float, iterations: int):
+        self.weights = weights
+        self.intercept = intercept
+        self.iterations = iterations
+
+
+def _newton_kernel(params: dict[int, np.ndarray], c: float):
+    """Per partition and fold: loss, gradient and Hessian of C*logloss at the current point."""
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for fold, grp in pdf.groupby("fold"):
+                if int(fold) not in params:
+                    continue
+                theta = params[int(fold)]
+                x = np.column_stack([np.stack(grp["features"].to_numpy()), np.ones(len(grp))])
+                y = grp["label"].to_numpy(dtype=float)
+                z = x @ theta
+                p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                loss = np.sum(np.logaddexp(0.0, z) - y * z)
+                grad = x.T @ (p - y)
+                hess = (x * (p * (1 - p))[:, None]).T @ x
+                vec = c * np.concatenate([[loss], grad, hess.ravel()])
+                acc[int(fold)] = acc.get(int(fold), 0) + vec
+        for fold, vec in acc.items():
+            yield pd.DataFrame({"fold": fold, "i": np.arange(len(vec), dtype=np.int32), "value": vec})
+    return kernel
 
 
-def logistic_regression(scaled: DataFrame, models=None) -> DataFrame:
+def fit_logistic(scaled: DataFrame, c: float = 1.0, max_iter: int = 100,
+                 tol: float = 1e-12) -> dict[int, LogisticFit]:
+    """Fit, per fold, ``min 0.5 |w|^2 + C * sum(logloss)`` (intercept unpenalised) by Newton.
+
+    Each iteration is one pass over the training rows of all folds that sums the loss,
+    gradient and Hessian per fold on the executors (d + 1 numbers squared per fold reach
+    the driver); the driver solves the (d + 1)-dimensional Newton system, halving the step
+    if the objective would rise.  The objective is strictly convex, so this converges to
+    its unique minimiser in a handful of passes.
+    """
+    train = scaled.where(~F.col("is_test")).select(
+        F.col("fold").cast("int").alias("fold"), "features", F.col("label").cast("double").alias("label")
+    )
+    d = len(train.select("features").first()[0])
+    folds = _folds(scaled)
+    theta = {f: np.zeros(d + 1) for f in folds}
+    penalty = np.eye(d + 1)
+    penalty[d, d] = 0.0
+    done = {f: False for f in folds}
+    iterations = {f: 0 for f in folds}
+
+    def evaluate(point: dict[int, np.ndarray]) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
+        rows = (
+            train.mapInPandas(_newton_kernel(point, c), "fold int, i int, value double")
+            .groupBy("fold", "i").agg(F.sum("value").alias("value")).collect()
+        )
+        flat: dict[int, np.ndarray] = {f: np.zeros(1 + (d + 1) + (d + 1) ** 2) for f in point}
+        for r in rows:
+            flat[r.fold][r.i] = r.value
+        out = {}
+        for f, vec in flat.items():
+            w = point[f]
+            reg = 0.5 * float(w[:d] @ w[:d])
+            out[f] = (vec[0] + reg, vec[1:d + 2] + penalty @ w,
+                      vec[d + 2:].reshape(d + 1, d + 1) + penalty)
+        return out
+
+    current = evaluate(theta)
+    for _ in range(max_iter):
+        active = [f for f in folds if not done[f]]
+        if not active:
+            break
+        step = {f: np.linalg.solve(current[f][2], current[f][1]) for f in active}
+        scale = {f: 1.0 for f in active}
+        while True:
+            trial = {f: theta[f] - scale[f] * step[f] for f in active}
+            trial_eval = evaluate(trial)
+            worse = [f for f in active if trial_eval[f][0] > current[f][0] + 1e-12 * abs(current[f][0])
+                     and scale[f] > 1e-6]
+            if not worse:
+                break
+            for f in worse:
+                scale[f] /= 2
+        for f in active:
+            moved = float(np.max(np.abs(trial[f] - theta[f])))
+            theta[f] = trial[f]
+            current[f] = trial_eval[f]
+            iterations[f] += 1
+            if moved <= tol * max(1.0, float(np.max(np.abs(theta[f])))):
+                done[f] = True
+    return {f: LogisticFit(theta[f][:d], float(theta[f][d]), iterations[f]) for f in folds}
+
+
+def logistic_regression(scaled: DataFrame, models: dict[int, LogisticFit] | None = None) -> DataFrame:
     """Fitted churn probability and the 0.5-threshold label for each test customer."""
     models = models or fit_logistic(scaled)
-    out = None
-    for fold, model in models.items():
-        test = scaled.where((F.col("fold") == fold) & F.col("is_test")).withColumn(
-            "features", array_to_vector("features")
-        )
-        scored = model.transform(test).withColumn(
-            "_p", vector_to_array("probability")[1]
-        )
-        part = _predictions(scored, "logistic", F.col("_p"), (F.col("_p") > 0.5).cast("int"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    spark = scaled.sparkSession
+    params = spark.createDataFrame(
+        [(int(f), m.weights.tolist(), m.intercept) for f, m in models.items()],
+        "fold int, _w array<double>, _b double",
+    )
+    test = scaled.where(F.col("is_test")).join(F.broadcast(params), "fold")
+    z = F.aggregate(F.zip_with("features", "_w", lambda x, w: x * w), F.lit(0.0),
+                    lambda a, t: a + t) + F.col("_b")
+    p = 1.0 / (1.0 + F.exp(-z))
+    return _predictions(test, "logistic", p, (p > 0.5).cast("int"))
 
 
 def model_coefficients(spark, models, feature_names: Sequence[str]) -> DataFrame:
     """(fold, term, weight) for every feature and the intercept of each fitted fold model."""
     rows = []
     for fold, model in models.items():
-        weights = model.coefficients.toArray().tolist()
-        rows += [(int(fold), name, float(w)) for name, w in zip(feature_names, weights)]
+        rows += [(int(fold), name, float(w)) for name, w in zip(feature_names, model.weights)]
         rows.append((int(fold), "intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "fold int, term string, weight double")
 
