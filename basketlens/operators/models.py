@@ -20,6 +20,7 @@ How each model uses the cluster:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -484,62 +485,91 @@ def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
 NEIGHBOUR_SCHEMA = "grp string, query_id long, ref_id long, dist double, ref_label int"
 
 
-def _top_k_block(k: int):
-    """Pandas cogroup kernel: exact top-k references for each query of one block pair."""
-    def kernel(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+def _top_k_block(k: int, chunk: int = 1024):
+    """Pandas group kernel: exact top-k references for each query of one block pair.
+
+    The group holds both sides, told apart by ``side`` (0 query, 1 reference).  Distances
+    are computed for chunks of queries at once; the k smallest per query are ordered by
+    (distance, reference id).  A query whose k-th distance is tied with further
+    references takes the exact per-row path so that ties go to the smaller id.
+    """
+    empty = {
+        "grp": pd.Series([], dtype=object), "query_id": pd.Series([], dtype="int64"),
+        "ref_id": pd.Series([], dtype="int64"), "dist": pd.Series([], dtype="float64"),
+        "ref_label": pd.Series([], dtype="int32"),
+    }
+
+    def kernel(block: pd.DataFrame) -> pd.DataFrame:
+        queries = block[block["side"] == 0]
+        refs = block[block["side"] == 1]
         if queries.empty or refs.empty:
-            return pd.DataFrame({
-                "grp": pd.Series([], dtype=object), "query_id": pd.Series([], dtype="int64"),
-                "ref_id": pd.Series([], dtype="int64"), "dist": pd.Series([], dtype="float64"),
-                "ref_label": pd.Series([], dtype="int32"),
-            })
+            return pd.DataFrame(empty)
         q = np.stack(queries["features"].to_numpy())
+        qid = queries["customer_id"].to_numpy()
         r = np.stack(refs["features"].to_numpy())
         rid = refs["customer_id"].to_numpy()
-        rlab = refs["label"].to_numpy()
+        rlab = refs["label"].to_numpy().astype("int32")
         r2 = (r * r).sum(axis=1)
-        out = []
         kk = min(k, len(rid))
-        for start in range(0, len(q), 512):
-            qc = q[start:start + 512]
-            d2 = np.maximum((qc * qc).sum(axis=1)[:, None] + r2[None, :] - 2 * qc @ r.T, 0.0)
-            for row, qid in zip(d2, queries["customer_id"].to_numpy()[start:start + 512]):
-                cand = np.argpartition(row, kk - 1)[:kk] if kk < len(row) else np.arange(len(row))
-                cutoff = row[cand].max()
-                cand = np.nonzero(row <= cutoff)[0]
-                order = np.lexsort((rid[cand], row[cand]))[:kk]
-                pick = cand[order]
-                out.append(pd.DataFrame({
-                    "grp": queries["grp"].iloc[0], "query_id": qid, "ref_id": rid[pick],
-                    "dist": np.sqrt(row[pick]), "ref_label": rlab[pick].astype("int32"),
-                }))
-        return pd.concat(out, ignore_index=True)
+        out_q, out_r, out_d, out_l = [], [], [], []
+        for start in range(0, len(q), chunk):
+            qc = q[start:start + chunk]
+            d2 = np.maximum((qc * qc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (qc @ r.T), 0.0)
+            if kk < len(rid):
+                part = np.argpartition(d2, kk - 1, axis=1)[:, :kk]
+            else:
+                part = np.tile(np.arange(len(rid)), (len(qc), 1))
+            dsel = np.take_along_axis(d2, part, axis=1)
+            kth = dsel.max(axis=1)
+            tied = (d2 <= kth[:, None]).sum(axis=1) > kk
+            order = np.lexsort((rid[part], dsel), axis=-1)
+            pick = np.take_along_axis(part, order, axis=1)
+            for row in np.nonzero(tied)[0]:
+                cand = np.nonzero(d2[row] <= kth[row])[0]
+                pick[row] = cand[np.lexsort((rid[cand], d2[row, cand]))[:kk]]
+            chosen_d = np.take_along_axis(d2, pick, axis=1)
+            out_q.append(np.repeat(qid[start:start + chunk], kk))
+            out_r.append(rid[pick].ravel())
+            out_d.append(np.sqrt(chosen_d).ravel())
+            out_l.append(rlab[pick].ravel())
+        return pd.DataFrame({
+            "grp": block["grp"].iloc[0], "query_id": np.concatenate(out_q),
+            "ref_id": np.concatenate(out_r), "dist": np.concatenate(out_d),
+            "ref_label": np.concatenate(out_l),
+        })
     return kernel
 
 
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int,
-                       block_rows: int = 20_000) -> DataFrame:
+                       block_rows: int = 5_000) -> DataFrame:
     """Exact k nearest references of every query within the same ``grp`` (Euclidean).
 
     Queries and references are cut into hash blocks of about ``block_rows`` rows; every
-    query block meets every reference block of its group in one task (NumPy distances),
+    query block meets every reference block of its group in one group of a single grouped
+    ``applyInPandas`` (both sides unioned, told apart by a side flag; NumPy distances),
     which keeps per-task memory bounded.  Each block pair ships only its top-k; the final
     top-k per query is then a window over k x (reference blocks) rows.  Equal distances
     are broken by the smaller reference id.
     """
-    n_q = max(1, queries.count() // block_rows + 1)
-    n_r = max(1, refs.count() // block_rows + 1)
+    def largest_group(df: DataFrame) -> int:
+        row = df.groupBy("grp").count().agg(F.max("count")).first()
+        return int(row[0] or 0)
+
+    n_q = max(1, -(-largest_group(queries) // block_rows))
+    n_r = max(1, -(-largest_group(refs) // block_rows))
     q = queries.select(
-        "grp", "customer_id", "features",
+        "grp",
         F.pmod(F.xxhash64("customer_id"), F.lit(n_q)).alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(n_r - 1))).alias("_rb"),
+        F.lit(0).alias("side"), "customer_id", F.lit(None).cast("int").alias("label"), "features",
     )
     r = refs.select(
-        "grp", "customer_id", "features", F.col("label").cast("int").alias("label"),
-        F.pmod(F.xxhash64("customer_id"), F.lit(n_r)).alias("_rb"),
+        "grp",
         F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("_qb"),
+        F.pmod(F.xxhash64("customer_id"), F.lit(n_r)).alias("_rb"),
+        F.lit(1).alias("side"), "customer_id", F.col("label").cast("int").alias("label"), "features",
     )
-    pairs = q.groupBy("grp", "_qb", "_rb").cogroup(r.groupBy("grp", "_qb", "_rb")).applyInPandas(
+    pairs = q.unionByName(r).groupBy("grp", "_qb", "_rb").applyInPandas(
         _top_k_block(k), NEIGHBOUR_SCHEMA
     )
     order = Window.partitionBy("grp", "query_id").orderBy("dist", "ref_id")
@@ -576,8 +606,12 @@ def knn_tune(scaled_with_inner: DataFrame, k_max: int = 25) -> DataFrame:
         "_j", F.explode(F.array_remove(F.array(*[F.lit(j) for j in inner_ids]), F.col("inner_fold")))
     ).withColumn("grp", grp)
     nb = nearest_neighbours(queries, refs, k_max)
-    ks = nb.withColumn("k", F.explode(F.sequence(F.col("rank"), F.lit(k_max))))
-    votes = ks.groupBy("grp", "query_id", "k").agg(F.avg("ref_label").alias("score"))
+    upto = Window.partitionBy("grp", "query_id").orderBy("rank").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    votes = nb.select(
+        "grp", "query_id", F.col("rank").alias("k"),
+        (F.sum("ref_label").over(upto) / F.col("rank")).alias("score"),
+    )
     labelled = votes.join(
         queries.select("grp", F.col("customer_id").alias("query_id"), "label", "fold", "_j"),
         ["grp", "query_id"],
@@ -672,14 +706,14 @@ def decision_tree(scaled: DataFrame, depth: int = 5, depth_by_fold: dict[int, in
     return out
 
 
-def tree_nodes(model, feature_names: Sequence[str], path: str) -> list[dict]:
+def tree_nodes(model, feature_names: Sequence[str], path: str, spark=None) -> list[dict]:
     """Node table of a fitted tree from its saved Parquet data (written to ``path``).
 
     One dict per node: id, depth, split feature and threshold, children, predicted class.
     The table is as large as the tree (bounded by its depth limit), not by the data.
     """
     model.write().overwrite().save(path)
-    spark = _active_session()
+    spark = spark or _active_session()
     raw = spark.read.parquet(f"{path}/data").select(
         "id", "prediction", "impurity", "leftChild", "rightChild",
         F.col("split.featureIndex").alias("feature_index"),
@@ -745,22 +779,31 @@ def _depth_predictions(nodes: list[dict], names: Sequence[str], max_depth: int):
 
 
 def tree_tune(scaled_with_inner: DataFrame, feature_names: Sequence[str], model_dir: str,
-              depths: Sequence[int] = tuple(range(1, 36))) -> DataFrame:
+              depths: Sequence[int] = tuple(range(1, 36)), parallelism: int = 4) -> DataFrame:
     """Mean inner-CV F1 per depth and outer fold; one deep fit per inner fold scores all depths.
 
     A greedy tree's first d levels do not depend on the depth limit, so the depth-d tree's
     prediction is the class of the node where a customer's path stops at depth d.  Spark
-    ML caps depth at 30; deeper settings behave as 30.
+    ML caps depth at 30; deeper settings behave as 30.  The (outer, inner) fits are
+    independent and are submitted from ``parallelism`` threads so Spark runs them together.
     """
     train = scaled_with_inner.where(~F.col("is_test"))
     max_depth = min(max(depths), 30)
     out = None
-    combos = train.select("fold", "inner_fold").distinct().collect()
-    for row in sorted(combos):
-        fold, j = row.fold, row.inner_fold
+    combos = sorted((r.fold, r.inner_fold) for r in
+                    train.select("fold", "inner_fold").distinct().collect())
+
+    def fit_one(combo):
+        fold, j = combo
         part = train.where(F.col("fold") == fold)
         model = fit_tree(part.where(F.col("inner_fold") != j), max_depth)
-        nodes = tree_nodes(model, feature_names, f"{model_dir}/tree_{fold}_{j}")
+        return combo, tree_nodes(model, feature_names, f"{model_dir}/tree_{fold}_{j}",
+                                 train.sparkSession)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(combos)))) as pool:
+        fitted = list(pool.map(fit_one, combos))
+    for (fold, j), nodes in fitted:
+        part = train.where(F.col("fold") == fold)
         held = part.where(F.col("inner_fold") == j).select("customer_id", "label", "features")
         scored = held.mapInPandas(
             _depth_predictions(nodes, feature_names, max_depth),
