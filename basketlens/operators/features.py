@@ -54,6 +54,11 @@ AGGREGATE_COLUMNS = [
     "age",
 ]
 TIMING_COLUMNS = ["mean_gap_days", "life_months", "recency_days"]
+# Purchase columns the customer features read.
+FEATURE_INPUT_COLUMNS = (
+    "purchase_id", "customer_id", "purchase_ts", "product_category", "product_price",
+    "quantity", "total_amount", "payment_method", "customer_age", "returns", "gender", "churn",
+)
 
 
 def clean_transactions(base: DataFrame) -> DataFrame:

@@ -23,16 +23,16 @@ def raw_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.read_return_updates(spark, src.table_path(data_dir, "return_updates"))
 
 
-def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, validated, de-duplicated purchases (null returns kept)."""
-    return src.ingest_purchases(raw_purchases(spark, data_dir))
+def base_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed, validated, de-duplicated purchases (null returns kept), optionally narrowed."""
+    return src.ingest_purchases(raw_purchases(spark, data_dir), columns=columns)
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_rows(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Base rows with a known return flag, the input of every customer feature."""
-    return fe.clean_transactions(base_rows(spark, data_dir))
+    return fe.clean_transactions(base_rows(spark, data_dir, columns))
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer feature table computed from the export."""
-    return fe.customer_features(cleaned_rows(spark, data_dir))
+    """The customer feature table computed from the export (reading only the columns it needs)."""
+    return fe.customer_features(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))

@@ -51,37 +51,39 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen named per-customer aggregates."""
-    return fe.customer_aggregates(cleaned_rows(spark, data_dir))
+    return fe.customer_aggregates(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def customer_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean purchase gap, purchase life in months and recency per customer."""
-    return fe.customer_timing(cleaned_rows(spark, data_dir))
+    return fe.customer_timing(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def age_band_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 column per right-closed age band (edges 18, 30, 70)."""
-    return fe.age_band_flags(fe.customer_aggregates(cleaned_rows(spark, data_dir)))
+    return fe.age_band_flags(
+        fe.customer_aggregates(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
+    )
 
 
 def category_frequency_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, a map from product category to purchase count."""
-    return fe.category_frequency_map(cleaned_rows(spark, data_dir))
+    return fe.category_frequency_map(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, share of purchases in each product category."""
-    return fe.category_shares(cleaned_rows(spark, data_dir))
+    return fe.category_shares(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, share of purchases paid by each method."""
-    return fe.payment_shares(cleaned_rows(spark, data_dir))
+    return fe.payment_shares(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def loyalty_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer pf and fidelity."""
-    return fe.loyalty_score(cleaned_rows(spark, data_dir))
+    return fe.loyalty_score(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cltv_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer lifetime value."""
-    return fe.cltv_score(cleaned_rows(spark, data_dir))
+    return fe.cltv_score(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,9 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     new version rather than patched row by row.
     """
     refreshed = refreshed_purchases(spark, data_dir)
-    cleaned = fe.clean_transactions(src.ingest_purchases(refreshed))
+    cleaned = fe.clean_transactions(
+        src.ingest_purchases(refreshed, columns=fe.FEATURE_INPUT_COLUMNS)
+    )
     table = fe.customer_features(cleaned)
     return _store(spark, data_dir, "customer_features").commit(table)
 

@@ -44,12 +44,14 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of the numeric purchase columns."""
-    return prof.describe(base_rows(spark, data_dir), DESCRIBED_COLUMNS)
+    return prof.describe(base_rows(spark, data_dir, tuple(DESCRIBED_COLUMNS)), DESCRIBED_COLUMNS)
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of price, quantity and amount, for exports too big for exact ones."""
-    return prof.approx_quantiles(base_rows(spark, data_dir), AMOUNT_COLUMNS, QUANTILE_PROBABILITIES)
+    return prof.approx_quantiles(
+        base_rows(spark, data_dir, tuple(AMOUNT_COLUMNS)), AMOUNT_COLUMNS, QUANTILE_PROBABILITIES
+    )
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +61,12 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of each value of the coded columns."""
-    return prof.value_counts(base_rows(spark, data_dir), CODED_COLUMNS)
+    return prof.value_counts(base_rows(spark, data_dir, tuple(CODED_COLUMNS)), CODED_COLUMNS)
 
 
 def value_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of each value of the coded columns among non-null rows."""
-    return prof.value_shares(base_rows(spark, data_dir), CODED_COLUMNS)
+    return prof.value_shares(base_rows(spark, data_dir, tuple(CODED_COLUMNS)), CODED_COLUMNS)
 
 
 def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +76,14 @@ def null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the second age column duplicate the buyer's age?"""
-    return prof.column_equality(base_rows(spark, data_dir), "age", "customer_age")
+    return prof.column_equality(base_rows(spark, data_dir, ("age", "customer_age")), "age", "customer_age")
 
 
 def duplicate_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and groups sharing (customer, purchase time)."""
-    return prof.duplicate_key_count(base_rows(spark, data_dir), ["customer_id", "purchase_ts"])
+    return prof.duplicate_key_count(
+        base_rows(spark, data_dir, ("customer_id", "purchase_ts")), ["customer_id", "purchase_ts"]
+    )
 
 
 def attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,20 +95,24 @@ def attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_return_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct return-flag values per customer, null kept (last)."""
-    out = prof.group_value_set(base_rows(spark, data_dir), "customer_id", "returns")
+    out = prof.group_value_set(
+        base_rows(spark, data_dir, ("customer_id", "returns")), "customer_id", "returns"
+    )
     return out.withColumnRenamed("returns_values", "return_values")
 
 
 def churn_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way frequencies of churn with category, payment method and gender."""
-    return prof.two_way_counts(
-        base_rows(spark, data_dir), "churn", ["product_category", "payment_method", "gender"]
-    )
+    attrs = ["product_category", "payment_method", "gender"]
+    return prof.two_way_counts(base_rows(spark, data_dir, ("churn", *attrs)), "churn", attrs)
 
 
 def gender_category_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases by gender and category, wide; absent pairs are null."""
-    return prof.crosstab(base_rows(spark, data_dir), "gender", "product_category", CATEGORY_VALUES)
+    return prof.crosstab(
+        base_rows(spark, data_dir, ("gender", "product_category")), "gender", "product_category",
+        CATEGORY_VALUES,
+    )
 
 
 def missing_returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +143,17 @@ def missing_returns_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of price, quantity and amount."""
-    return prof.box_stats(base_rows(spark, data_dir), AMOUNT_COLUMNS)
+    return prof.box_stats(base_rows(spark, data_dir, tuple(AMOUNT_COLUMNS)), AMOUNT_COLUMNS)
 
 
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifteen equal-width bins of price, amount and age."""
-    return prof.histogram(base_rows(spark, data_dir), HISTOGRAM_COLUMNS, bins=15)
+    return prof.histogram(base_rows(spark, data_dir, tuple(HISTOGRAM_COLUMNS)), HISTOGRAM_COLUMNS, bins=15)
 
 
 def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of purchase amounts on a 200-point grid."""
-    return prof.kde(base_rows(spark, data_dir), "total_amount", points=200)
+    return prof.kde(base_rows(spark, data_dir, ("total_amount",)), "total_amount", points=200)
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,37 +179,39 @@ def numeric_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_gender_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per weekday averaged over genders."""
-    return trends.weekday_segment_mean(base_rows(spark, data_dir), "gender")
+    return trends.weekday_segment_mean(base_rows(spark, data_dir, ("purchase_ts", "gender", "total_amount")), "gender")
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month before the unfinished last month."""
-    return trends.monthly_sales(base_rows(spark, data_dir))
+    return trends.monthly_sales(base_rows(spark, data_dir, ("purchase_ts", "total_amount")))
 
 
 def monthly_sales_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per gender before the unfinished last month."""
-    return trends.monthly_sales_by(base_rows(spark, data_dir), "gender")
+    return trends.monthly_sales_by(base_rows(spark, data_dir, ("purchase_ts", "gender", "total_amount")), "gender")
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue, units and orders per category before the unfinished last month."""
-    return trends.monthly_category_sales(base_rows(spark, data_dir))
+    return trends.monthly_category_sales(
+        base_rows(spark, data_dir, ("purchase_ts", "product_category", "total_amount", "quantity"))
+    )
 
 
 def year_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year and weekday."""
-    return trends.year_weekday_sales(base_rows(spark, data_dir))
+    return trends.year_weekday_sales(base_rows(spark, data_dir, ("purchase_ts", "total_amount")))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per hour of day."""
-    return trends.hourly_activity(base_rows(spark, data_dir))
+    return trends.hourly_activity(base_rows(spark, data_dir, ("purchase_ts", "total_amount")))
 
 
 def weekday_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday orders beside revenue per weekday and gender."""
-    return trends.weekday_activity(base_rows(spark, data_dir))
+    return trends.weekday_activity(base_rows(spark, data_dir, ("purchase_ts", "gender", "total_amount")))
 
 
 def purchase_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +221,7 @@ def purchase_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows loaded more than a day after purchase, per month of arrival."""
-    return trends.late_arrivals(base_rows(spark, data_dir))
+    return trends.late_arrivals(base_rows(spark, data_dir, ("purchase_ts", "loaded_at")))
 
 
 def first_and_last_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

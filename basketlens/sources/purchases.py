@@ -102,7 +102,8 @@ def typed_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
+                     columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed purchase table ("base rows"): valid times only, coded text normalised, one row per id.
 
     The validity filter is a narrow projection evaluated before the de-duplication shuffle,
@@ -111,9 +112,16 @@ def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     it runs as a hash aggregate (a keyed first-value de-duplication would need a sort) and
     its shuffle is spread by purchase, not by customer, so a dominant account does not skew it.
     ``extra`` names columns beyond the export layout (such as merge bookkeeping) to carry along.
+    ``columns`` restricts the output to the columns a job needs (``purchase_id`` is always
+    kept): copies are identical, so de-duplicating the narrower rows gives the same rows,
+    and the scan and the shuffle carry only those columns.
     """
     valid = raw.where(parse_strict_ntz(F.col("purchase_ts")).isNotNull())
-    return valid.select(*typed_columns(valid), *extra).distinct()
+    typed = valid.select(*typed_columns(valid), *extra)
+    if columns is not None:
+        keep = ["purchase_id", *[c for c in columns if c != "purchase_id"]]
+        typed = typed.select(*keep)
+    return typed.distinct()
 
 
 def rejected_purchase_rows(raw: DataFrame) -> DataFrame:
