@@ -97,7 +97,9 @@ def _score_counts(predictions: DataFrame) -> DataFrame:
     totals = predictions.groupBy(*GROUP).agg(
         F.count_if(F.col("label") == 1).alias("P"), F.count_if(F.col("label") == 0).alias("N")
     )
-    return per.join(totals, GROUP)
+    # One row per (fold, model): broadcast, so the per-score rows are not shuffled onto
+    # one task per model and fold.
+    return per.join(F.broadcast(totals), GROUP)
 
 
 def roc_curve_scores(predictions: DataFrame) -> DataFrame:
@@ -259,7 +261,8 @@ def best_thresholds(predictions: DataFrame) -> DataFrame:
 def apply_best_threshold(predictions: DataFrame) -> DataFrame:
     """Hard predictions at each model's best F1 cut-off; 0/1-only models keep their scores."""
     chosen = best_thresholds(predictions)
-    joined = predictions.join(chosen, GROUP)
+    # One threshold per (fold, model): broadcast instead of partitioning customers by model.
+    joined = predictions.join(F.broadcast(chosen), GROUP)
     prediction = F.when(F.col("threshold").isNull(), F.col("score").cast("int")).otherwise(
         (F.col("score") > F.col("threshold")).cast("int")
     )

@@ -74,7 +74,8 @@ def contiguous_inner_folds(train: DataFrame, group: str = "outer_fold", inner_k:
     """Inner folds as contiguous blocks of ascending ``key``; the first n mod k blocks are larger."""
     ranked = positions(train, [group], key)
     sizes = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = ranked.join(sizes, group)
+    # One row per group (outer fold): broadcast rather than partition rows by fold.
+    with_n = ranked.join(F.broadcast(sizes), group)
     base = F.floor(F.col("_n") / inner_k)
     extra = F.pmod(F.col("_n"), F.lit(inner_k))
     big = (base + 1) * extra

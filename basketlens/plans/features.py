@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import features as fe
+from basketlens.operators.skew import salted_semi_join
 from basketlens.plans.common import cleaned_rows, customer_table, raw_purchases
 from basketlens.session import shared_dir
 from basketlens.sources import purchases as src
@@ -111,17 +112,16 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned row of a customer with at least two cleaned rows.
 
-    A per-customer count joined back would need a second pass; a count over a customer
-    window does it in one shuffle, and the window only buffers rows, it does not sort a
-    customer's rows into a single in-memory list.
+    Row counts per customer come from a partially aggregated ``groupBy``; the rows are
+    then kept with a salted semi-join, so the rows of one very large customer are spread
+    over many tasks instead of landing in a single window partition.
     """
-    from pyspark.sql import Window
-
     cleaned = cleaned_rows(spark, data_dir)
-    counted = cleaned.withColumn(
-        "_rows", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    repeat = (
+        cleaned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= 2).select("customer_id")
     )
-    return counted.where(F.col("_rows") >= 2).drop("_rows")
+    return salted_semi_join(cleaned, repeat, "customer_id", "purchase_id")
 
 
 # ---------------------------------------------------------------------------------------
