@@ -68,3 +68,21 @@ def test_ingest_covers_every_purchase(spark, odd_dir):
     rejected = src.rejected_purchase_rows(raw).select("purchase_id")
     assert kept.join(rejected, "purchase_id").count() == 0
     assert kept.union(rejected).distinct().count() == raw.select("purchase_id").distinct().count()
+
+
+def test_feature_plan_stays_in_the_jvm(spark, small_dir):
+    from basketlens.operators import features as fe
+    from basketlens.plans.common import cleaned_rows
+
+    import contextlib
+    import io
+
+    cleaned = cleaned_rows(spark, small_dir, fe.FEATURE_INPUT_COLUMNS)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        fe.customer_base(cleaned).explain(mode="formatted")
+    plan = out.getvalue()
+    assert "Scan parquet" in plan
+    for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"):
+        assert python_node not in plan
+    assert "customer_name" not in plan
