@@ -17,7 +17,7 @@ from basketlens.plans.features import customer_table_sql
 from basketlens.session import shared_dir
 from basketlens.sources import merges
 from basketlens.sources import purchases as src
-from basketlens.sources.store import VersionedTable
+from basketlens.sources.store import BucketedTable, VersionedTable
 
 
 def _store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
@@ -28,15 +28,16 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
 def upsert_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored purchase table (latest load wins) and return it.
 
-    The stored table starts as the export; each run merges the feed into the current
-    version and commits the result as the next one.  Applying the same feed again
+    The stored table starts as the export, bucketed by a hash of purchase_id; a merge
+    reads and rewrites only the buckets the feed touches.  Applying the same feed again
     yields the same content.
     """
-    store = _store(spark, data_dir, "purchase_table")
-    current = (
-        raw_purchases(spark, data_dir) if store.current_version() is None else store.read()
-    )
-    return store.commit(merges.latest_version(current, raw_feed(spark, data_dir)))
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    store = BucketedTable(spark, shared_dir(spark, f"purchase_table/{digest}"), "purchase_id")
+    if not store.exists():
+        # Re-delivered copies are identical rows; the stored table keeps one.
+        store.replace(raw_purchases(spark, data_dir).distinct())
+    return store.merge(raw_feed(spark, data_dir), merges.latest_version)
 
 
 def apply_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.functions.calendar import month_key
 from basketlens.sources.merges import latest_version
 from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, ingest_purchases
-from basketlens.sources.store import VersionedTable
+from basketlens.sources.store import BucketedTable
 
 
 def stream_path(path: str) -> str:
@@ -135,18 +135,19 @@ def customer_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
     return log.read().select("customer_id", "orders", "spend", "last_purchase_ts")
 
 
-def start_feed_upsert(spark: SparkSession, feed_source: str, store: VersionedTable, checkpoint: str,
+def start_feed_upsert(spark: SparkSession, feed_source: str, store: BucketedTable, checkpoint: str,
                       max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Merge each feed batch into the stored purchase table; the latest load time wins.
 
-    The merge reads the current version and commits a new one, so it is idempotent: a
-    replayed batch merges rows the table already holds and changes nothing, and an older
-    version of a purchase never replaces a newer one whatever order batches arrive in.
+    Each batch reads and rewrites only the buckets of the stored table that it touches.
+    The merge is idempotent: a replayed batch merges rows the table already holds and
+    changes nothing, and an older version of a purchase never replaces a newer one
+    whatever order batches arrive in.
     """
     feed = read_deliveries(spark, feed_source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.commit(latest_version(store.read(), batch))
+        store.merge(batch, latest_version)
 
     query = (
         feed.writeStream.foreachBatch(merge)

@@ -59,3 +59,23 @@ def test_versioned_table_keeps_last_commit(spark, tmp_path):
 def test_updated_rows_have_returns(spark, odd_dir):
     applied = jobs.apply_return_updates(spark, odd_dir)
     assert applied.where(F.col("updated_at").isNotNull() & F.col("returns").isNull()).count() == 0
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    from basketlens.sources.store import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "b"), "k", buckets=8)
+    table.replace(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    before = table.versions()
+    incoming = spark.createDataFrame([(3, 1), (1000, 1)], "k long, v int")
+
+    def newest(current, new):
+        return current.join(new, "k", "left_anti").unionByName(new)
+
+    merged = {r.k: r.v for r in table.merge(incoming, newest).collect()}
+    assert len(merged) == 101 and merged[3] == 1 and merged[1000] == 1 and merged[4] == 0
+    after = table.versions()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert 1 <= len(changed) <= 2
+    table.replace(spark.range(0).select(F.col("id").alias("k"), F.lit(0).alias("v")))
+    assert table.read() is None
