@@ -11,8 +11,8 @@ How each model uses the cluster:
 * logistic regression is fitted by Newton steps whose gradient and Hessian are summed on
   the executors for all folds in one pass per step; decision trees are Spark ML fits;
 * lasso aggregates sufficient statistics (X'X, X'y, ...) per (fold, inner fold) with an
-  Arrow-batched pass, then solves its 23-dimensional path on the driver from those
-  fixed-size matrices -- the data never leaves the executors;
+  Arrow-batched pass; the penalty path of each (fold, inner fold) is then searched in its
+  own task from those fixed-size matrices -- the rows never leave the executors;
 * kNN compares query and reference blocks inside tasks with NumPy and only ships each
   block pair's top-k, so memory per task is bounded by the block sizes.
 """
