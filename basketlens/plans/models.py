@@ -1,6 +1,6 @@
 """Named modelling jobs, ``(spark, data_dir)``: folds, trees and the eight-model comparisons.
 
-The comparison follows the study design: customers are split into shuffled outer folds
+The comparison works as follows: customers are split into shuffled outer folds
 (or an 80/20 hold-out); features are standardised with training statistics; three
 baselines and five models (logistic regression, lasso, Gaussian naive Bayes, kNN with
 tuned k, and a decision tree with tuned depth) predict the held-out customers; score
