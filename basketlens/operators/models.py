@@ -707,12 +707,12 @@ def decision_tree(scaled: DataFrame, depth: int = 5, depth_by_fold: dict[int, in
 
 
 def tree_nodes(model, feature_names: Sequence[str], path: str, spark=None) -> list[dict]:
-    """Node table of a fitted tree from its saved Parquet data (written to ``path``).
+    """Node table of a fitted tree from its saved Parquet data (written to the new ``path``).
 
     One dict per node: id, depth, split feature and threshold, children, predicted class.
     The table is as large as the tree (bounded by its depth limit), not by the data.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     spark = spark or _active_session()
     raw = spark.read.parquet(f"{path}/data").select(
         "id", "prediction", "impurity", "leftChild", "rightChild",

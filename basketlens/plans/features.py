@@ -17,6 +17,7 @@ from basketlens.operators import features as fe
 from basketlens.operators.skew import salted_semi_join
 from basketlens.plans.common import cleaned_rows, customer_table, raw_purchases
 from basketlens.session import shared_dir
+from basketlens.sources.store import VersionedTable
 from basketlens.sources import purchases as src
 
 
@@ -27,9 +28,11 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     (``ingest_report``), so every load leaves an audit trail.
     """
     raw = raw_purchases(spark, data_dir)
-    src.write_table(src.rejected_purchase_rows(raw), shared_dir(spark, "rejected_purchase_rows"))
-    src.write_table(src.ingest_report(raw), shared_dir(spark, "ingest_report"))
-    return src.write_table(src.ingest_purchases(raw), shared_dir(spark, "purchases_typed"))
+    VersionedTable(spark, shared_dir(spark, "rejected_purchase_rows")).commit(
+        src.rejected_purchase_rows(raw))
+    VersionedTable(spark, shared_dir(spark, "ingest_report")).commit(src.ingest_report(raw))
+    return VersionedTable(spark, shared_dir(spark, "purchases_typed")).commit(
+        src.ingest_purchases(raw))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +43,8 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the quarantine of rows with a missing or invalid purchase time."""
     raw = raw_purchases(spark, data_dir)
-    return src.write_table(
-        src.rejected_purchase_rows(raw), shared_dir(spark, "rejected_purchase_rows")
-    )
+    return VersionedTable(spark, shared_dir(spark, "rejected_purchase_rows")).commit(
+        src.rejected_purchase_rows(raw))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +103,8 @@ def cltv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: build the customer table, replace the stored one, return it."""
-    return src.write_table(customer_table(spark, data_dir), shared_dir(spark, "customer_features"))
+    return VersionedTable(spark, shared_dir(spark, "customer_features")).commit(
+        customer_table(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:

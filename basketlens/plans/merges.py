@@ -45,7 +45,7 @@ def apply_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = raw_purchases(spark, data_dir)
     updates = raw_return_updates(spark, data_dir)
     orphans = merges.orphan_updates(updates, purchases)
-    src.write_table(orphans, _store(spark, data_dir, "orphan_return_updates").root)
+    _store(spark, data_dir, "orphan_return_updates").commit(orphans)
     applied = merges.drop_audit(merges.apply_return_updates(purchases, updates))
     return _store(spark, data_dir, "purchases_with_returns").commit(applied)
 

@@ -19,7 +19,7 @@ from basketlens.operators import features as fe
 from basketlens.operators import models as md
 from basketlens.operators import splits as sp
 from basketlens.plans.common import customer_table
-from basketlens.session import materialize, shared_dir
+from basketlens.session import materialize, run_dir
 from basketlens.sources.results import save_predictions
 
 FOLDS = 3
@@ -69,17 +69,18 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean inner-CV F1 for depths 1..35 per outer fold, and the chosen depth."""
     prepared = prepared_folds(labelled_customers(spark, data_dir), FOLDS)
-    return md.tree_tune(prepared, fe.MODEL_FEATURES, shared_dir(spark, "tree_models"), TREE_DEPTHS)
+    return md.tree_tune(prepared, fe.MODEL_FEATURES, run_dir(spark, "tree_models"), TREE_DEPTHS)
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node table of the depth-5 tree fitted on each outer fold's training customers."""
     scaled = materialize(sp.standard_scale(labelled_customers(spark, data_dir), FOLDS))
     rows = []
+    model_root = run_dir(spark, "tree_structure")
     for fold in sorted(r[0] for r in scaled.select("fold").distinct().collect()):
         model = md.fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")),
                             DEFAULT_TREE_DEPTH)
-        nodes = md.tree_nodes(model, fe.MODEL_FEATURES, shared_dir(spark, f"tree_structure/{fold}"))
+        nodes = md.tree_nodes(model, fe.MODEL_FEATURES, f"{model_root}/{fold}")
         rows += [(int(fold), n["node_id"], n["depth"], n["is_leaf"], n["feature"], n["threshold"],
                   n["left"], n["right"], n["prediction"], n["impurity"]) for n in nodes]
     return spark.createDataFrame(
@@ -132,9 +133,9 @@ def _report(predictions: DataFrame, out_dir: str) -> DataFrame:
     scores = ev.score_matrix(confusion)
     curves = ev.roc_curve_hard(stored)
     aucs = ev.auc_from_points(curves)
-    confusion.write.mode("overwrite").parquet(f"{out_dir}/confusion")
-    scores.write.mode("overwrite").parquet(f"{out_dir}/scores")
-    ev.mean_roc(curves, aucs).write.mode("overwrite").parquet(f"{out_dir}/mean_roc")
+    confusion.write.mode("errorifexists").parquet(f"{out_dir}/confusion")
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/scores")
+    ev.mean_roc(curves, aucs).write.mode("errorifexists").parquet(f"{out_dir}/mean_roc")
     mean_auc = aucs.groupBy("model").agg(F.avg("auc").alias("mean_auc"))
     return ev.mean_fold_scores(scores).join(mean_auc, "model")
 
@@ -142,7 +143,7 @@ def _report(predictions: DataFrame, out_dir: str) -> DataFrame:
 def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold comparison of eight churn predictors with nested tuning; per-model summary."""
     prepared = prepared_folds(labelled_customers(spark, data_dir), FOLDS)
-    out_dir = shared_dir(spark, "churn_cross_validation")
+    out_dir = run_dir(spark, "churn_cross_validation")
     return _report(compare_models(prepared, f"{out_dir}/trees"), out_dir)
 
 
@@ -157,5 +158,5 @@ def churn_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold", F.when(F.col("is_train"), F.lit(1)).otherwise(F.lit(0))
     )
     prepared = prepared_folds(split.drop("is_train"), 2).where(F.col("fold") == 0)
-    out_dir = shared_dir(spark, "churn_holdout_comparison")
+    out_dir = run_dir(spark, "churn_holdout_comparison")
     return _report(compare_models(prepared, f"{out_dir}/trees"), out_dir)

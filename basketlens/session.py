@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,12 @@ def shared_dir(spark: SparkSession, name: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
-    return f"{root}/basketlens/{name}"
+    return f"{root}/basketlens_store/{name}"
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder below ``shared_dir(name)`` for this run's outputs (never reused)."""
+    return f"{shared_dir(spark, name)}/run-{time.time_ns()}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

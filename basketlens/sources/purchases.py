@@ -159,8 +159,8 @@ def ingest_report(raw: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing what was there) and return the read-back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at a new ``path`` and return the read-back (fails if it exists)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

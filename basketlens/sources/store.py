@@ -9,6 +9,8 @@ is harmless.  On a cluster the root must lie in shared storage (the checkpoint f
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,13 +46,14 @@ class VersionedTable:
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the next version, record it, and return the stored content."""
         current = self.current_version()
-        version = 0 if current is None else current + 1
-        writer = df.write.mode("overwrite")
+        # Versions are increasing clock readings, so a folder is never reused or replaced.
+        version = max(time.time_ns(), (current or 0) + 1)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
         marker = self.spark.range(1).select(
-            F.lit(version).alias("version"), F.current_timestamp().alias("committed_at")
+            F.lit(version).cast("long").alias("version"), F.current_timestamp().alias("committed_at")
         )
         marker.write.mode("append").parquet(self.manifest)
         return self.spark.read.parquet(self.version_path(version))
@@ -117,9 +120,10 @@ class BucketedTable:
     def _write(self, df: DataFrame, scope: list[int]) -> DataFrame | None:
         """Write ``df`` as a new version of the buckets in ``scope`` and record them."""
         current = self._current()
-        version = max((v for v, _ in current.values()), default=-1) + 1
+        latest = max((v for v, _ in current.values()), default=0)
+        version = max(time.time_ns(), latest + 1)
         target = f"{self.root}/version={version}"
-        self.bucket_of(df).write.mode("overwrite").partitionBy("_bucket").parquet(target)
+        self.bucket_of(df).write.mode("errorifexists").partitionBy("_bucket").parquet(target)
         try:
             written = {r[0] for r in
                        self.spark.read.parquet(target).select("_bucket").distinct().collect()}
@@ -127,7 +131,7 @@ class BucketedTable:
             written = set()
         marker = self.spark.createDataFrame(
             [(int(b), version, b in written) for b in scope],
-            "bucket int, version int, has_rows boolean",
+            "bucket int, version long, has_rows boolean",
         )
         marker.write.mode("append").parquet(self.manifest)
         return self.read()

@@ -52,8 +52,9 @@ def test_versioned_table_keeps_last_commit(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     assert table.current_version() is None
     table.commit(spark.range(3))
+    first = table.current_version()
     table.commit(spark.range(5))
-    assert table.current_version() == 1 and table.read().count() == 5
+    assert table.current_version() > first and table.read().count() == 5
 
 
 def test_updated_rows_have_returns(spark, odd_dir):
