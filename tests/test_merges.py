@@ -39,6 +39,8 @@ def test_feed_row_wins_a_tie_and_older_loses(spark):
            "customer_age int, returns double, customer_name string, age int, gender string, " \
            "churn int, loaded_at timestamp_ntz"
     import datetime as dt
+
+    # Made-up purchase rows for the test.
     t0, t1 = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
     row = lambda pid, qty, loaded: (pid, 1, "2023-01-01 10:00:00", "Books", 10, qty, 10 * qty,
                                     "Card", 30, 0.0, "Ann", 30, "Male", 0, loaded)
