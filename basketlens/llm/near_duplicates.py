@@ -30,7 +30,9 @@ from basketlens.llm.storage import stored
 COORDINATES = 32
 MIN_MATCHES = 11
 #: Documents of a posting list that are compared in one tile; longer lists are cut into blocks.
-BLOCK = 256
+BLOCK = 1024
+#: Shingles that are counted in one matrix product.
+COLUMNS = 4096
 #: Two sets are linked if 100 times their intersection is at least this many times their union.
 MIN_PERCENT = 75
 
@@ -77,14 +79,16 @@ def _confirmed(sets: list[np.ndarray]) -> np.ndarray:
     column = np.full(len(shingles), -1)
     column[shared] = np.arange(len(shared))
     held = column[places]
-    both = np.zeros((len(sets), len(sets)), dtype=np.int64)
+    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
     order = np.argsort(held, kind="stable")
     held, owners = held[order], owners[order]
-    for first in range(0, len(shared), 4096):
-        part = slice(*np.searchsorted(held, [first, first + 4096]))
-        table = np.zeros((len(sets), 4096), dtype=np.float32)
+    for first in range(0, len(shared), COLUMNS):
+        last = min(first + COLUMNS, len(shared))
+        part = slice(*np.searchsorted(held, [first, last]))
+        table = np.zeros((len(sets), last - first), dtype=np.float32)
         table[owners[part], held[part] - first] = 1
-        both += (table @ table.T).astype(np.int64)
+        both += table @ table.T
+    both = both.astype(np.float64)
     linked &= 100 * both >= MIN_PERCENT * (sizes[:, None] + sizes[None, :] - both)
     np.fill_diagonal(linked, True)
     first = np.arange(len(sets))
