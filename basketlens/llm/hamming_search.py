@@ -97,7 +97,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, bit
             for i in range(len(segments))
         )))
         met = (
-            probes.join(posted, ["segment", "value"])
+            # Every query has many probes, so neither side is small enough to broadcast.
+            probes.hint("merge").join(posted, ["segment", "value"])
             .filter((closest["bits"] == radius) & (closest["segment"] == F.col("segment")))
             .select("query_id", "query_code", "code", F.bit_count(different).alias("distance"), F.explode("ids").alias("id"))
             .filter((F.col("id") != F.col("query_id")) | (F.col("code") != F.col("query_code")))
