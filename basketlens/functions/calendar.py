@@ -32,7 +32,7 @@ def year_weekday_key(ts: Column) -> Column:
 
 def time_of_day(ts: Column) -> Column:
     """Clock time as ``HH:mm:ss`` text."""
-    return F.date_format(ts, "HH:mm:ss")
+    return F.substring(ts.cast("string"), 12, 8)
 
 
 def month_start(ts: Column) -> Column:
@@ -42,12 +42,12 @@ def month_start(ts: Column) -> Column:
 
 def whole_days_between(start: Column, end: Column) -> Column:
     """Elapsed complete days from ``start`` to ``end`` (23 hours is 0 days)."""
-    return F.timestamp_diff("DAY", start, end)
+    return F.extract(F.lit("DAY"), end - start).cast("long")
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:
     """Elapsed complete hours from ``start`` to ``end``."""
-    return F.timestamp_diff("HOUR", start, end)
+    return whole_days_between(start, end) * 24 + F.extract(F.lit("HOUR"), end - start)
 
 
 def months_apart(first: Column, last: Column) -> Column:

@@ -13,13 +13,22 @@ PAYMENT_VALUES = ("Card", "Cash", "Wallet")
 GENDER_VALUES = ("Male", "Female")
 
 
+# Characters that surround a value without belonging to it.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def stripped(raw: Column) -> Column:
+    """The text without surrounding white space of any kind (``trim`` removes spaces only)."""
+    return F.btrim(raw, F.lit(WHITE_SPACE))
+
+
 def canonical_code(raw: Column, values: Sequence[str]) -> Column:
     """Trim, match case-insensitively against ``values`` and return the canonical spelling.
 
     Null and unmatched text become null.  Written as a CASE chain so it stays inside
     whole-stage code generation.
     """
-    key = F.lower(F.trim(raw))
+    key = F.lower(stripped(raw))
     out = None
     for value in values:
         cond = key == F.lit(value.lower())

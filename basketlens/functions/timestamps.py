@@ -36,7 +36,7 @@ def parse_strict_ntz(raw: Column) -> Column:
         _part(raw, 15, 2),
         seconds,
     )
-    return F.when(raw.rlike(STRICT_TIME_PATTERN) & (seconds <= 59), made)
+    return F.when((F.length(raw) == 19) & raw.rlike(STRICT_TIME_PATTERN) & (seconds <= 59), made)
 
 
 def rejection_reason(raw: Column) -> Column:

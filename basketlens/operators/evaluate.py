@@ -186,10 +186,12 @@ def mean_roc(points: DataFrame, aucs: DataFrame) -> DataFrame:
     grid = lengths.join(longest, "model").select(
         "fold", "model", F.explode(F.sequence(F.lit(0), F.col("_L") - 1)).alias("point")
     )
-    padded = grid.join(points, [*GROUP, "point"], "left").select(
+    # Only absent points are padded: a rate that a fold leaves undefined stays out of the mean.
+    present = points.withColumn("_present", F.lit(True))
+    padded = grid.join(present, [*GROUP, "point"], "left").select(
         *GROUP, "point",
-        F.coalesce(F.col("fpr"), F.lit(1.0)).alias("fpr"),
-        F.coalesce(F.col("tpr"), F.lit(1.0)).alias("tpr"),
+        F.when(F.col("_present"), F.col("fpr")).otherwise(1.0).alias("fpr"),
+        F.when(F.col("_present"), F.col("tpr")).otherwise(1.0).alias("tpr"),
     )
     per_point = padded.groupBy("model", "point").agg(
         F.avg("fpr").alias("mean_fpr"), F.avg("tpr").alias("mean_tpr")

@@ -514,20 +514,21 @@ def _top_k_block(k: int, chunk: int = 1024):
         out_q, out_r, out_d, out_l = [], [], [], []
         for start in range(0, len(q), chunk):
             qc = q[start:start + chunk]
-            d2 = np.maximum((qc * qc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (qc @ r.T), 0.0)
-            if kk < len(rid):
-                part = np.argpartition(d2, kk - 1, axis=1)[:, :kk]
-            else:
-                part = np.tile(np.arange(len(rid)), (len(qc), 1))
-            dsel = np.take_along_axis(d2, part, axis=1)
-            kth = dsel.max(axis=1)
-            tied = (d2 <= kth[:, None]).sum(axis=1) > kk
-            order = np.lexsort((rid[part], dsel), axis=-1)
+            # The expanded square only preselects: equal rows can differ in its last digits.
+            rough = (qc * qc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (qc @ r.T)
+            wide = min(kk + 8, len(rid))
+            part = np.argpartition(rough, wide - 1, axis=1)[:, :wide]
+            near = ((qc[:, None, :] - r[part]) ** 2).sum(axis=2)
+            order = np.lexsort((rid[part], near), axis=-1)[:, :kk]
             pick = np.take_along_axis(part, order, axis=1)
-            for row in np.nonzero(tied)[0]:
-                cand = np.nonzero(d2[row] <= kth[row])[0]
-                pick[row] = cand[np.lexsort((rid[cand], d2[row, cand]))[:kk]]
-            chosen_d = np.take_along_axis(d2, pick, axis=1)
+            chosen = np.take_along_axis(near, order, axis=1)
+            limit = chosen[:, -1] + 1e-9 * (1 + r2.max())
+            for row in np.nonzero((rough <= limit[:, None]).sum(axis=1) > wide)[0]:
+                cand = np.nonzero(rough[row] <= limit[row])[0]
+                exact = ((qc[row] - r[cand]) ** 2).sum(axis=1)
+                first = np.lexsort((rid[cand], exact))[:kk]
+                pick[row], chosen[row] = cand[first], exact[first]
+            chosen_d = chosen
             out_q.append(np.repeat(qid[start:start + chunk], kk))
             out_r.append(rid[pick].ravel())
             out_d.append(np.sqrt(chosen_d).ravel())

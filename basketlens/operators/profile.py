@@ -390,7 +390,7 @@ def pearson(a: str, b: str) -> Column:
     both = F.col(a).isNotNull() & F.col(b).isNotNull()
     xa = F.when(both, F.col(a).cast("double"))
     xb = F.when(both, F.col(b).cast("double"))
-    r = F.corr(xa, xb)
+    r = F.try_divide(F.covar_pop(xa, xb), F.stddev_pop(xa) * F.stddev_pop(xb))
     constant = (F.var_pop(xa) == 0) | (F.var_pop(xb) == 0)
     return F.when(~constant, _null_if_nan(r))
 

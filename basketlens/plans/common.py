@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import features as fe
+from basketlens.session import shared_dir
 from basketlens.sources import purchases as src
+from basketlens.sources.store import VersionedTable
+
+
+def stored_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the jobs over one data folder keep a stored table."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return shared_dir(spark, f"{name}/{digest}")
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """A stored table that every job over the same data folder shares."""
+    return VersionedTable(spark, stored_location(spark, data_dir, name))
 
 
 def raw_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import features as fe
 from basketlens.operators.skew import salted_semi_join
-from basketlens.plans.common import cleaned_rows, customer_table, raw_purchases
-from basketlens.session import shared_dir
-from basketlens.sources.store import VersionedTable
+from basketlens.plans.common import cleaned_rows, customer_table, raw_purchases, stored_table
 from basketlens.sources import purchases as src
 
 
@@ -28,10 +26,10 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     (``ingest_report``), so every load leaves an audit trail.
     """
     raw = raw_purchases(spark, data_dir)
-    VersionedTable(spark, shared_dir(spark, "rejected_purchase_rows")).commit(
+    stored_table(spark, data_dir, "rejected_purchase_rows").commit(
         src.rejected_purchase_rows(raw))
-    VersionedTable(spark, shared_dir(spark, "ingest_report")).commit(src.ingest_report(raw))
-    return VersionedTable(spark, shared_dir(spark, "purchases_typed")).commit(
+    stored_table(spark, data_dir, "ingest_report").commit(src.ingest_report(raw))
+    return stored_table(spark, data_dir, "purchases_typed").commit(
         src.ingest_purchases(raw))
 
 
@@ -43,7 +41,7 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the quarantine of rows with a missing or invalid purchase time."""
     raw = raw_purchases(spark, data_dir)
-    return VersionedTable(spark, shared_dir(spark, "rejected_purchase_rows")).commit(
+    return stored_table(spark, data_dir, "rejected_purchase_rows").commit(
         src.rejected_purchase_rows(raw))
 
 
@@ -103,7 +101,7 @@ def cltv_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: build the customer table, replace the stored one, return it."""
-    return VersionedTable(spark, shared_dir(spark, "customer_features")).commit(
+    return stored_table(spark, data_dir, "customer_features").commit(
         customer_table(spark, data_dir))
 
 

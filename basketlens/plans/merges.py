@@ -6,38 +6,33 @@ folder (named by a digest of its path), as :class:`~basketlens.sources.store.Ver
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import features as fe
-from basketlens.plans.common import raw_feed, raw_purchases, raw_return_updates
+from basketlens.functions.text import stripped
+from basketlens.plans.common import (
+    raw_feed, raw_purchases, raw_return_updates, stored_location, stored_table,
+)
 from basketlens.plans.features import customer_table_sql
-from basketlens.session import shared_dir
 from basketlens.sources import merges
 from basketlens.sources import purchases as src
-from basketlens.sources.store import BucketedTable, VersionedTable
-
+from basketlens.sources.store import DeliveryTable
 
-def _store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return VersionedTable(spark, shared_dir(spark, f"{name}/{digest}"))
+# Which delivery of a purchase counts when both were loaded at the same time.
+EXPORT, FEED = 0, 1
 
 
 def upsert_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored purchase table (latest load wins) and return it.
+    """Bring the stored purchase table up to date with export and feed, and return it.
 
-    The stored table starts as the export, bucketed by a hash of purchase_id; a merge
-    reads and rewrites only the buckets the feed touches.  Applying the same feed again
-    yields the same content.
+    Each call appends what either has gained since the last one; per purchase the latest load
+    wins, and the feed on equal times.
     """
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    store = BucketedTable(spark, shared_dir(spark, f"purchase_table/{digest}"), "purchase_id")
-    if not store.exists():
-        # Re-delivered copies are identical rows; the stored table keeps one.
-        store.replace(raw_purchases(spark, data_dir).distinct())
-    return store.merge(raw_feed(spark, data_dir), merges.latest_version)
+    store = DeliveryTable(spark, stored_location(spark, data_dir, "purchase_deliveries"))
+    store.add(raw_purchases(spark, data_dir), EXPORT)
+    store.add(raw_feed(spark, data_dir), FEED)
+    return store.read()
 
 
 def apply_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +40,9 @@ def apply_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases = raw_purchases(spark, data_dir)
     updates = raw_return_updates(spark, data_dir)
     orphans = merges.orphan_updates(updates, purchases)
-    _store(spark, data_dir, "orphan_return_updates").commit(orphans)
+    stored_table(spark, data_dir, "orphan_return_updates").commit(orphans)
     applied = merges.drop_audit(merges.apply_return_updates(purchases, updates))
-    return _store(spark, data_dir, "purchases_with_returns").commit(applied)
+    return stored_table(spark, data_dir, "purchases_with_returns").commit(applied)
 
 
 def orphan_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +77,7 @@ def return_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     known = raw_purchases(spark, data_dir).select("purchase_id").distinct()
     updates = raw_return_updates(spark, data_dir).join(known, "purchase_id", "left_semi")
     latest = merges.latest_return_status(updates).where(F.col("returns") == 1)
-    reason = F.coalesce(F.trim(F.col("reason")), F.lit("unknown"))
+    reason = F.coalesce(stripped(F.col("reason")), F.lit("unknown"))
     return latest.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("purchases"))
 
 
@@ -104,7 +99,7 @@ def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
         src.ingest_purchases(refreshed, columns=fe.FEATURE_INPUT_COLUMNS)
     )
     table = fe.customer_features(cleaned)
-    return _store(spark, data_dir, "customer_features").commit(table)
+    return stored_table(spark, data_dir, "customer_features").commit(table)
 
 
 # ---------------------------------------------------------------------------------------

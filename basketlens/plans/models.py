@@ -91,9 +91,10 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_models(prepared: DataFrame, model_dir: str) -> DataFrame:
-    """All eight predictors on every fold of ``prepared``; score models thresholded.
+    """All eight predictors on every fold of ``prepared``.
 
-    Returns the long prediction table with hard predictions for every model.
+    Models that give labels keep them; the lasso, which gives scores only, is cut at its best
+    threshold.  Returns the long prediction table with hard predictions for every model.
     """
     plain = prepared.drop("inner_fold")
     logistic_models = md.fit_logistic(plain)
@@ -120,9 +121,10 @@ def compare_models(prepared: DataFrame, model_dir: str) -> DataFrame:
     predictions = stored[0]
     for part in stored[1:]:
         predictions = predictions.unionByName(part)
-    thresholded = ev.apply_best_threshold(predictions.withColumn(
-        "score", F.coalesce(F.col("score"), F.col("prediction").cast("double"))))
-    return thresholded.select(*md.PREDICTION_COLUMNS)
+    labelled = predictions.where(F.col("prediction").isNotNull())
+    thresholded = ev.apply_best_threshold(predictions.where(F.col("prediction").isNull()))
+    return labelled.select(*md.PREDICTION_COLUMNS).unionByName(
+        thresholded.select(*md.PREDICTION_COLUMNS))
 
 
 def _report(predictions: DataFrame, out_dir: str) -> DataFrame:

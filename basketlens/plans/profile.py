@@ -18,7 +18,7 @@ from basketlens.operators import trends
 from basketlens.operators.ordered import running_sums
 from basketlens.plans.common import base_rows, cleaned_rows, customer_table, raw_purchases
 from basketlens.plans.features import CLEANED_ROWS_SQL, CUSTOMER_TABLE_SQL
-from basketlens.sources.purchases import BASE_ROWS_SQL, RAW_COLUMNS
+from basketlens.sources.purchases import BASE_ROWS_SQL, RAW_COLUMNS, valid_purchases
 
 DESCRIBED_COLUMNS = ["product_price", "quantity", "total_amount", "customer_age", "returns", "age", "churn"]
 CODED_COLUMNS = ["product_category", "payment_method", "gender", "returns", "churn"]
@@ -230,10 +230,14 @@ def first_and_last_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct buying customers per month (HyperLogLog++ sketch, about 0.5% error)."""
-    base = base_rows(spark, data_dir)
-    return base.groupBy(month_key(F.col("purchase_ts")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd=0.005).alias("customers")
+    """Approximate distinct buying customers per month.
+
+    Copies of a purchase do not change a distinct count, so nothing is de-duplicated first.  The
+    sketch (2**14 registers) is all but exact for months of a few thousand customers.
+    """
+    rows = valid_purchases(raw_purchases(spark, data_dir), columns=("customer_id", "purchase_ts"))
+    return rows.groupBy(month_key(F.col("purchase_ts")).alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).alias("customers")
     )
 
 

@@ -102,6 +102,20 @@ def typed_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
+def valid_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
+                    columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Typed rows with a valid purchase time, re-delivered copies included.
+
+    ``extra`` names columns beyond the export layout to carry along; ``columns`` restricts the
+    output to those a job needs (``purchase_id`` is always kept).
+    """
+    valid = raw.where(parse_strict_ntz(F.col("purchase_ts")).isNotNull())
+    typed = valid.select(*typed_columns(valid), *extra)
+    if columns is None:
+        return typed
+    return typed.select("purchase_id", *[c for c in columns if c != "purchase_id"])
+
+
 def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
                      columns: tuple[str, ...] | None = None) -> DataFrame:
     """Typed purchase table ("base rows"): valid times only, coded text normalised, one row per id.
@@ -116,12 +130,7 @@ def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
     kept): copies are identical, so de-duplicating the narrower rows gives the same rows,
     and the scan and the shuffle carry only those columns.
     """
-    valid = raw.where(parse_strict_ntz(F.col("purchase_ts")).isNotNull())
-    typed = valid.select(*typed_columns(valid), *extra)
-    if columns is not None:
-        keep = ["purchase_id", *[c for c in columns if c != "purchase_id"]]
-        typed = typed.select(*keep)
-    return typed.distinct()
+    return valid_purchases(raw, extra, columns).distinct()
 
 
 def rejected_purchase_rows(raw: DataFrame) -> DataFrame:

@@ -11,9 +11,22 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketlens.sources.purchases import RAW_COLUMNS
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
 
 class VersionedTable:
     """A table at ``root`` whose content is replaced by committing new versions."""
@@ -31,11 +44,8 @@ class VersionedTable:
 
     def current_version(self) -> int | None:
         """Highest committed version, or None when nothing was committed yet."""
-        try:
-            row = self.spark.read.parquet(self.manifest).agg(F.max("version")).first()
-        except Exception:  # the manifest does not exist before the first commit
-            return None
-        return None if row is None else row[0]
+        manifest = read_if_present(self.spark, self.manifest)
+        return None if manifest is None else manifest.agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame:
         version = self.current_version()
@@ -59,95 +69,34 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(version))
 
 
-class BucketedTable:
-    """A table split into hash buckets of a key, each bucket versioned on its own.
+class DeliveryTable:
+    """Purchases as delivered, appended one delivery at a time and resolved when they are read.
 
-    A merge reads only the buckets the incoming rows fall into, writes those buckets as a
-    new version and records them in the manifest; untouched buckets keep their folders.
-    Rows sharing a key always share a bucket, so a keyed merge restricted to the touched
-    buckets gives the same table as a merge over everything.  Readers take, per bucket,
-    the latest committed version; a merge that dies before recording leaves the table as
-    it was.
+    A delivery adds only the versions of purchases that the table lacks, in new files; no
+    stored file is rewritten, however small the delivery.  Adding a delivery again changes
+    nothing, so a job that failed half-way is simply repeated.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
-        self.buckets = buckets
 
-    @property
-    def manifest(self) -> str:
-        return f"{self.root}/_manifest"
+    def _rows(self) -> DataFrame | None:
+        return read_if_present(self.spark, self.root)
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
-
-    def _current(self) -> dict[int, tuple[int, bool]]:
-        """Per bucket: its latest committed version and whether that version has rows."""
-        try:
-            rows = (
-                self.spark.read.parquet(self.manifest)
-                .groupBy("bucket")
-                .agg(F.max_by(F.struct("version", "has_rows"), F.col("version")).alias("v"))
-                .collect()
-            )
-        except Exception:  # no manifest before the first commit
-            return {}
-        return {r.bucket: (r.v.version, r.v.has_rows) for r in rows}
-
-    def exists(self) -> bool:
-        return bool(self._current())
-
-    def versions(self) -> dict[int, int]:
-        """Latest committed version of each bucket."""
-        return {b: v for b, (v, _) in self._current().items()}
-
-    def _paths(self, buckets: list[int] | None = None) -> list[str]:
-        current = self._current()
-        chosen = sorted(current) if buckets is None else sorted(b for b in buckets if b in current)
-        return [f"{self.root}/version={current[b][0]}/_bucket={b}" for b in chosen if current[b][1]]
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame | None:
-        """The current rows (of the given buckets only, when named); None when there are none."""
-        paths = self._paths(buckets)
-        if not paths:
-            return None
-        return (
-            self.spark.read.option("basePath", self.root).parquet(*paths).drop("_bucket", "version")
-        )
+    def add(self, delivery: DataFrame, priority: int) -> None:
+        """Append a delivery; of versions loaded at the same time the higher priority counts."""
+        rows = delivery.select(*RAW_COLUMNS, F.lit(priority).alias("priority")).distinct()
+        stored = self._rows()
+        if stored is not None:
+            rows = rows.join(stored, ["purchase_id", "loaded_at", "priority"], "left_anti").select(
+                *RAW_COLUMNS, "priority")
+        rows.write.mode("append").parquet(self.root)
 
-    def _write(self, df: DataFrame, scope: list[int]) -> DataFrame | None:
-        """Write ``df`` as a new version of the buckets in ``scope`` and record them."""
-        current = self._current()
-        latest = max((v for v, _ in current.values()), default=0)
-        version = max(time.time_ns(), latest + 1)
-        target = f"{self.root}/version={version}"
-        self.bucket_of(df).write.mode("errorifexists").partitionBy("_bucket").parquet(target)
-        try:
-            written = {r[0] for r in
-                       self.spark.read.parquet(target).select("_bucket").distinct().collect()}
-        except Exception:  # nothing was written: every bucket in scope is now empty
-            written = set()
-        marker = self.spark.createDataFrame(
-            [(int(b), version, b in written) for b in scope],
-            "bucket int, version long, has_rows boolean",
-        )
-        marker.write.mode("append").parquet(self.manifest)
-        return self.read()
-
-    def replace(self, df: DataFrame) -> DataFrame | None:
-        """Store ``df`` as the whole table: every bucket gets a new version (possibly empty)."""
-        return self._write(df, list(range(self.buckets)))
-
-    def merge(self, incoming: DataFrame, combine) -> DataFrame | None:
-        """Apply ``combine(current_rows, incoming_rows)`` to the buckets ``incoming`` touches.
-
-        Only those buckets are read and rewritten; the touched bucket list (at most the
-        number of buckets) is the only thing collected to the driver.
-        """
-        touched = [int(r[0]) for r in self.bucket_of(incoming).select("_bucket").distinct().collect()]
-        current = self.read(touched)
-        if current is None:
-            current = self.spark.createDataFrame([], incoming.schema)
-        return self._write(combine(current, incoming), touched)
+    def read(self) -> DataFrame:
+        """The latest version of every purchase."""
+        stored = self._rows()
+        if stored is None:
+            raise FileNotFoundError(f"no delivery under {self.root}")
+        order = Window.partitionBy("purchase_id").orderBy(F.desc("loaded_at"), F.desc("priority"))
+        return stored.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").select(*RAW_COLUMNS)

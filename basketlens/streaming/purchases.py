@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.functions.calendar import month_key
-from basketlens.sources.merges import latest_version
-from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, ingest_purchases
-from basketlens.sources.store import BucketedTable
+from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, valid_purchases
+from basketlens.sources.store import DeliveryTable
 
 
 def stream_path(path: str) -> str:
@@ -45,7 +44,7 @@ def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 def valid_unique_purchases(raw: DataFrame) -> DataFrame:
     """Typed rows with a valid purchase time, each purchase_id once across all batches."""
-    return ingest_purchases(raw).dropDuplicates(["purchase_id"])
+    return valid_purchases(raw).dropDuplicates(["purchase_id"])
 
 
 class UpdateLog:
@@ -135,19 +134,18 @@ def customer_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
     return log.read().select("customer_id", "orders", "spend", "last_purchase_ts")
 
 
-def start_feed_upsert(spark: SparkSession, feed_source: str, store: BucketedTable, checkpoint: str,
-                      max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+def start_feed_upsert(spark: SparkSession, feed_source: str, store: DeliveryTable, checkpoint: str,
+                      priority: int = 1, max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
     """Merge each feed batch into the stored purchase table; the latest load time wins.
 
-    Each batch reads and rewrites only the buckets of the stored table that it touches.
-    The merge is idempotent: a replayed batch merges rows the table already holds and
-    changes nothing, and an older version of a purchase never replaces a newer one
-    whatever order batches arrive in.
+    Each batch only appends the versions that the stored table lacks.  A replayed batch
+    therefore changes nothing, and an older version of a purchase never replaces a newer
+    one whatever order batches arrive in.
     """
     feed = read_deliveries(spark, feed_source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, latest_version)
+        store.add(batch, priority)
 
     query = (
         feed.writeStream.foreachBatch(merge)
@@ -166,7 +164,7 @@ def start_watermarked_sales(spark: SparkSession, source: str, out_path: str, che
     Windows are written once final (append mode to Parquet, exactly once).  The zone-less
     purchase time is read as UTC to form the event time, so hours are clock hours.
     """
-    purchases = ingest_purchases(read_deliveries(spark, source, max_files_per_trigger))
+    purchases = valid_purchases(read_deliveries(spark, source, max_files_per_trigger))
     epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                              F.col("purchase_ts"))
     events = purchases.withColumn("event_time", F.timestamp_seconds(epoch))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.plans import merges as jobs
 from basketlens.sources import merges
-from basketlens.sources.store import VersionedTable
+from basketlens.sources.store import DeliveryTable, VersionedTable
+from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA
+from basketlens.plans import features
+from basketlens.plans.common import stored_table
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -38,8 +43,6 @@ def test_feed_row_wins_a_tie_and_older_loses(spark):
            "product_price long, quantity long, total_amount long, payment_method string, " \
            "customer_age int, returns double, customer_name string, age int, gender string, " \
            "churn int, loaded_at timestamp_ntz"
-    import datetime as dt
-
     # Made-up purchase rows for the test.
     t0, t1 = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
     row = lambda pid, qty, loaded: (pid, 1, "2023-01-01 10:00:00", "Books", 10, qty, 10 * qty,
@@ -64,21 +67,37 @@ def test_updated_rows_have_returns(spark, odd_dir):
     assert applied.where(F.col("updated_at").isNotNull() & F.col("returns").isNull()).count() == 0
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    from basketlens.sources.store import BucketedTable
-
-    table = BucketedTable(spark, str(tmp_path / "b"), "k", buckets=8)
-    table.replace(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")))
-    before = table.versions()
-    incoming = spark.createDataFrame([(3, 1), (1000, 1)], "k long, v int")
-
-    def newest(current, new):
-        return current.join(new, "k", "left_anti").unionByName(new)
-
-    merged = {r.k: r.v for r in table.merge(incoming, newest).collect()}
-    assert len(merged) == 101 and merged[3] == 1 and merged[1000] == 1 and merged[4] == 0
-    after = table.versions()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert 1 <= len(changed) <= 2
-    table.replace(spark.range(0).select(F.col("id").alias("k"), F.lit(0).alias("v")))
-    assert table.read() is None
+def _purchase(pid: int, quantity: int, loaded: dt.datetime) -> tuple:
+    """A made-up purchase row for the test."""
+    return (pid, 1, "2023-01-01 10:00:00", "Books", 10, quantity, 10 * quantity, "Card", 30, 0.0,
+            "Ann", 30, "Male", 0, loaded)
+
+
+def test_deliveries_are_appended_and_resolved(spark, tmp_path):
+    early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
+    frame = lambda *rows: spark.createDataFrame(list(rows), RAW_PURCHASE_SCHEMA)
+    table = DeliveryTable(spark, str(tmp_path / "t"))
+    export = frame(_purchase(1, 3, early), _purchase(1, 3, early), _purchase(2, 3, late))
+    table.add(export, jobs.EXPORT)
+    files = {p.name for p in (tmp_path / "t").glob("*.parquet")}
+    table.add(frame(_purchase(1, 2, early), _purchase(2, 1, early), _purchase(3, 1, early)), jobs.FEED)
+    table.add(export.union(frame(_purchase(4, 5, early))), jobs.EXPORT)
+    assert files <= {p.name for p in (tmp_path / "t").glob("*.parquet")}
+    assert {r.purchase_id: r.quantity for r in table.read().collect()} == {1: 2, 2: 3, 3: 1, 4: 5}
+    rows = spark.read.parquet(str(tmp_path / "t")).count()
+    table.add(export, jobs.EXPORT)
+    assert spark.read.parquet(str(tmp_path / "t")).count() == rows == 6
+
+
+def test_unreadable_table_is_no_empty_table(spark, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "part-0.parquet").write_text("made up: no Parquet file")
+    with pytest.raises(Exception):
+        DeliveryTable(spark, str(tmp_path / "t")).read().count()
+
+
+def test_refresh_replaces_the_stored_customers(spark, odd_dir):
+    features.customer_features(spark, odd_dir)
+    refreshed = jobs.refresh_customer_features(spark, odd_dir)
+    stored = stored_table(spark, odd_dir, "customer_features").read()
+    assert stored.exceptAll(refreshed).isEmpty() and stored.count() == refreshed.count()
