@@ -116,7 +116,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     )
     lines = stored(texts.select("doc", "text").mapInArrow(_document_lines, "line binary, doc bigint"),
                    "document_lines")
-    cuts = texts.approxQuantile("doc", [i / batches for i in range(1, batches)], 0.01)
+    shares = [i / batches for i in range(1, batches)]
+    cuts = texts.approxQuantile("doc", shares, 0.01) if shares else []
     bounds = [None, *sorted({int(x) for x in cuts}), None]
     runs = LineRuns()
     for low, high in zip(bounds, bounds[1:]):
