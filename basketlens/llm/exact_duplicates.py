@@ -31,26 +31,14 @@ def normalised(text: str = "text") -> F.Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
-def duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Find the copies of every text that is the same after lower-casing A-Z.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per row
-    of ``docs``: ``doc_id``, ``keep_id`` (largest ``doc_id`` of its group), ``group_size``,
-    ``kept`` (whether the row is the one to keep) and ``text_sha256`` of the lower-cased text.
-    Null texts count as empty.  A null ``doc_id`` loses to any other; a group of nothing but
-    nulls keeps null.  Rows repeated with the same ``doc_id`` all count in ``group_size`` and
-    are all marked ``kept`` if their id wins.  Should two different texts ever share a digest,
-    the job stops instead of merging them.
-    """
-    texts = docs.select("doc_id", normalised().alias("body")).withColumn(
-        "text_sha256", F.sha2("body", 256)
-    )
+def _winners(texts: DataFrame) -> DataFrame:
+    """Winning ``keep_id`` and ``group_size`` of each digest, from rows of id, digest and body."""
     salted = (
         texts.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
         .groupBy("text_sha256", "salt", "body")
         .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     )
-    winners = (
+    return (
         salted.groupBy("text_sha256", "body")
         .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
         .groupBy("text_sha256")
@@ -60,7 +48,25 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
             F.raise_error(F.lit("two different texts have the same SHA-256 digest")).cast("long")))
         .drop("texts")
     )
-    return texts.select("doc_id", "text_sha256").join(winners, "text_sha256").select(
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", normalised().alias("body")).withColumn("text_sha256", F.sha2("body", 256))
+
+
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Find the copies of every text that is the same after lower-casing A-Z.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per row
+    of ``docs``: ``doc_id``, ``keep_id`` (largest ``doc_id`` of its group), ``group_size``,
+    ``kept`` (whether the row is the one to keep) and ``text_sha256`` of the lower-cased text.
+    Null texts count as empty.  A null ``doc_id`` loses to any other; a group of nothing but
+    nulls keeps null.  Rows repeated with the same ``doc_id`` all count in ``group_size`` and
+    are all marked ``kept`` if their id wins.  Should two different texts ever share a digest,
+    the job stops instead of merging them.
+    """
+    texts = _digested(docs)
+    return texts.select("doc_id", "text_sha256").join(_winners(texts), "text_sha256").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
     )
@@ -72,16 +78,18 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     The winner is that of :func:`duplicate_groups`; of rows that repeat its ``doc_id`` and its
     text, any one remains.
     """
-    winners = duplicate_groups(docs).filter("kept").select(
-        F.col("text_sha256").alias("_winner_digest"), F.col("keep_id").alias("_winner_id")
-    ).distinct()
-    digest = F.sha2(normalised(), 256)
-    return (
-        docs.withColumn("_digest", digest)
-        .join(winners, (F.col("_digest") == F.col("_winner_digest"))
-              & F.col("doc_id").eqNullSafe(F.col("_winner_id")), "left_semi")
-        .dropDuplicates(["_digest"]).drop("_digest")
+    # Joined and reduced by the same two keys, the texts are shuffled only once here, and the many
+    # copies of one text are spread by their ids.
+    def row_id(column: str) -> F.Column:
+        return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+    # The filter reads the group size, so that two texts with one digest stop this job as well.
+    winners = _winners(_digested(docs)).filter("group_size > 0").select(
+        F.col("text_sha256").alias("_digest"), row_id("keep_id").alias("_row_id")
     )
+    keys = ["_digest", "_row_id"]
+    rows = docs.withColumns({"_digest": F.sha2(normalised(), 256), "_row_id": row_id("doc_id")})
+    return rows.join(winners, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
