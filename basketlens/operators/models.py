@@ -168,7 +168,9 @@ def fit_logistic(scaled: DataFrame, c: float = 1.0, max_iter: int = 100,
     gradient and Hessian per fold on the executors (d + 1 numbers squared per fold reach
     the driver); the driver solves the (d + 1)-dimensional Newton system, halving the step
     if the objective would rise.  The objective is strictly convex, so this converges to
-    its unique minimiser in a handful of passes.
+    its unique minimiser in a handful of passes.  A fold is done after a step that promised to
+    lower the objective by ``tol`` at most; a fold that is not done after ``max_iter`` steps
+    raises an error.
     """
     train = scaled.where(~F.col("is_test")).select(
         F.col("fold").cast("int").alias("fold"), "features", F.col("label").cast("double").alias("label")
@@ -214,12 +216,12 @@ def fit_logistic(scaled: DataFrame, c: float = 1.0, max_iter: int = 100,
             for f in worse:
                 scale[f] /= 2
         for f in active:
-            moved = float(np.max(np.abs(trial[f] - theta[f])))
+            done[f] = float(current[f][1] @ step[f]) <= tol
             theta[f] = trial[f]
             current[f] = trial_eval[f]
             iterations[f] += 1
-            if moved <= tol * max(1.0, float(np.max(np.abs(theta[f])))):
-                done[f] = True
+    if not all(done.values()):
+        raise RuntimeError(f"logistic regression did not converge in {max_iter} steps")
     return {f: LogisticFit(theta[f][:d], float(theta[f][d]), iterations[f]) for f in folds}
 
 
@@ -359,6 +361,8 @@ def _lasso_fit(s: dict, alpha: float, w0: np.ndarray | None = None,
                     biggest = abs(step)
         if biggest <= tol * max(1.0, max(abs(v) for v in w)):
             break
+    else:
+        raise RuntimeError(f"lasso did not converge in {max_sweeps} sweeps at alpha {alpha}")
     w_arr = np.array(w)
     return w_arr, float(my - mx @ w_arr)
 
@@ -685,20 +689,31 @@ def approximate_knn(scaled: DataFrame, k: int = 5, clusters: int = 16, probes: i
 
 # --- decision trees ------------------------------------------------------------------------
 
+# The deepest tree that Spark ML fits.
+MAX_TREE_DEPTH = 30
+
+
 def fit_tree(train: DataFrame, depth: int, seed: int = 123):
-    """Depth-limited Gini tree (Spark ML; depth capped at its maximum of 30)."""
+    """Gini tree of at most ``depth`` levels; Spark ML raises an error beyond :data:`MAX_TREE_DEPTH`."""
     data = train.select(array_to_vector("features").alias("features"),
                         F.col("label").cast("double").alias("label"))
-    est = DecisionTreeClassifier(maxDepth=min(depth, 30), impurity="gini", seed=seed)
+    est = DecisionTreeClassifier(maxDepth=depth, impurity="gini", seed=seed)
     return est.fit(data)
 
 
-def decision_tree(scaled: DataFrame, depth: int = 5, depth_by_fold: dict[int, int] | None = None) -> DataFrame:
-    """Hard predictions of a depth-limited tree per fold (depth per fold when given)."""
+def fit_trees(scaled: DataFrame, depth: int = 5, depth_by_fold: dict[int, int] | None = None) -> dict:
+    """The tree of every fold, fitted on its training customers (depth per fold when given)."""
+    return {
+        fold: fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")),
+                       (depth_by_fold or {}).get(fold, depth))
+        for fold in _folds(scaled)
+    }
+
+
+def decision_tree(scaled: DataFrame, models: dict) -> DataFrame:
+    """Hard predictions of each fold's tree, as fitted by :func:`fit_trees`, for its test customers."""
     out = None
-    for fold in _folds(scaled):
-        d = (depth_by_fold or {}).get(fold, depth)
-        model = fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")), d)
+    for fold, model in models.items():
         test = scaled.where((F.col("fold") == fold) & F.col("is_test")).withColumn(
             "features", array_to_vector("features"))
         scored = model.transform(test)
@@ -780,16 +795,16 @@ def _depth_predictions(nodes: list[dict], names: Sequence[str], max_depth: int):
 
 
 def tree_tune(scaled_with_inner: DataFrame, feature_names: Sequence[str], model_dir: str,
-              depths: Sequence[int] = tuple(range(1, 36)), parallelism: int = 4) -> DataFrame:
+              depths: Sequence[int] = tuple(range(1, MAX_TREE_DEPTH + 1)), parallelism: int = 4) -> DataFrame:
     """Mean inner-CV F1 per depth and outer fold; one deep fit per inner fold scores all depths.
 
     A greedy tree's first d levels do not depend on the depth limit, so the depth-d tree's
-    prediction is the class of the node where a customer's path stops at depth d.  Spark
-    ML caps depth at 30; deeper settings behave as 30.  The (outer, inner) fits are
-    independent and are submitted from ``parallelism`` threads so Spark runs them together.
+    prediction is the class of the node where a customer's path stops at depth d.  The
+    (outer, inner) fits are independent and are submitted from ``parallelism`` threads so
+    Spark runs them together.
     """
     train = scaled_with_inner.where(~F.col("is_test"))
-    max_depth = min(max(depths), 30)
+    max_depth = max(depths)
     out = None
     combos = sorted((r.fold, r.inner_fold) for r in
                     train.select("fold", "inner_fold").distinct().collect())
@@ -812,7 +827,7 @@ def tree_tune(scaled_with_inner: DataFrame, feature_names: Sequence[str], model_
         )
         depth_col = F.explode(F.array(*[F.lit(d) for d in depths])).alias("depth")
         long = scored.select("label", "depth_predictions", depth_col).withColumn(
-            "prediction", F.element_at("depth_predictions", F.least(F.col("depth"), F.lit(max_depth)))
+            "prediction", F.element_at("depth_predictions", F.col("depth"))
         )
         y, p = F.col("label"), F.col("prediction")
         f1 = long.groupBy("depth").agg(

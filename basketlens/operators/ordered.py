@@ -19,30 +19,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
 # Distinguishes the helper columns of nested calls within one plan.
 _CALLS = itertools.count()
 
 
-def _bounds(df: DataFrame, key: Column, buckets: int) -> list[float]:
-    """Ascending, de-duplicated bucket boundaries of ``key`` (buckets - 1 quantiles)."""
+def _quantiles(df: DataFrame, key: Column, buckets: int) -> list[float]:
+    """The ``buckets - 1`` approximate quantiles of ``key``; a frequent value appears repeatedly."""
     if buckets <= 1:
         return []
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(key.cast("double"), probs, 1000).alias("q")).first()
-    values = row["q"] or []
-    return sorted({float(v) for v in values if v is not None})
+    return [float(v) for v in row["q"] or [] if v is not None]
 
 
 def _bucket_of(key: Column, bounds: list[float]) -> Column:
     """Index of the range bucket holding ``key``: the number of bounds below it."""
     x = key.cast("double")
-    out = None
+    out = F.when(F.lit(False), F.lit(0))
     for i, b in enumerate(bounds):
-        cond = x <= F.lit(b)
-        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
-    return F.lit(0) if out is None else out.otherwise(F.lit(len(bounds)))
+        out = out.when(x <= F.lit(b), F.lit(i))
+    return out.otherwise(F.lit(len(bounds)))
+
+
+def range_bucket(df: DataFrame, key: str, descending: bool = False, tiebreak: Sequence[str] = (),
+                 buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Bucket number of each row, rising in the order of ``key`` and then ``tiebreak``.
+
+    A value frequent enough to fill a bucket gets buckets of its own, cut by the first
+    tie-break column if that is numeric.  Long and decimal keys are left whole, as two of them
+    may be equal as doubles.
+    """
+    x = F.col(key).cast("double") * (-1.0 if descending else 1.0)
+    found = _quantiles(df, x, buckets)
+    bounds = sorted(set(found))
+    frequent = [b for b in bounds if found.count(b) > 1]
+    exact = isinstance(df.schema[key].dataType, (T.DoubleType, T.FloatType, T.IntegerType))
+    if not (frequent and exact and tiebreak and isinstance(df.schema[tiebreak[0]].dataType, T.NumericType)):
+        return _bucket_of(x, bounds)
+    cuts = sorted(set(_quantiles(df, F.col(tiebreak[0]), buckets)))
+    part = F.when(F.col(tiebreak[0]).isNull(), F.lit(0)).otherwise(_bucket_of(F.col(tiebreak[0]), cuts))
+    # Rows below a frequent value share its index and come before all of its own parts.
+    inside = F.when(x.isin(frequent), part + 1).otherwise(F.lit(0))
+    return _bucket_of(x, bounds) * (len(cuts) + 2) + inside
 
 
 def running_sums(
@@ -63,10 +84,7 @@ def running_sums(
     """
     group_cols = list(group_cols)
     t = f"_rs{next(_CALLS)}"
-    sign = -1.0 if descending else 1.0
-    bucket_key = F.col(key).cast("double") * sign
-    bounds = _bounds(df, bucket_key, buckets)
-    staged = df.withColumn(f"{t}_b", _bucket_of(bucket_key, bounds))
+    staged = df.withColumn(f"{t}_b", range_bucket(df, key, descending, tiebreak, buckets))
     order = [F.col(key).desc() if descending else F.col(key).asc()]
     order += [F.col(c).asc() for c in tiebreak]
     local = Window.partitionBy(*group_cols, f"{t}_b").orderBy(*order)

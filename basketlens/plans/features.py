@@ -26,11 +26,20 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     (``ingest_report``), so every load leaves an audit trail.
     """
     raw = raw_purchases(spark, data_dir)
-    stored_table(spark, data_dir, "rejected_purchase_rows").commit(
+    rejected = stored_table(spark, data_dir, "rejected_purchase_rows").commit(
         src.rejected_purchase_rows(raw))
-    stored_table(spark, data_dir, "ingest_report").commit(src.ingest_report(raw))
-    return stored_table(spark, data_dir, "purchases_typed").commit(
-        src.ingest_purchases(raw))
+    typed = stored_table(spark, data_dir, "purchases_typed").commit(src.ingest_purchases(raw))
+    # Row counts come from the files' footers, so the export is not grouped again for them.
+    read, kept, quarantined = raw.count(), typed.count(), rejected.count()
+    stored_table(spark, data_dir, "ingest_report").commit(spark.createDataFrame(
+        [(read, kept, read - kept - quarantined, quarantined)],
+        "rows_read long, rows_kept long, rows_duplicated long, rows_quarantined long"))
+    return typed
+
+
+def ingest_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """The typed purchase table of an export in comma-separated files with a header line."""
+    return src.ingest_purchases(src.read_purchases_csv(spark, path))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ from basketlens.sources.results import save_predictions
 FOLDS = 3
 SEED = 123
 KNN_RANGE = 25
-TREE_DEPTHS = tuple(range(1, 36))
 # The tree is refitted two levels deeper than the depth that tuning picks.
 TREE_DEPTH_OFFSET = 2
+TREE_DEPTHS = tuple(range(1, md.MAX_TREE_DEPTH - TREE_DEPTH_OFFSET + 1))
 DEFAULT_TREE_DEPTH = 5
 
 
@@ -63,11 +63,11 @@ def prepared_folds(labelled: DataFrame, k: int) -> DataFrame:
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard predictions of a depth-5 Gini tree per outer fold."""
     scaled = sp.standard_scale(labelled_customers(spark, data_dir), FOLDS)
-    return md.decision_tree(scaled, DEFAULT_TREE_DEPTH)
+    return md.decision_tree(scaled, md.fit_trees(scaled, DEFAULT_TREE_DEPTH))
 
 
 def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean inner-CV F1 for depths 1..35 per outer fold, and the chosen depth."""
+    """Mean inner-CV F1 for depths 1..28 per outer fold, and the chosen depth."""
     prepared = prepared_folds(labelled_customers(spark, data_dir), FOLDS)
     return md.tree_tune(prepared, fe.MODEL_FEATURES, run_dir(spark, "tree_models"), TREE_DEPTHS)
 
@@ -75,12 +75,14 @@ def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node table of the depth-5 tree fitted on each outer fold's training customers."""
     scaled = materialize(sp.standard_scale(labelled_customers(spark, data_dir), FOLDS))
+    return node_table(spark, md.fit_trees(scaled, DEFAULT_TREE_DEPTH), run_dir(spark, "tree_structure"))
+
+
+def node_table(spark: SparkSession, trees: dict, model_dir: str) -> DataFrame:
+    """The nodes of each fold's fitted tree; the trees are saved below ``model_dir``."""
     rows = []
-    model_root = run_dir(spark, "tree_structure")
-    for fold in sorted(r[0] for r in scaled.select("fold").distinct().collect()):
-        model = md.fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")),
-                            DEFAULT_TREE_DEPTH)
-        nodes = md.tree_nodes(model, fe.MODEL_FEATURES, f"{model_root}/{fold}")
+    for fold, model in trees.items():
+        nodes = md.tree_nodes(model, fe.MODEL_FEATURES, f"{model_dir}/{fold}")
         rows += [(int(fold), n["node_id"], n["depth"], n["is_leaf"], n["feature"], n["threshold"],
                   n["left"], n["right"], n["prediction"], n["impurity"]) for n in nodes]
     return spark.createDataFrame(
@@ -90,16 +92,20 @@ def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_models(prepared: DataFrame, model_dir: str) -> DataFrame:
+def compare_models(prepared: DataFrame, out_dir: str) -> DataFrame:
     """All eight predictors on every fold of ``prepared``.
 
     Models that give labels keep them; the lasso, which gives scores only, is cut at its best
-    threshold.  Returns the long prediction table with hard predictions for every model.
+    threshold.  Returns the long prediction table with hard predictions for every model.  For
+    inspection, the logistic weights are written to ``coefficients`` and the nodes of the tuned
+    trees to ``tree_nodes`` below ``out_dir``.
     """
+    spark = prepared.sparkSession
     plain = prepared.drop("inner_fold")
     logistic_models = md.fit_logistic(plain)
+    md.model_coefficients(spark, logistic_models, fe.MODEL_FEATURES).write.parquet(f"{out_dir}/coefficients")
     knn_choice = md.knn_tune(prepared, KNN_RANGE).where("is_best").collect()
-    tree_choice = md.tree_tune(prepared, fe.MODEL_FEATURES, model_dir, TREE_DEPTHS).where(
+    tree_choice = md.tree_tune(prepared, fe.MODEL_FEATURES, f"{out_dir}/tuning", TREE_DEPTHS).where(
         "is_best").collect()
     parts = [
         md.random_baseline(plain, SEED),
@@ -111,10 +117,10 @@ def compare_models(prepared: DataFrame, model_dir: str) -> DataFrame:
     knn_parts = []
     for row in knn_choice:
         knn_parts.append(md.knn_classify(plain.where(F.col("fold") == row.fold), int(row.k)))
-    tree = md.decision_tree(
-        plain, DEFAULT_TREE_DEPTH,
-        {r.fold: int(r.depth) + TREE_DEPTH_OFFSET for r in tree_choice},
-    )
+    trees = md.fit_trees(
+        plain, depth_by_fold={r.fold: int(r.depth) + TREE_DEPTH_OFFSET for r in tree_choice})
+    node_table(spark, trees, f"{out_dir}/trees").write.parquet(f"{out_dir}/tree_nodes")
+    tree = md.decision_tree(plain, trees)
     # Each model's predictions (one row per test customer) are stored before the union, so
     # the comparison's plan stays one small scan per model rather than eight fits' lineage.
     stored = [materialize(p) for p in parts + knn_parts + [tree]]
@@ -146,7 +152,7 @@ def churn_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold comparison of eight churn predictors with nested tuning; per-model summary."""
     prepared = prepared_folds(labelled_customers(spark, data_dir), FOLDS)
     out_dir = run_dir(spark, "churn_cross_validation")
-    return _report(compare_models(prepared, f"{out_dir}/trees"), out_dir)
+    return _report(compare_models(prepared, out_dir), out_dir)
 
 
 def churn_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,4 +167,4 @@ def churn_holdout_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     prepared = prepared_folds(split.drop("is_train"), 2).where(F.col("fold") == 0)
     out_dir = run_dir(spark, "churn_holdout_comparison")
-    return _report(compare_models(prepared, f"{out_dir}/trees"), out_dir)
+    return _report(compare_models(prepared, out_dir), out_dir)

@@ -18,6 +18,7 @@ from basketlens.operators import trends
 from basketlens.operators.ordered import running_sums
 from basketlens.plans.common import base_rows, cleaned_rows, customer_table, raw_purchases
 from basketlens.plans.features import CLEANED_ROWS_SQL, CUSTOMER_TABLE_SQL
+from basketlens.session import materialize
 from basketlens.sources.purchases import BASE_ROWS_SQL, RAW_COLUMNS, valid_purchases
 
 DESCRIBED_COLUMNS = ["product_price", "quantity", "total_amount", "customer_age", "returns", "age", "churn"]
@@ -34,6 +35,8 @@ CORRELATION_COLUMNS = [
     "payment_wallet", "cltv",
 ]
 SCATTER_FEATURES = [c for c in CORRELATION_COLUMNS if c not in ("is_male", "churn")]
+# Features whose distribution over customers is worth a look; the age bands are 0/1 flags.
+DISTRIBUTION_FEATURES = [c for c in SCATTER_FEATURES if not c.startswith("age_class")]
 CLTV_INGREDIENTS = ["mean_purchase", "num_orders", "life_months", "mean_gap_days"]
 
 
@@ -172,6 +175,18 @@ def label_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.joint_label_counts(customer_table(spark, data_dir), SCATTER_FEATURES, "churn")
 
 
+def customer_feature_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of the customer features, to see outliers before modelling."""
+    customers = materialize(customer_table(spark, data_dir).select(*DISTRIBUTION_FEATURES))
+    return prof.box_stats(customers, DISTRIBUTION_FEATURES)
+
+
+def customer_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen equal-width bins of each customer feature."""
+    customers = materialize(customer_table(spark, data_dir).select(*DISTRIBUTION_FEATURES))
+    return prof.histogram(customers, DISTRIBUTION_FEATURES, bins=15)
+
+
 def numeric_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns of the customer table, less customer_id and churn, in table order."""
     return prof.numeric_columns(customer_table(spark, data_dir), exclude=["customer_id", "churn"])
@@ -490,20 +505,24 @@ SELECT attribute, value, grp, n, n * 100.0 / sum(n) OVER (PARTITION BY attribute
        amount
 FROM per"""
 
-BOX_STATS_SQL = _BASE + "\n" + _union([
-    f"""SELECT '{c}' AS column_name, q1, median, q3, q3 - q1 AS iqr,
+
+
+def _box_sql(columns: list[str]) -> str:
+    """Box-plot numbers of the columns of a relation ``base``."""
+    return _union([f"""SELECT '{c}' AS column_name, q1, median, q3, q3 - q1 AS iqr,
         (SELECT CAST(min({c}) AS DOUBLE) FROM base WHERE {c} >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
         (SELECT CAST(max({c}) AS DOUBLE) FROM base WHERE {c} <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
         (SELECT count(*) FROM base WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1))
             AS outliers
     FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
-                 quantile_cont({c}, 0.75) AS q3 FROM base) AS q"""
-    for c in AMOUNT_COLUMNS
-])
+                 quantile_cont({c}, 0.75) AS q3 FROM base) AS q""" for c in columns])
+
 
-VALUE_HISTOGRAM_SQL = f"""{_BASE},
+def _histogram_sql(columns: list[str]) -> str:
+    """Further CTEs and the query for 15 bins of the columns of a CTE ``base``."""
+    return f""",
 vals AS ({_union([f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM base WHERE {c} IS NOT NULL"
-                  for c in HISTOGRAM_COLUMNS])}),
+                  for c in columns])}),
 rng AS (SELECT column_name, min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 15 AS w
         FROM vals GROUP BY column_name),
 binned AS (
@@ -518,6 +537,15 @@ SELECT r.column_name, CAST(b.bin AS INTEGER) AS bin, r.lo + b.bin * r.w AS bin_l
 FROM rng r CROSS JOIN range(15) AS b(bin)
 LEFT JOIN counts c ON c.column_name = r.column_name AND c.bin = b.bin"""
 
+
+_CUSTOMER_DOUBLES = "WITH base AS MATERIALIZED (SELECT {} FROM ({}))".format(
+    ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in DISTRIBUTION_FEATURES), CUSTOMER_TABLE_SQL)
+
+BOX_STATS_SQL = _BASE + "\n" + _box_sql(AMOUNT_COLUMNS)
+CUSTOMER_FEATURE_BOXES_SQL = _CUSTOMER_DOUBLES + "\n" + _box_sql(DISTRIBUTION_FEATURES)
+VALUE_HISTOGRAM_SQL = _BASE + _histogram_sql(HISTOGRAM_COLUMNS)
+CUSTOMER_FEATURE_HISTOGRAMS_SQL = _CUSTOMER_DOUBLES + _histogram_sql(DISTRIBUTION_FEATURES)
+
 AMOUNT_DENSITY_SQL = f"""{_BASE},
 vals AS (SELECT CAST(total_amount AS DOUBLE) AS x FROM base WHERE total_amount IS NOT NULL),
 st AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi

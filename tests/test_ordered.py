@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.ordered import running_sums
+from basketlens.operators.ordered import range_bucket, running_sums
 from basketlens.operators import splits as sp
 from basketlens.plans import models as jobs
 
@@ -28,6 +28,15 @@ def test_running_sums_match_window(spark):
     assert mine.exceptAll(ref).count() == 0 and ref.exceptAll(mine).count() == 0
 
 
+def test_frequent_value_is_spread_over_buckets(spark):
+    # Made-up rows: half of them share the value 0.
+    df = spark.range(10000).select("id", F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id") - 5000.0).alias("s"))
+    df = df.withColumn("b", range_bucket(df, "s", tiebreak=["id"]))
+    assert df.groupBy("b").count().agg(F.max("count")).first()[0] < 500
+    got = running_sums(df, [], "s", tiebreak=["id"]).orderBy("_pos").collect()
+    assert [r.id for r in got] == [r.id for r in sorted(got, key=lambda r: (r.s, r.id))]
+
+
 def test_contiguous_inner_folds_sizes(spark):
     df = spark.range(0, 1001).select(F.col("id").alias("customer_id"), F.lit(0).alias("outer_fold"))
     got = sp.contiguous_inner_folds(df, "outer_fold", 3)

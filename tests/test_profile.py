@@ -28,6 +28,8 @@ CASES = [
     (jobs.pair_correlation, jobs.PAIR_CORRELATION_SQL, ["col_a", "col_b"]),
     (jobs.feature_correlation_matrix, jobs.FEATURE_CORRELATION_MATRIX_SQL, ["col_a", "col_b"]),
     (jobs.label_scatter, jobs.LABEL_SCATTER_SQL, ["feature", "value", "churn"]),
+    (jobs.customer_feature_boxes, jobs.CUSTOMER_FEATURE_BOXES_SQL, ["column_name"]),
+    (jobs.customer_feature_histograms, jobs.CUSTOMER_FEATURE_HISTOGRAMS_SQL, ["column_name", "bin"]),
     (jobs.numeric_feature_columns, jobs.NUMERIC_FEATURE_COLUMNS_SQL, ["position"]),
     (jobs.weekday_gender_mean, jobs.WEEKDAY_GENDER_MEAN_SQL, ["weekday"]),
     (jobs.monthly_sales, jobs.MONTHLY_SALES_SQL, ["month"]),
