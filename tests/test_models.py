@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from basketlens.operators import models as md
 from basketlens.plans import models as jobs
 
 
@@ -37,3 +40,18 @@ def test_cross_validation_compares_eight_models(spark, small_dir):
         assert 0 <= r.mean_precision <= 1 and 0 <= r.mean_f1 <= 1 and r.folds == 3
         assert r.mean_auc is None or 0 <= r.mean_auc <= 1
     assert summary["logistic"].mean_auc > summary["all_ones"].mean_auc
+
+
+def test_unconverged_fits_raise(spark):
+    # Made-up, correlated features: one sweep or step cannot reach the optimum.
+    x = np.array([[0.0, 0.1], [1.0, 0.8], [2.0, 2.3], [3.0, 2.9]])
+    y = np.array([0.0, 1.0, 0.0, 1.0])
+    stats = {"n": 4, "sx": x.sum(axis=0), "sy": y.sum(), "sxx": x.T @ x, "sxy": x.T @ y, "syy": y @ y}
+    with pytest.raises(RuntimeError, match="lasso did not converge"):
+        md._lasso_fit(stats, 0.001, max_sweeps=1)
+    rows = [(0, i, False, int(y[i]), x[i].tolist()) for i in range(4)]
+    scaled = spark.createDataFrame(
+        rows, "fold int, customer_id long, is_test boolean, label int, features array<double>")
+    assert md.fit_logistic(scaled)[0].iterations < 20
+    with pytest.raises(RuntimeError, match="logistic regression did not converge"):
+        md.fit_logistic(scaled, max_iter=1)
