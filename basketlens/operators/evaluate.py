@@ -58,7 +58,11 @@ def mean_fold_scores(scores: DataFrame) -> DataFrame:
 
 def roc_curve_hard(predictions: DataFrame) -> DataFrame:
     """ROC points of 0/1 predictions: (0, 0), the single operating point if any, (1, 1)."""
-    c = confusion_matrix(predictions)
+    return roc_points(confusion_matrix(predictions))
+
+
+def roc_points(confusion: DataFrame) -> DataFrame:
+    """The points of :func:`roc_curve_hard` from confusion counts."""
     pos = F.col("tp") + F.col("fn")
     neg = F.col("tn") + F.col("fp")
     fpr = F.try_divide(F.col("fp").cast("double"), neg.cast("double"))
@@ -85,7 +89,7 @@ def roc_curve_hard(predictions: DataFrame) -> DataFrame:
                      one_if_defined(pos).alias("tpr")),
         )
     )
-    return c.select(*GROUP, F.inline(points))
+    return confusion.select(*GROUP, F.inline(points))
 
 
 def _score_counts(predictions: DataFrame) -> DataFrame:
@@ -217,8 +221,8 @@ def _threshold_index(score: Column) -> Column:
     return F.least(F.greatest(m, F.lit(-1)), F.lit(THRESHOLD_COUNT - 1))
 
 
-def threshold_sweep(predictions: DataFrame) -> DataFrame:
-    """F1 at the 200 cut-offs ``i * 0.005`` (predict 1 when score > cut-off), per fold and model.
+def _counts_by_threshold(predictions: DataFrame) -> DataFrame:
+    """``i``, ``tp``, ``fp`` and ``fn`` at the 200 cut-offs ``i * 0.005``, per fold and model.
 
     Rows are reduced to counts per (group, highest cut-off below the score); each cut-off's
     true and false positives are then sums over at most 201 such counts.
@@ -237,15 +241,43 @@ def threshold_sweep(predictions: DataFrame) -> DataFrame:
         *GROUP, "i", "P",
         F.coalesce(F.col("tp"), F.lit(0)).alias("tp"), F.coalesce(F.col("fp"), F.lit(0)).alias("fp"),
     )
-    fn = F.col("P") - F.col("tp")
-    return swept.select(
+    return swept.withColumn("fn", F.col("P") - F.col("tp"))
+
+
+def threshold_sweep(predictions: DataFrame) -> DataFrame:
+    """F1 at the 200 cut-offs ``i * 0.005`` (predict 1 when score > cut-off), per fold and model."""
+    scores = score_matrix(_counts_by_threshold(predictions), [*GROUP, "i"])
+    return scores.select(
         *GROUP,
         F.col("i").cast("int").alias("threshold_index"),
         (F.col("i").cast("double") * THRESHOLD_STEP).alias("threshold"),
-        _ratio(F.col("tp") * 2, F.col("tp") * 2 + F.col("fp") + fn).alias("f1"),
+        "f1",
     )
 
 
+def train_tuned_threshold(scored: DataFrame) -> DataFrame:
+    """Per fold: the cut-off with the best F1 on training customers, judged on the test customers.
+
+    ``scored`` has ``(fold, is_test, label, score)`` for both sides of each fold.  Beside it stand
+    the cut-off and F1 that the test customers would choose for themselves; equal F1 goes to the
+    largest cut-off.
+    """
+    sides = scored.withColumn("model", F.when(F.col("is_test"), "test").otherwise("train"))
+    by_cut = score_matrix(_counts_by_threshold(sides), [*GROUP, "i"]).groupBy("fold", "i").agg(*[
+        F.max(F.when(F.col("model") == side, F.col(c))).alias(f"{side}_{c}")
+        for side in ("train", "test") for c in ("precision", "f1")])
+
+    def best(side: str) -> Column:
+        columns = ["i", "train_f1", "test_precision", "test_f1"]
+        return F.max_by(F.struct(*columns), F.struct(F.coalesce(f"{side}_f1", F.lit(0.0)), F.col("i"))).alias(side)
+
+    chosen = by_cut.groupBy("fold").agg(best("train"), best("test"))
+    return chosen.select(
+        "fold", (F.col("train.i") * THRESHOLD_STEP).alias("threshold"), "train.train_f1", "train.test_precision",
+        "train.test_f1", (F.col("test.i") * THRESHOLD_STEP).alias("test_tuned_threshold"),
+        F.col("test.test_f1").alias("test_tuned_f1"))
+
+
 def best_thresholds(predictions: DataFrame) -> DataFrame:
     """Per (fold, model): the largest cut-off reaching the best F1; null when scores are 0/1."""
     binary = predictions.groupBy(*GROUP).agg(

@@ -248,10 +248,15 @@ def minmax_scale(df: DataFrame, columns: Sequence[str], prefix: str = "scaled_")
     )
 
 
+def _with_value_components(customers: DataFrame) -> DataFrame:
+    """Add the factors of lifetime value: mean purchase, fidelity and life span, scaled to [0, 1]."""
+    staged = customers.withColumn("_life", F.col("life_months") + F.lit(LIFE_OFFSET))
+    return minmax_scale(staged, ["mean_purchase", "fidelity", "_life"], prefix="_mm")
+
+
 def with_cltv(customers: DataFrame) -> DataFrame:
     """Lifetime value: mm(mean_purchase) * mm(fidelity) * mm(life_months + 0.1)."""
-    staged = customers.withColumn("_life", F.col("life_months") + F.lit(LIFE_OFFSET))
-    scaled = minmax_scale(staged, ["mean_purchase", "fidelity", "_life"], prefix="_mm")
+    scaled = _with_value_components(customers)
     cltv = F.col("_mmmean_purchase") * F.col("_mmfidelity") * F.col("_mm_life")
     return scaled.withColumn("cltv", cltv).drop("_life", "_mmmean_purchase", "_mmfidelity", "_mm_life")
 
@@ -322,6 +327,13 @@ def cltv_score(cleaned: DataFrame) -> DataFrame:
     return with_cltv(with_loyalty(_timing_base(cleaned))).select("customer_id", "cltv")
 
 
+def value_components(cleaned: DataFrame) -> DataFrame:
+    """Per customer the three factors of lifetime value, each scaled to [0, 1]."""
+    return _with_value_components(with_loyalty(_timing_base(cleaned))).select(
+        F.col("_mmmean_purchase").alias("order_value"), F.col("_mmfidelity").alias("fidelity"),
+        F.col("_mm_life").alias("lifespan"))
+
+
 # Model features in model order (the label and both timestamps are not features).
 MODEL_FEATURES = [
     "total_purchase",

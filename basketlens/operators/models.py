@@ -30,7 +30,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.operators.splits import feature_moments, unit_hash
+from basketlens.operators.features import whole_table
+from basketlens.operators.splits import feature_moments, scale_array, unit_hash
+from basketlens.session import materialize
 
 PREDICTION_COLUMNS = ["fold", "model", "customer_id", "label", "score", "prediction"]
 
@@ -53,12 +55,16 @@ def _folds(scaled: DataFrame) -> list[int]:
 
 # --- baselines ---------------------------------------------------------------------------
 
-def random_baseline(scaled: DataFrame, seed: int = 123, decimals: int = 4) -> DataFrame:
-    """Predict 1 with probability equal to the test fold's churn rate (rounded), repeatably."""
+def random_baseline(scaled: DataFrame, seed: int = 123, decimals: int = 4,
+                    draw: Column | None = None) -> DataFrame:
+    """Predict 1 with probability equal to the test fold's churn rate (rounded), repeatably.
+
+    ``draw`` gives each customer's number in [0, 1); by default it is a seeded hash.
+    """
     test = scaled.where(F.col("is_test"))
     rates = test.groupBy("fold").agg(F.bround(F.avg("label"), decimals).alias("_rate"))
     joined = test.join(F.broadcast(rates), "fold")
-    draw = unit_hash(F.col("customer_id"), seed, salt=F.col("fold"))
+    draw = unit_hash(F.col("customer_id"), seed, salt=F.col("fold")) if draw is None else draw
     hit = (draw < F.col("_rate")).cast("int")
     return _predictions(joined, "random", hit, hit)
 
@@ -240,6 +246,29 @@ def logistic_regression(scaled: DataFrame, models: dict[int, LogisticFit] | None
     return _predictions(test, "logistic", p, (p > 0.5).cast("int"))
 
 
+def fit_scoring_model(labelled: DataFrame) -> DataFrame:
+    """One row with the logistic model of all given customers and the figures that scale features.
+
+    Columns: ``mean`` and ``std`` (population) per feature, ``weights`` and ``intercept``.
+    """
+    one_fold = labelled.select(F.lit(0).alias("fold"), F.lit(False).alias("is_test"), "label", "features")
+    moments = materialize(feature_moments(one_fold, ["fold"]))
+    scaled = materialize(one_fold.join(F.broadcast(moments), "fold").select(
+        "fold", "is_test", "label", scale_array(F.col("features"), F.col("mean"), F.col("std")).alias("features")))
+    fit = fit_logistic(scaled)[0]
+    return moments.select("mean", "std", F.lit(fit.weights.tolist()).alias("weights"),
+                          F.lit(fit.intercept).alias("intercept"))
+
+
+def churn_scores(customers: DataFrame, model: DataFrame) -> DataFrame:
+    """``(customer_id, score)``: churn probability by a stored :func:`fit_scoring_model`."""
+    stored = whole_table(model, **{c: F.first(c) for c in ("mean", "std", "weights", "intercept")})
+    scaled = scale_array(F.col("features"), F.col("_model.mean"), F.col("_model.std"))
+    z = F.aggregate(F.zip_with(scaled, F.col("_model.weights"), lambda x, w: x * w), F.lit(0.0),
+                    lambda a, t: a + t) + F.col("_model.intercept")
+    return customers.withColumn("_model", stored).select("customer_id", (1.0 / (1.0 + F.exp(-z))).alias("score"))
+
+
 def model_coefficients(spark, models, feature_names: Sequence[str]) -> DataFrame:
     """(fold, term, weight) for every feature and the intercept of each fitted fold model."""
     rows = []
@@ -459,11 +488,11 @@ def lasso_path_choice(stats: dict[tuple[int, int], dict], spark=None, n_alphas:
     return chosen
 
 
-def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
+def lasso_scores(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
     """L1 least squares on the 0/1 label with the penalty chosen by inner CV; unbounded scores.
 
-    ``scaled_with_inner`` carries ``inner_fold`` on the training rows.  Prediction is left
-    null: these scores are thresholded later by :func:`~basketlens.operators.evaluate.apply_best_threshold`.
+    ``scaled_with_inner`` carries ``inner_fold`` on the training rows.  Each fold's refitted model
+    scores both its training and its test customers (``is_test``).
     """
     train = scaled_with_inner.where(~F.col("is_test"))
     spark = scaled_with_inner.sparkSession
@@ -472,18 +501,24 @@ def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
         [(int(f), a, [float(x) for x in w], b) for f, (a, w, b) in chosen.items()],
         "fold int, alpha double, _w array<double>, _b double",
     )
-    test = scaled_with_inner.where(F.col("is_test")).join(F.broadcast(params), "fold")
+    joined = scaled_with_inner.join(F.broadcast(params), "fold")
     dot = F.aggregate(F.zip_with("features", "_w", lambda x, w: x * w), F.lit(0.0), lambda a, t: a + t)
-    return test.select(
+    return joined.select(
         F.col("fold").cast("int").alias("fold"),
         F.lit("lasso").alias("model"),
         "customer_id",
         F.col("label").cast("int").alias("label"),
         (dot + F.col("_b")).alias("score"),
         "alpha",
+        "is_test",
     )
 
 
+def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
+    """The test customers' :func:`lasso_scores`, to be cut at a threshold later."""
+    return lasso_scores(scaled_with_inner, n_alphas).where(F.col("is_test")).drop("is_test")
+
+
 # --- k nearest neighbours ------------------------------------------------------------------
 
 NEIGHBOUR_SCHEMA = "grp string, query_id long, ref_id long, dist double, ref_label int"

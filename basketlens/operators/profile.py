@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketlens.operators.distributions import column_distributions, per_column, summarize
+from basketlens.operators.distributions import value_counts as counts_per_value
 from basketlens.operators.features import whole_table
+from basketlens.session import materialize
 
 
 def _type_name(dtype: T.DataType) -> str:
@@ -73,40 +76,11 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles and max per column.
-
-    ``percentile`` is exact: its buffer holds one count per distinct value, merged
-    map-side, so memory grows with the number of distinct values, not with rows.
-    """
-    exprs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        exprs += [
-            F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    wide = df.agg(*exprs)
-    return long_rows(
-        wide,
-        [
-            {
-                "column_name": F.lit(c),
-                "n": F.col(f"n{i}"),
-                "mean": F.col(f"mean{i}"),
-                "std": F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")),
-                "min": F.col(f"min{i}"),
-                "p25": F.col(f"q{i}")[0],
-                "p50": F.col(f"q{i}")[1],
-                "p75": F.col(f"q{i}")[2],
-                "max": F.col(f"max{i}"),
-            }
-            for i, c in enumerate(columns)
-        ],
-    )
+    """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
+    figures = summarize(materialize(counts_per_value(df, columns)))
+    return per_column(df, columns, figures).select(
+        "column_name", F.coalesce("rows", F.lit(0)).alias("n"), "mean", "std", F.col("lo").alias("min"),
+        F.col("q1").alias("p25"), F.col("median").alias("p50"), F.col("q3").alias("p75"), F.col("hi").alias("max"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
@@ -266,47 +240,10 @@ def crosstab(df: DataFrame, row: str, column: str, values: Sequence[str]) -> Dat
 
 
 def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers at the furthest value within 1.5 IQR, and outlier counts.
-
-    Pass one computes exact quartiles; pass two reads them as a scalar subquery and takes
-    conditional minima, maxima and counts.
-    """
-    quart = whole_table(
-        df,
-        **{
-            f"q{i}": F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75])
-            for i, c in enumerate(columns)
-        },
-    )
-    exprs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        q = quart.getField(f"q{i}")
-        lo = q[0] - (q[2] - q[0]) * 1.5
-        hi = q[2] + (q[2] - q[0]) * 1.5
-        exprs += [
-            F.min(F.when(x >= lo, x)).alias(f"lw{i}"),
-            F.max(F.when(x <= hi, x)).alias(f"uw{i}"),
-            F.count_if((x < lo) | (x > hi)).alias(f"out{i}"),
-            F.first(q).alias(f"q{i}"),
-        ]
-    wide = df.agg(*exprs)
-    return long_rows(
-        wide,
-        [
-            {
-                "column_name": F.lit(c),
-                "q1": F.col(f"q{i}")[0],
-                "median": F.col(f"q{i}")[1],
-                "q3": F.col(f"q{i}")[2],
-                "iqr": F.col(f"q{i}")[2] - F.col(f"q{i}")[0],
-                "lower_whisker": F.col(f"lw{i}"),
-                "upper_whisker": F.col(f"uw{i}"),
-                "outliers": F.col(f"out{i}"),
-            }
-            for i, c in enumerate(columns)
-        ],
-    )
+    """Quartiles, whiskers at the furthest value within 1.5 IQR, and outlier counts."""
+    return column_distributions(df, columns).select(
+        "column_name", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+        "lower_whisker", "upper_whisker", "outliers")
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFrame:

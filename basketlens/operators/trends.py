@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.calendar import (
     month_key,
     month_start,
+    months_apart,
     time_of_day,
     weekday_number,
     weekend_flag,
@@ -62,6 +63,37 @@ def monthly_category_sales(df: DataFrame, cutoff: Column | None = None) -> DataF
     )
 
 
+def cohort_retention(df: DataFrame, cutoff: Column | None = None) -> DataFrame:
+    """Customers still buying, and their revenue, per month since the cohort's first purchase.
+
+    A cohort is the customers who first bought in one month; months run to the last one before
+    the cutoff, those without buyers included.  Purchases are summed per customer and month
+    first, so an account with very many purchases has one row per month in the window.
+    """
+    monthly = before_cutoff(df, cutoff).groupBy(
+        "customer_id", month_start(F.col("purchase_ts")).alias("month")
+    ).agg(F.sum("total_amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = months_apart(F.col("cohort"), F.col("month"))
+    active = monthly.withColumn("cohort", first).groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    cohorts = active.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct(since, F.struct("customers", "revenue")))).alias("seen"),
+        F.max("month").alias("last"))
+    # The window spans one row per cohort.
+    latest = F.max("last").over(Window.partitionBy())
+    months = cohorts.withColumn("latest", latest).select(
+        "cohort", "seen", F.explode(F.sequence(F.lit(0), months_apart(F.col("cohort"), F.col("latest"))))
+        .alias("months_since"))
+    size = F.col("seen")[F.lit(0)]["customers"]
+    then = F.try_element_at("seen", F.col("months_since"))
+    buyers = F.coalesce(then["customers"], F.lit(0))
+    return months.select(
+        month_key(F.col("cohort")).alias("cohort"), "months_since", size.alias("cohort_customers"),
+        buyers.alias("active_customers"), (buyers / size).alias("retention"),
+        F.coalesce(then["revenue"], F.lit(0)).alias("revenue"))
+
+
 def year_weekday_sales(df: DataFrame) -> DataFrame:
     """Revenue per (year, weekday), no cutoff, with the ``<year>-<weekday>`` key."""
     ts = F.col("purchase_ts")

@@ -25,7 +25,10 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     The counts of rows read, kept, duplicated and quarantined are written beside them
     (``ingest_report``), so every load leaves an audit trail.
     """
-    raw = raw_purchases(spark, data_dir)
+    return _ingest(spark, data_dir, raw_purchases(spark, data_dir))
+
+
+def _ingest(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
     rejected = stored_table(spark, data_dir, "rejected_purchase_rows").commit(
         src.rejected_purchase_rows(raw))
     typed = stored_table(spark, data_dir, "purchases_typed").commit(src.ingest_purchases(raw))
@@ -38,8 +41,8 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The typed purchase table of an export in comma-separated files with a header line."""
-    return src.ingest_purchases(src.read_purchases_csv(spark, path))
+    """Load an export in comma-separated files: write its typed purchase table and its quarantine."""
+    return _ingest(spark, path, src.read_purchases_csv(spark, path))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,6 +301,13 @@ CUSTOMER_TABLE_SQL = customer_table_sql()
 
 CUSTOMER_FEATURES_SQL = f"SELECT * FROM ({CUSTOMER_TABLE_SQL}) AS customers"
 
+VALUE_COMPONENTS_SQL = f"""{_CUSTOMER_CTES}
+SELECT CASE WHEN a1 = a0 THEN 0.0 ELSE (mean_purchase - a0) / (a1 - a0) END AS order_value,
+       CASE WHEN f1 = f0 THEN 0.0 ELSE (fidelity - f0) / (f1 - f0) END AS fidelity,
+       CASE WHEN l1 = l0 THEN 0.0 ELSE (life - l0) / (l1 - l0) END AS lifespan
+FROM loyal CROSS JOIN bounds
+"""
+
 MINMAX_SCALED_FEATURES_SQL = f"""
 WITH c AS ({CUSTOMER_TABLE_SQL}),
 b AS (SELECT min(mean_purchase) AS mp0, max(mean_purchase) AS mp1, min(num_orders) AS no0,

@@ -11,14 +11,17 @@ session's shared folder; the jobs return the per-model summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import evaluate as ev
 from basketlens.operators import features as fe
 from basketlens.operators import models as md
 from basketlens.operators import splits as sp
-from basketlens.plans.common import customer_table
+from basketlens.operators import trees as tr
+from basketlens.plans.common import customer_table, stored_table
+from basketlens.plans.features import customer_features
+from basketlens.plans.merges import refresh_customer_features
 from basketlens.session import materialize, run_dir
 from basketlens.sources.results import save_predictions
 
@@ -133,6 +136,71 @@ def compare_models(prepared: DataFrame, out_dir: str) -> DataFrame:
         thresholded.select(*md.PREDICTION_COLUMNS))
 
 
+def compare_fold_by_fold(prepared: DataFrame, penalty_folds: DataFrame, draw: Column | None = None) -> DataFrame:
+    """Precision, F1 and AUC of the eight predictors in every fold, with exact trees up to depth 35.
+
+    The inner folds of ``prepared`` tune kNN and the trees, those of ``penalty_folds`` the lasso.
+    Only the lasso's scores are cut at a threshold.  ``draw`` gives the random baseline's numbers.
+    """
+    plain = prepared.drop("inner_fold")
+    neighbours = md.knn_tune(prepared, KNN_RANGE).where("is_best").collect()
+    depths = materialize(tr.tune_depth(prepared).where("is_best").select("fold", "refit_depth"))
+    deepest = depths.agg(F.max("refit_depth")).first()[0]
+    grown = tr.tree_classes(plain.withColumnRenamed("fold", "tree"), deepest)
+    # One depth per fold.
+    trees = grown.withColumnRenamed("tree", "fold").join(F.broadcast(depths), "fold").select(
+        "fold", F.lit("decision_tree").alias("model"), "label",
+        F.element_at("classes", F.col("refit_depth") + 1).alias("prediction"))
+    lasso = materialize(md.lasso_cv(penalty_folds))
+    labelled = [
+        md.random_baseline(plain, draw=draw), md.constant_baselines(plain), md.logistic_regression(plain),
+        ev.apply_best_threshold(lasso), md.gaussian_nb(plain), trees,
+        *[md.knn_classify(plain.where(F.col("fold") == r.fold), int(r.k)) for r in neighbours]]
+    # Four counts per fold and model are all that the scores need.
+    counts = None
+    for part in labelled:
+        one = ev.confusion_matrix(part)
+        counts = one if counts is None else counts.unionByName(one)
+    counts = materialize(counts)
+    aucs = ev.auc_from_points(ev.roc_points(counts))
+    return ev.score_matrix(counts).join(aucs, ev.GROUP)
+
+
+def inspect_models(scaled: DataFrame, out_dir: str, depth: int = 3) -> DataFrame:
+    """Weights of the logistic model and nodes of a shallow tree, written to ``inspection``.
+
+    ``scaled`` holds one fold.  Weights are numbered 0 (intercept) and on in feature order; tree
+    nodes 1 for the root, ``2 i`` and ``2 i + 1`` for the children of node ``i``.
+    """
+    fit = next(iter(md.fit_logistic(scaled).values()))
+    weights = [("logistic", 0, "intercept", fit.intercept)] + [
+        ("logistic", i, name, float(w)) for i, (name, w) in enumerate(zip(fe.MODEL_FEATURES, fit.weights), 1)]
+    names = F.array(*[F.lit(c) for c in fe.MODEL_FEATURES])
+    nodes = tr.tree_nodes(scaled.withColumnRenamed("fold", "tree"), depth).select(
+        F.lit("tree").alias("model"), F.col("node").cast("int").alias("item"),
+        F.get(names, F.col("feature")).alias("term"), F.col("threshold").alias("value"),
+        "customers", "churned", "prediction")
+    logistic = scaled.sparkSession.createDataFrame(weights, "model string, item int, term string, value double")
+    path = f"{out_dir}/inspection"
+    logistic.unionByName(nodes, allowMissingColumns=True).write.parquet(path)
+    return scaled.sparkSession.read.parquet(path)
+
+
+def score_refreshed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of the customers as they stand after new deliveries and return updates.
+
+    The model is trained on the stored customer table and stored with its scaling figures; both
+    the refreshed and the earlier rows are scored with what was stored.
+    """
+    before = fe.model_features(customer_features(spark, data_dir))
+    model = stored_table(spark, data_dir, "churn_model").commit(md.fit_scoring_model(before))
+    after = fe.model_features(refresh_customer_features(spark, data_dir))
+    previous = md.churn_scores(before, model).withColumnRenamed("score", "previous_score")
+    scores = md.churn_scores(after, model).join(previous, "customer_id", "left").select(
+        "customer_id", "score", (F.col("score") > 0.5).cast("int").alias("prediction"), "previous_score")
+    return stored_table(spark, data_dir, "customer_scores").commit(scores)
+
+
 def _report(predictions: DataFrame, out_dir: str) -> DataFrame:
     """Write per-fold tables and return the per-model summary."""
     stored = materialize(predictions)

@@ -15,9 +15,10 @@ from basketlens.functions.text import CATEGORY_VALUES, fold_name
 from basketlens.operators import features as fe
 from basketlens.operators import profile as prof
 from basketlens.operators import trends
+from basketlens.operators.distributions import column_distributions, shared_histogram
 from basketlens.operators.ordered import running_sums
 from basketlens.plans.common import base_rows, cleaned_rows, customer_table, raw_purchases
-from basketlens.plans.features import CLEANED_ROWS_SQL, CUSTOMER_TABLE_SQL
+from basketlens.plans.features import CLEANED_ROWS_SQL, CUSTOMER_TABLE_SQL, VALUE_COMPONENTS_SQL
 from basketlens.session import materialize
 from basketlens.sources.purchases import BASE_ROWS_SQL, RAW_COLUMNS, valid_purchases
 
@@ -37,6 +38,7 @@ CORRELATION_COLUMNS = [
 SCATTER_FEATURES = [c for c in CORRELATION_COLUMNS if c not in ("is_male", "churn")]
 # Features whose distribution over customers is worth a look; the age bands are 0/1 flags.
 DISTRIBUTION_FEATURES = [c for c in SCATTER_FEATURES if not c.startswith("age_class")]
+PURCHASE_TIMES = ["first_purchase_ts", "last_purchase_ts"]
 CLTV_INGREDIENTS = ["mean_purchase", "num_orders", "life_months", "mean_gap_days"]
 
 
@@ -187,6 +189,30 @@ def customer_feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame
     return prof.histogram(customers, DISTRIBUTION_FEATURES, bins=15)
 
 
+def customer_feature_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures and fifteen bin counts of each customer feature, purchase times included.
+
+    Times are seconds since 1970 of the written clock time.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    customers = customer_table(spark, data_dir).select(
+        *DISTRIBUTION_FEATURES,
+        *[F.timestamp_diff("SECOND", epoch, F.col(c)).alias(c) for c in PURCHASE_TIMES])
+    return column_distributions(customers, DISTRIBUTION_FEATURES + PURCHASE_TIMES).withColumnRenamed(
+        "column_name", "feature")
+
+
+def value_component_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three factors of lifetime value over one set of bins, to see which one dominates."""
+    components = fe.value_components(cleaned_rows(spark, data_dir, fe.FEATURE_INPUT_COLUMNS))
+    return shared_histogram(components, components.columns)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in every later month, and their revenue."""
+    return trends.cohort_retention(base_rows(spark, data_dir, ("customer_id", "purchase_ts", "total_amount")))
+
+
 def numeric_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric columns of the customer table, less customer_id and churn, in table order."""
     return prof.numeric_columns(customer_table(spark, data_dir), exclude=["customer_id", "churn"])
@@ -508,14 +534,14 @@ FROM per"""
 
 
 def _box_sql(columns: list[str]) -> str:
-    """Box-plot numbers of the columns of a relation ``base``."""
+    """Box-plot numbers of the columns of a relation ``base``; rounding does not push a value off a limit."""
     return _union([f"""SELECT '{c}' AS column_name, q1, median, q3, q3 - q1 AS iqr,
-        (SELECT CAST(min({c}) AS DOUBLE) FROM base WHERE {c} >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
-        (SELECT CAST(max({c}) AS DOUBLE) FROM base WHERE {c} <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
-        (SELECT count(*) FROM base WHERE {c} < q1 - 1.5 * (q3 - q1) OR {c} > q3 + 1.5 * (q3 - q1))
-            AS outliers
-    FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
-                 quantile_cont({c}, 0.75) AS q3 FROM base) AS q""" for c in columns])
+        (SELECT CAST(min({c}) AS DOUBLE) FROM base WHERE {c} >= q1 - reach) AS lower_whisker,
+        (SELECT CAST(max({c}) AS DOUBLE) FROM base WHERE {c} <= q3 + reach) AS upper_whisker,
+        (SELECT count(*) FROM base WHERE {c} < q1 - reach OR {c} > q3 + reach) AS outliers
+    FROM (SELECT *, 1.5 * (q3 - q1) + 1e-9 * size AS reach
+          FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median,
+                       quantile_cont({c}, 0.75) AS q3, max({c}) - min({c}) AS size FROM base)) AS q""" for c in columns])
 
 
 def _histogram_sql(columns: list[str]) -> str:
@@ -546,6 +572,37 @@ CUSTOMER_FEATURE_BOXES_SQL = _CUSTOMER_DOUBLES + "\n" + _box_sql(DISTRIBUTION_FE
 VALUE_HISTOGRAM_SQL = _BASE + _histogram_sql(HISTOGRAM_COLUMNS)
 CUSTOMER_FEATURE_HISTOGRAMS_SQL = _CUSTOMER_DOUBLES + _histogram_sql(DISTRIBUTION_FEATURES)
 
+_FEATURE_VALUES = _union(
+    [f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM c WHERE {c} IS NOT NULL" for c in DISTRIBUTION_FEATURES]
+    + [f"SELECT '{c}', epoch({c}) FROM c" for c in PURCHASE_TIMES])
+_BIN_COUNTS = ", ".join(f"count(*) FILTER (WHERE bin = {b})" for b in range(15))
+
+CUSTOMER_FEATURE_DISTRIBUTIONS_SQL = f"""WITH c AS MATERIALIZED ({CUSTOMER_TABLE_SQL}),
+vals AS ({_FEATURE_VALUES}),
+q AS (SELECT feature, count(*) AS n, min(x) AS lo, max(x) AS hi, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3 FROM vals GROUP BY feature),
+placed AS (SELECT *, 1.5 * (q3 - q1) + 1e-9 * (hi - lo) AS reach,
+                  CASE WHEN hi = lo THEN 0 ELSE least(floor(((x - lo) / (hi - lo) + 1e-9) * 15), 14) END AS bin
+           FROM vals JOIN q USING (feature))
+SELECT feature, n, lo AS min_value, q1, median, q3, hi AS max_value,
+       min(x) FILTER (WHERE x >= q1 - reach) AS lower_whisker, max(x) FILTER (WHERE x <= q3 + reach) AS upper_whisker,
+       count(*) FILTER (WHERE x < q1 - reach OR x > q3 + reach) AS outliers, [{_BIN_COUNTS}] AS bin_counts
+FROM placed GROUP BY feature, n, lo, q1, median, q3, hi"""
+
+VALUE_COMPONENT_HISTOGRAM_SQL = f"""WITH c AS MATERIALIZED ({VALUE_COMPONENTS_SQL}),
+vals AS (UNPIVOT c ON order_value, fidelity, lifespan INTO NAME component VALUE x),
+q AS (SELECT count(*) AS rows, min(x) AS lo, max(x) - min(x) AS r,
+             quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM vals),
+b AS (SELECT *, CASE WHEN r = 0 THEN 1 ELSE CAST(ceil(r / least(r / (log2(rows) + 1),
+                  CASE WHEN iqr > 0 THEN 2 * iqr / pow(rows, 1 / 3) ELSE r END)) AS INTEGER) END AS bins FROM q),
+placed AS (SELECT component, CASE WHEN r = 0 THEN 0
+                  ELSE least(floor(((x - lo) / r + 1e-9) * bins), bins - 1) END AS bin FROM vals CROSS JOIN b),
+grid AS (SELECT component, unnest(range(bins)) AS bin, lo, r / bins AS w
+         FROM b CROSS JOIN (SELECT DISTINCT component FROM vals))
+SELECT component, CAST(bin AS INTEGER) AS bin, lo + bin * w AS bin_lo, lo + (bin + 1) * w AS bin_hi,
+       count(placed.component) AS n
+FROM grid LEFT JOIN placed USING (component, bin) GROUP BY component, bin, lo, w"""
+
 AMOUNT_DENSITY_SQL = f"""{_BASE},
 vals AS (SELECT CAST(total_amount AS DOUBLE) AS x FROM base WHERE total_amount IS NOT NULL),
 st AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS lo, max(x) AS hi
@@ -607,6 +664,20 @@ SELECT strftime(purchase_ts, '%Y-%m') AS month, CAST(sum(total_amount) AS BIGINT
        sum(total_amount) / 1000000 AS revenue_millions, count(*) AS orders
 FROM base WHERE purchase_ts < {_CUTOFF} GROUP BY 1"""
 
+COHORT_RETENTION_SQL = f"""{_BASE},
+kept AS (SELECT customer_id, date_trunc('month', purchase_ts) AS month, total_amount FROM base
+         WHERE purchase_ts < {_CUTOFF}),
+firsts AS (SELECT customer_id, min(month) AS cohort FROM kept GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS customers FROM firsts GROUP BY cohort),
+seen AS (SELECT cohort, month, count(DISTINCT customer_id) AS active, sum(total_amount) AS revenue
+         FROM kept JOIN firsts USING (customer_id) GROUP BY cohort, month),
+grid AS (SELECT cohort, customers,
+                unnest(generate_series(cohort, (SELECT max(month) FROM kept), INTERVAL 1 MONTH)) AS month FROM sizes)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since,
+       customers AS cohort_customers, coalesce(active, 0) AS active_customers,
+       coalesce(active, 0) / customers AS retention, CAST(coalesce(revenue, 0) AS BIGINT) AS revenue
+FROM grid LEFT JOIN seen USING (cohort, month)"""
+
 MONTHLY_SALES_BY_GENDER_SQL = f"""{_BASE}
 SELECT strftime(purchase_ts, '%Y-%m') AS month, gender,
        CAST(sum(total_amount) AS BIGINT) AS revenue, count(*) AS orders

@@ -69,16 +69,19 @@ def read_return_updates(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RETURN_UPDATE_SCHEMA).parquet(path)
 
 
-def read_purchases_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read a comma-separated export with a header line.
+def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a comma-separated export whose header line names the columns, in any order.
 
-    By default the export schema is applied; ``infer_schema=True`` lets Spark guess the types
-    instead, which costs an extra pass and is meant for exploring unknown files only.
+    Types come from the export schema.  Quoted fields may hold commas, line breaks and doubled
+    quotes; an empty field is null and a quoted empty one is empty text.  As line breaks can be
+    part of a field, a file is read by one task: deliver large exports as many files, all with
+    the same header.
     """
-    reader = spark.read.option("header", True).option("sep", ",")
-    if infer_schema:
-        return reader.option("inferSchema", True).csv(path)
-    return reader.schema(RAW_PURCHASE_SCHEMA).csv(path)
+    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=True, enforceSchema=False)
+    # Without a schema only the first line is read, for the names.
+    names = reader.csv(path).columns
+    schema = T.StructType([RAW_PURCHASE_SCHEMA[name] for name in names])
+    return reader.schema(schema).csv(path).select(*RAW_COLUMNS)
 
 
 def typed_columns(raw: DataFrame) -> list[Column]:

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.operators import evaluate as ev
+from basketlens.operators import features as fe
 from basketlens.operators import models as md
 from basketlens.plans import models as jobs
+from basketlens.plans.common import customer_table, stored_table
 
 
 def test_tree_structure_is_a_tree(spark, small_dir):
@@ -55,3 +58,45 @@ def test_unconverged_fits_raise(spark):
     assert md.fit_logistic(scaled)[0].iterations < 20
     with pytest.raises(RuntimeError, match="logistic regression did not converge"):
         md.fit_logistic(scaled, max_iter=1)
+
+
+def test_threshold_from_training_customers(spark):
+    # Made-up scores: the best cut-off of the training side differs from that of the test side.
+    scored = [(0, i % 3 == 0, int(i % 7 < 3), (i * 37 % 100) / 90 - (i % 3 == 0) * 0.2 + (i % 7 < 3) * 0.2)
+              for i in range(120)]
+    got = ev.train_tuned_threshold(spark.createDataFrame(
+        scored, "fold int, is_test boolean, label int, score double")).collect()
+
+    def figures(test: bool, cut: float) -> tuple[float, float]:
+        rows = [(y, s > cut) for _, side, y, s in scored if side == test]
+        tp, fp = sum(y and p for y, p in rows), sum(p and not y for y, p in rows)
+        fn = sum(y and not p for y, p in rows)
+        return (tp / (tp + fp) if tp + fp else 0.0), (2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 0.0)
+
+    cuts = [i * 0.005 for i in range(200)]
+    cut = max(cuts, key=lambda c: (figures(False, c)[1], c))
+    own = max(cuts, key=lambda c: (figures(True, c)[1], c))
+    assert [tuple(r) for r in got] == [
+        (0, cut, figures(False, cut)[1], *figures(True, cut), own, figures(True, own)[1])]
+
+
+def test_refreshed_customers_are_scored_with_the_stored_model(spark, small_dir):
+    scores = {r.customer_id: r for r in jobs.score_refreshed_customers(spark, small_dir).collect()}
+    before = {r.customer_id: r.features for r in fe.model_features(customer_table(spark, small_dir)).collect()}
+    table = stored_table(spark, small_dir, "customer_features").read()
+    after = {r.customer_id: r.features for r in fe.model_features(table).collect()}
+    model = stored_table(spark, small_dir, "churn_model").read().first()
+    assert scores.keys() == after.keys()
+
+    def score(features):
+        std = np.where(np.array(model.std) == 0, 1, model.std)
+        z = (np.array(features) - model.mean) / std @ np.array(model.weights) + model.intercept
+        return 1 / (1 + np.exp(-z))
+
+    for customer, row in scores.items():
+        assert row.score == pytest.approx(score(after[customer]), abs=1e-9)
+        assert row.prediction == int(row.score > 0.5)
+        if customer in before:
+            assert row.previous_score == pytest.approx(score(before[customer]), abs=1e-9)
+        else:
+            assert row.previous_score is None

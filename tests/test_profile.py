@@ -30,6 +30,9 @@ CASES = [
     (jobs.label_scatter, jobs.LABEL_SCATTER_SQL, ["feature", "value", "churn"]),
     (jobs.customer_feature_boxes, jobs.CUSTOMER_FEATURE_BOXES_SQL, ["column_name"]),
     (jobs.customer_feature_histograms, jobs.CUSTOMER_FEATURE_HISTOGRAMS_SQL, ["column_name", "bin"]),
+    (jobs.customer_feature_distributions, jobs.CUSTOMER_FEATURE_DISTRIBUTIONS_SQL, ["feature"]),
+    (jobs.value_component_histogram, jobs.VALUE_COMPONENT_HISTOGRAM_SQL, ["component", "bin"]),
+    (jobs.cohort_retention, jobs.COHORT_RETENTION_SQL, ["cohort", "months_since"]),
     (jobs.numeric_feature_columns, jobs.NUMERIC_FEATURE_COLUMNS_SQL, ["position"]),
     (jobs.weekday_gender_mean, jobs.WEEKDAY_GENDER_MEAN_SQL, ["weekday"]),
     (jobs.monthly_sales, jobs.MONTHLY_SALES_SQL, ["month"]),
