@@ -17,7 +17,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from basketlens.llm.archives import locate_damage, warc_records
 from basketlens.llm.byte_bpe import BytePairEncoder, encode_documents, read_ranks
 from basketlens.llm.exact_duplicates import EXACT_DUPLICATES_SQL, drop_exact_duplicates, duplicate_groups
-from basketlens.llm.hamming_search import nearest_codes, sign_codes
+from basketlens.llm.hamming_search import nearest_codes, nearest_embeddings, sign_codes
 from basketlens.llm.line_dedup import drop_repeated_lines
 from basketlens.llm.main_text import extract_main_text, main_text
 from basketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -212,6 +212,19 @@ def test_nearest_codes_equal_brute_force(spark):
     assert nearest_codes(frame.limit(0), frame.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("size", [64, 100])
+def test_nearest_embeddings_use_every_coordinate(spark, tmp_path, size):
+    vectors = np.random.default_rng(7).normal(size=(200, size))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>")
+    frame.write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = []
+    for query in range(0, 200, 50):
+        distances = ((vectors > 0) != (vectors[query] > 0)).sum(axis=1)
+        near = sorted((int(d), i) for i, d in enumerate(distances) if i != query)[:10]
+        expected += [(query, rank, i, d) for rank, (d, i) in enumerate(near, 1)]
+    assert _sorted(nearest_embeddings(spark, str(tmp_path)).collect()) == _sorted(expected)
+
+
 def test_damage_is_located(spark):
     pages = spark.createDataFrame(
         [(i, f"http://example.com/{i}", "x" * (i % 7) * 100) for i in range(400)] + [(None, None, None)],
