@@ -90,7 +90,7 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         if name in _BLOCKS or marked or name == aside:
             end_line()
         if name in _ARTICLE:
-            if not aside:
+            if not aside and not marked:
                 article = max(0, article + (-1 if tag["end"] else 1))
         if marked:
             aside, depth = name, 1

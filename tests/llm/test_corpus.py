@@ -269,6 +269,7 @@ cookies</div>{}<footer>&copy;</footer><script>var a = "</p><p>";</script>"""
     (PAGE.format("<main><p>" + "long text " * 20 + "</p><p>End.</p></main><div id=comments><article>Nice</article></div>"),
      "long text " * 20 + "End."),
     (PAGE.format("<p>" + "long text " * 20 + "</p><p>End.</p>"), "long text " * 20 + "End."),
+    ("<div>" + "long text " * 20 + '</div><article class="comment">Nice</article><div>End.</div>', "long text " * 20 + "End."),
     ('<article><svg class="icon"/><p>One <svg viewBox="0 0 9 9" /> two<svg><text>x</text></svg></p></article>', "One two"),
 ])
 def test_main_text(html, text):
