@@ -2,14 +2,17 @@
 
 Markup is stripped so that every block element makes a line.  Lines of menus, notices and other
 parts that are marked as no article have no length, nor have those outside the element that
-marks the article, if there is one.  The lengths are summed over a sliding window of lines: the
+marks the article, if there is one.  A part that holds the article or most of the text only wraps
+it, whatever its class says.  The lengths are summed over a sliding window of lines: the
 text begins where the sums surge and ends where they dive to nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -48,58 +51,131 @@ _COMMENT_WORDS = frozenset("comment comments reply replies".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 #: Elements whose class says nothing about their text: the page, and those that hold none.
 _UNMARKED = frozenset("html body main area base br col embed hr img input link meta source track wbr".split())
-#: Elements that may lack an end tag, and the start tag that ends them.
-_CLOSED_BY = {"p": "p", "li": "li", "head": "body"}
-
-
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element's name, class, id or role marks it as no part of the article.
+#: Start tags that end an element without an end tag, and that element.
+_CLOSES = {"p": "p", "li": "li", "body": "head"}
+#: Classes that tell what stands beside a part or in it, not what it is.
+_BESIDE = re.compile(r"(?<![\w-])(?:has|with|no)-[\w-]+")
+
+
+@dataclass(eq=False)
+class _Part:
+    """The page, or an element in it that is marked as no article."""
+
+    name: str
+    #: The part around it.
+    outer: _Part | None = None
+    #: Whether it can be a wrapper of the article: its class says what it is, not its name.
+    may_wrap: bool = True
+    comments: bool = False
+    #: Whether it stands in an article element.
+    in_article: bool = False
+    #: Open elements of its name, and open article elements in it.
+    depth: int = 1
+    articles: int = 0
+    has_main: bool = False
+    #: Characters in article elements, and in lines that are too long for a menu's.
+    article: int = 0
+    prose: int = 0
+    usable: bool = False
+
+
+def _marked_part(name: str, attributes: str, outer: _Part) -> _Part | None:
+    """The element as a part, if its name, class, id or role marks it as no part of the article.
 
     An article's own header holds its title and stays.
     """
+    in_article = outer.in_article or outer.articles > 0
     if name in _ASIDE and not (name == "header" and in_article):
-        return True
+        return _Part(name, outer, name == "form", False, in_article)
     if not attributes or name in _UNMARKED:
-        return False
+        return None
     named = " ".join("".join(found) for found in _NAMED.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", named))
+    words = set(re.split(r"[^a-z]+", _BESIDE.sub("", named)))
+    comments = not words.isdisjoint(_COMMENT_WORDS)
     if name == "article":
-        return not words.isdisjoint(_COMMENT_WORDS)
-    return not words.isdisjoint(_ASIDE_WORDS) or not in_article and not words.isdisjoint(_HEADER_WORDS)
+        return _Part(name, outer, False, True, in_article) if comments else None
+    if words.isdisjoint(_ASIDE_WORDS) and (in_article or words.isdisjoint(_HEADER_WORDS)):
+        return None
+    return _Part(name, outer, True, comments, in_article)
+
+
+def _find_usable(parts: list[_Part]) -> None:
+    """Mark the page, and the parts that wrap its article or most of its text, as usable.
+
+    ``parts`` are in the order of the page, which comes first.  Comments may be longer than the
+    article: they do not count, unless the page has no other text.
+    """
+    page, plain = parts[0], parts[0].prose
+    own = [part.prose for part in parts]
+    for part in reversed(parts[1:]):
+        part.outer.has_main |= part.has_main
+        if part.may_wrap and not part.comments:
+            part.outer.article += part.article
+            part.outer.prose += part.prose
+    page.usable = True
+    for part, prose in zip(parts[1:], own[1:]):
+        if not (part.may_wrap and part.outer.usable):
+            continue
+        if part.comments:
+            most = plain < SURGE <= part.prose and part.prose > page.prose
+        else:
+            most = part.article > plain or part.prose >= SURGE and 2 * part.prose > page.prose
+        part.usable = part.has_main or most
+        plain += prose if part.usable else 0
 
 
 def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     """The lines of a page: text, whether it can be article text, and whether it is marked so."""
-    lines: list[tuple[str, bool, bool]] = []
-    parts: list[str] = []
-    article, aside, depth, done = 0, "", 0, 0
+    lines: list[tuple[str, _Part, bool]] = []
+    pieces: list[str] = []
+    parts = [_Part("")]
+    around, named, done = [parts[0]], defaultdict(list), 0
 
     def end_line() -> None:
-        if text := " ".join(unescape("".join(parts)).split()):
-            lines.append((text, not aside, article > 0))
-        parts.clear()
+        if text := " ".join(unescape("".join(pieces)).split()):
+            part = around[-1]
+            lines.append((text, part, part.in_article or part.articles > 0))
+            part.article += len(text) if part.articles else 0
+            part.prose += len(text) if len(text) * WINDOW >= SURGE else 0
+        pieces.clear()
+
+    def end_part(part: _Part) -> None:
+        """End a part and all that are still open in it."""
+        end_line()
+        while part.depth:
+            last = around.pop()
+            last.depth = 0
+            named[last.name].pop()
 
     for tag in _TAG.finditer(html):
-        parts.append(html[done : tag.start()])
+        pieces.append(html[done : tag.start()])
         done = tag.end()
         name = (tag["name"] or "").lower()
-        if aside and not tag["end"] and _CLOSED_BY.get(aside) == name:
-            end_line()
-            aside, depth = "", 0
-        marked = not tag["end"] and name and not aside and _is_aside(name, tag["attributes"], article > 0)
-        if name in _BLOCKS or marked or name == aside:
+        if not name:
+            continue
+        if not tag["end"] and named.get(_CLOSES.get(name)):
+            end_part(named[_CLOSES[name]][-1])
+        marked = None if tag["end"] else _marked_part(name, tag["attributes"], around[-1])
+        if name in _BLOCKS or marked:
             end_line()
-        if name in _ARTICLE:
-            if not aside and not marked:
-                article = max(0, article + (-1 if tag["end"] else 1))
         if marked:
-            aside, depth = name, 1
-        elif aside and name == aside:
-            depth += -1 if tag["end"] else 1
-            aside = aside if depth else ""
-    parts.append(html[done:])
+            parts.append(marked)
+            around.append(marked)
+            named[name].append(marked)
+        elif named.get(name):
+            part = named[name][-1]
+            if tag["end"] and part.depth == 1:
+                end_part(part)
+            else:
+                part.depth += -1 if tag["end"] else 1
+        elif name in _ARTICLE:
+            part = around[-1]
+            part.articles = max(0, part.articles + (-1 if tag["end"] else 1))
+            part.has_main |= name == "main" and not tag["end"]
+    pieces.append(html[done:])
     end_line()
-    return lines
+    _find_usable(parts)
+    return [(text, part.usable, inside) for text, part, inside in lines]
 
 
 def main_text(html: str) -> str:

@@ -270,12 +270,25 @@ cookies</div>{}<footer>&copy;</footer><script>var a = "</p><p>";</script>"""
      "long text " * 20 + "End."),
     (PAGE.format("<p>" + "long text " * 20 + "</p><p>End.</p>"), "long text " * 20 + "End."),
     ("<div>" + "long text " * 20 + '</div><article class="comment">Nice</article><div>End.</div>', "long text " * 20 + "End."),
+    ("<div class=sidebar><article>Another page</article></div><div>" + "long text " * 20 + "End.</div>", "long text " * 20 + "End."),
     ('<article><svg class="icon"/><p>One <svg viewBox="0 0 9 9" /> two<svg><text>x</text></svg></p></article>', "One two"),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content-sidebar-wrap"', 'div class="page has-sidebar"', 'div class="post with-comments"',
+    'div class="post comments-open"', "form id=page",
+])
+@pytest.mark.parametrize("element", ["main", "article", "div"])
+def test_main_text_in_marked_wrappers(wrapper, element):
+    text = "long text " * 20 + "End."
+    comments = "<div id=comments>" + "<p>A comment that is long enough to be read.</p>" * 20 + "</div>"
+    inner = f'<{element}><p>{text}</p></{element}><div class="sidebar">Latest posts</div>{comments}'
+    assert main_text(PAGE.format(f"<{wrapper}>{inner}</{wrapper.split()[0]}>")) == text
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (None, "u", "<p>x")], "page_id int, url string, html string")
     assert _sorted(extract_main_text(pages).collect()) == _sorted([(1, None, "", 0), (None, "u", "x", 1)])
