@@ -4,7 +4,8 @@ Markup is stripped so that every block element makes a line.  Lines of menus, no
 parts that are marked as no article have no length, nor have those outside the element that
 marks the article, if there is one.  A part that holds the article or most of the text only wraps
 it, whatever its class says.  The lengths are summed over a sliding window of lines: the
-text begins where the sums surge and ends where they dive to nothing.
+text begins where the sums surge, with the headline that leads there, and ends where they dive to
+nothing for the last time.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ _BLOCKS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol optgroup option p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _ARTICLE = frozenset(("article", "main"))
 _ASIDE = frozenset(("nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "head"))
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -124,17 +126,20 @@ def _find_usable(parts: list[_Part]) -> None:
         plain += prose if part.usable else 0
 
 
-def page_lines(html: str) -> list[tuple[str, bool, bool]]:
-    """The lines of a page: text, whether it can be article text, and whether it is marked so."""
-    lines: list[tuple[str, _Part, bool]] = []
+def page_lines(html: str) -> list[tuple[str, bool, bool, int]]:
+    """The lines of a page: text, whether it can be article text, and whether it is marked so.
+
+    Last comes the level of a heading, 0 for other lines.
+    """
+    lines: list[tuple[str, _Part, bool, int]] = []
     pieces: list[str] = []
     parts = [_Part("")]
-    around, named, done = [parts[0]], defaultdict(list), 0
+    around, named, done, level = [parts[0]], defaultdict(list), 0, 0
 
     def end_line() -> None:
         if text := " ".join(unescape("".join(pieces)).split()):
             part = around[-1]
-            lines.append((text, part, part.in_article or part.articles > 0))
+            lines.append((text, part, part.in_article or part.articles > 0, level))
             part.article += len(text) if part.articles else 0
             part.prose += len(text) if len(text) * WINDOW >= SURGE else 0
         pieces.clear()
@@ -158,6 +163,8 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
         marked = None if tag["end"] else _marked_part(name, tag["attributes"], around[-1])
         if name in _BLOCKS or marked:
             end_line()
+        if name in _HEADINGS:
+            level = 0 if tag["end"] else int(name[1])
         if marked:
             parts.append(marked)
             around.append(marked)
@@ -175,25 +182,34 @@ def page_lines(html: str) -> list[tuple[str, bool, bool]]:
     pieces.append(html[done:])
     end_line()
     _find_usable(parts)
-    return [(text, part.usable, inside) for text, part, inside in lines]
+    return [(text, part.usable, inside, level) for text, part, inside, level in lines]
+
+
+def _begin(lengths: list[int], levels: list[int]) -> int:
+    """The line with which the text of an unmarked page begins.
+
+    Share lists or adverts may stand between the headline and the text.  The headline is the last
+    one of the highest level or, on a page without headings, the line before the first long one.
+    """
+    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
+    surge = next((i for i, total in enumerate(sums) if total >= SURGE), 0)
+    begin = surge
+    while begin and sums[begin - 1]:
+        begin -= 1
+    headings = [(-levels[i], i) for i in range(min(surge + WINDOW, len(lengths))) if lengths[i] and levels[i]]
+    if headings:
+        return min(begin, max(headings)[1])
+    first = next((length for length in lengths[begin:] if length), 0)
+    return max((i for i in range(begin) if lengths[i]), default=begin) if first * WINDOW >= SURGE else begin
 
 
 def main_text(html: str) -> str:
     """The article of a page, its lines joined by one space."""
     lines = page_lines(html)
-    marked = any(usable and inside for _, usable, inside in lines)
-    lengths = [len(text) if usable and (inside or not marked) else 0 for text, usable, inside in lines]
-    sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lines))]
-    kept: list[str] = []
-    start = 0
-    while start < len(lines):
-        end = start
-        while end < len(lines) and sums[end]:
-            end += 1
-        if end > start and (marked or max(sums[start:end]) >= SURGE or max(sums) < SURGE):
-            kept += [lines[i][0] for i in range(start, end) if lengths[i]]
-        start = end + 1
-    return " ".join(kept)
+    marked = any(usable and inside for _, usable, inside, _ in lines)
+    lengths = [len(text) if usable and (inside or not marked) else 0 for text, usable, inside, _ in lines]
+    begin = 0 if marked else _begin(lengths, [level for *_, level in lines])
+    return " ".join(lines[i][0] for i in range(begin, len(lines)) if lengths[i])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

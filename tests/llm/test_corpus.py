@@ -277,6 +277,18 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+ADVERTS = '<div class="ad"><p>Buy</p><p>this</p><p>now</p><p>!</p></div>'
+
+
+@pytest.mark.parametrize("headline", ["<h1>Title</h1>", "<div>Title</div>", f"<h1>Title</h1><p>By me</p>{ADVERTS}<h2>Part</h2>"])
+def test_main_text_between_adverts(headline):
+    text = "long text " * 20
+    page = PAGE.format(f"{headline}{ADVERTS}<p>{text}</p>{ADVERTS}<p>Short.</p>{ADVERTS}<p>{text}</p>{ADVERTS}<p>End.</p>")
+    title = "Title By me Part" if "Part" in headline else "Title"
+    assert main_text(page) == f"{title} {text}Short. {text}End."
+    assert main_text(PAGE.format(f"<div>Skip</div>{ADVERTS}<h1>Title</h1><p>{text}</p>")) == f"Title {text}".strip()
+
+
 @pytest.mark.parametrize("wrapper", [
     'div class="content-sidebar-wrap"', 'div class="page has-sidebar"', 'div class="post with-comments"',
     'div class="post comments-open"', "form id=page",
