@@ -2,8 +2,8 @@
 
 An Aho-Corasick automaton lists the vocabulary entries that end at each character of a word.
 The Viterbi pass keeps only the best score and its number of tokens per position.  Like the
-tokenizer, it prefers the earlier start (the longer token) between equal scores, gives an unknown
-character the lowest score less ten, and merges unknown neighbours into one token.
+tokenizer, it prefers the earlier start (the longer token) between equal scores, and gives an unknown
+character the lowest score less ten.  Such a character becomes one token for each of its UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ REMEMBERED = 400_000
 def ranked_vocabulary(model_file: str) -> list[tuple[str, float]]:
     """The text pieces of a SentencePiece model, scored by Zipf's law over their merge ranks.
 
+    Its pieces for single bytes are left out: they stand for unknown characters only.
+
     BPE models store ranks only; the logarithm of 1 / (rank + 1) is what a token of that rank
     would score if its frequency were inversely proportional to its rank.
     """
@@ -61,21 +63,20 @@ class UnigramCounter:
         ending: list[list[tuple[int, float]]] = [[] for _ in word]
         for end, match in self._matches.iter(word):
             ending[end].append(match)
-        scores, counts, unknown = [0.0], [0], [False]
+        scores, counts = [0.0], [0]
         for end, matches in enumerate(ending):
             best = None
             for size, score in matches:
                 start = end + 1 - size
                 total = score + scores[start]
                 if best is None or total > best:
-                    best, count, is_unknown = total, counts[start] + 1, False
+                    best, count = total, counts[start] + 1
             if not matches or matches[-1][0] > 1:
                 total = self._unknown + scores[end]
                 if best is None or total > best:
-                    best, count, is_unknown = total, counts[end] + (not unknown[end]), True
+                    best, count = total, counts[end] + len(word[end].encode())
             scores.append(best)
             counts.append(count)
-            unknown.append(is_unknown)
         return counts[-1]
 
     def count_all(self, words: list[str]) -> np.ndarray:

@@ -183,7 +183,8 @@ def test_sum_of_squares_nearly_reaches_the_lower_bound():
 
 def test_token_counts_equal_the_library(docs, nothing):
     vocabulary = ranked_vocabulary(PIECES)
-    library = Tokenizer(models.Unigram([("<unk>", 0.0), *vocabulary], 0, False))
+    single_bytes = [(f"<0x{i:02X}>", 0.0) for i in range(256)]
+    library = Tokenizer(models.Unigram([("<unk>", 0.0), *single_bytes, *vocabulary], 0, True))
     library.pre_tokenizer = pre_tokenizers.Sequence([
         pre_tokenizers.Split(Regex("[ \\t-\\r]+"), "removed"), pre_tokenizers.Metaspace(prepend_scheme="always"),
     ])
@@ -193,6 +194,7 @@ def test_token_counts_equal_the_library(docs, nothing):
     for _ in range(500):
         word = "".join(draw.choices(["a", "the", "ing", "▁", "漢", "ཀ", "😀", "é", "ß", "q"], k=6))
         assert counter.count_all([word])[0] == len(library.encode(word).ids)
+    assert counter.count_all(["a𓀀𓀀b"])[0] == 1 + 4 + 4 + 1
     assert count_tokens(nothing, PIECES).isEmpty()
 
 
