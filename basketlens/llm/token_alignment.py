@@ -13,6 +13,7 @@ and gets the corpus-wide figures of its own pairs back.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.byte_bpe import read_ranks
-from basketlens.llm.pieces import REMEMBERED, SPLIT_PATTERN, BatchTokenizer, JoinedPieces, ragged
+from basketlens.llm.pieces import SPLIT_PATTERN, BatchTokenizer, JoinedPieces, ragged
 from basketlens.llm.shingles import row_groups, text_chunks
 from basketlens.llm.storage import stored
 
@@ -35,7 +36,9 @@ from basketlens.llm.storage import stored
 SPACE_MARK = "▁"
 #: Text that is aligned at once, and text whose links are counted together, about.
 CHUNK_BYTES = 1 << 20
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
+#: Words whose ids a worker remembers; beyond it, all are forgotten and learned anew.
+REMEMBERED_WORDS = 200_000
 
 
 class WordPieces:
@@ -55,16 +58,18 @@ class WordPieces:
             for i, piece in enumerate(pieces)
         ]
         self._before = len(self._model.encode("x"))
-        self._known: dict[bytes, np.ndarray | None] = {}
+        self._known: dict[bytes, bytes | None] = {}
 
-    def _word(self, word: bytes) -> np.ndarray | None:
-        """The ids of a word, or nothing if they do not stand for the same bytes.
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of words, or nothing for one whose ids stand for other bytes.
 
         The model puts a space before a text, but none before an empty one, so a letter leads.
         """
-        ids = self._model.encode("x" + word.decode())[self._before :]
-        same = b"".join([self.tokens[i] for i in ids]) == word
-        return np.array(ids, dtype=np.uint32) if same else None
+        encoded = self._model.encode(["x" + word.decode() for word in words], num_threads=1)
+        for word, ids in zip(words, encoded):
+            own = ids[self._before :]
+            same = b"".join([self.tokens[i] for i in own]) == word
+            self._known[word] = array("I", own).tobytes() if same else None
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray | None]:
         """The ids of every text, or nothing where they stand for other bytes than the text's."""
@@ -77,18 +82,15 @@ class WordPieces:
                 pa.large_binary(), len(starts),
                 [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)],
             ).dictionary_encode()
-            if len(self._known) > REMEMBERED:
+            if len(self._known) > REMEMBERED_WORDS:
                 self._known.clear()
             distinct = words.dictionary.to_pylist()
-            for word in distinct:
-                if word not in self._known:
-                    self._known[word] = self._word(word)
+            self._learn([word for word in distinct if word not in self._known])
             found = [self._known[word] for word in distinct]
-            nothing = np.zeros(0, dtype=np.uint32)
             lost = np.array([ids is None for ids in found], dtype=bool)
-            sizes = np.array([0 if ids is None else len(ids) for ids in found], dtype=np.int64)
+            sizes = np.array([len(ids or b"") // 4 for ids in found], dtype=np.int64)
             picks = words.indices.to_numpy()
-            ids = ragged(np.concatenate([nothing, *(x for x in found if x is not None)]),
+            ids = ragged(np.frombuffer(b"".join([ids or b"" for ids in found]), dtype=np.uint32),
                          np.cumsum(sizes) - sizes, sizes, picks)
             bounds = np.searchsorted(starts, offsets)
             ends = np.concatenate(([0], np.cumsum(sizes[picks])))[bounds]
@@ -149,7 +151,7 @@ class GroupWriter:
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._data = np.frombuffer(b"".join(written), dtype=np.uint8)
 
-    def write(self, found: Alignment, tokens: np.ndarray) -> list[str]:
+    def write(self, found: Alignment, tokens: np.ndarray) -> pa.Array:
         """The groups of each text; ``tokens`` holds the number of tokens per text."""
         data = ragged(self._data, self._starts, self._sizes, found.ids)
         ends = np.cumsum(self._sizes[found.ids])
@@ -157,9 +159,11 @@ class GroupWriter:
         turn = np.append(found.sides[1:] != found.sides[:-1], False)[: len(ends)] & ~last
         data[ends[turn] - 1] = ord("|")
         data[ends[last] - 1] = ord(";")
-        bounds = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(tokens)))].tolist()
-        text = data.tobytes().decode("ascii")
-        return [text[start : max(start, end - 1)] for start, end in zip(bounds, bounds[1:])]
+        # A text's last group has no semicolon behind it.
+        bounds = np.cumsum(tokens)
+        data = np.delete(data, ends[bounds[tokens > 0] - 1] - 1)
+        bounds = np.concatenate(([0], np.concatenate(([0], ends))[bounds] - np.cumsum(tokens > 0)))
+        return pa.StringArray.from_buffers(len(tokens), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
 
 
 @lru_cache(maxsize=1)
@@ -246,7 +250,7 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
                               a_sizes, b_sizes)
                 counts = [np.bincount(rows, minlength=stop - first)
                           for rows in (found.a_rows, found.b_rows, found.group_rows, found.link_rows)]
-                groups = pa.array(writer.write(found, counts[0] + counts[1]), pa.string())
+                groups = writer.write(found, counts[0] + counts[1])
                 for column, values in zip(columns, [batch["doc_id"][first:stop], *counts, groups]):
                     column.append(values)
                 links.append(found.links)
