@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from basketlens.functions.text import stripped
+
 # Exact shape of a valid purchase time: 4-2-2 digits, a space, 2:2:2 digits.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Looser shape used only to tell a bad value (right layout, impossible time) from a bad format.
-LAYOUT_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+$"
+LAYOUT_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+\z"
 
 REASON_MISSING = "missing"
 REASON_BAD_FORMAT = "bad_format"
@@ -43,7 +45,7 @@ def rejection_reason(raw: Column) -> Column:
     """Why a purchase time fails the strict check: missing, bad_format or bad_value (null if valid)."""
     parsed = parse_strict_ntz(raw)
     return (
-        F.when(raw.isNull() | (F.trim(raw) == "NaT"), F.lit(REASON_MISSING))
+        F.when(raw.isNull() | (stripped(raw) == "NaT"), F.lit(REASON_MISSING))
         .when((F.length(raw) != 19) | ~raw.rlike(LAYOUT_PATTERN), F.lit(REASON_BAD_FORMAT))
         .when(parsed.isNull(), F.lit(REASON_BAD_VALUE))
     )

@@ -13,14 +13,13 @@ How each model uses the cluster:
 * lasso aggregates sufficient statistics (X'X, X'y, ...) per (fold, inner fold) with an
   Arrow-batched pass; the penalty path of each (fold, inner fold) is then searched in its
   own task from those fixed-size matrices -- the rows never leave the executors;
-* kNN compares query and reference blocks inside tasks with NumPy and only ships each
-  block pair's top-k, so memory per task is bounded by the block sizes.
+* kNN looks for neighbours in lists of similar training customers
+  (:mod:`basketlens.operators.neighbours`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.operators.features import whole_table
+from basketlens.operators.neighbours import nearest_neighbours
 from basketlens.operators.splits import feature_moments, scale_array, unit_hash
 from basketlens.session import materialize
 
@@ -521,118 +521,26 @@ def lasso_cv(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame:
 
 # --- k nearest neighbours ------------------------------------------------------------------
 
-NEIGHBOUR_SCHEMA = "grp string, query_id long, ref_id long, dist double, ref_label int"
-
-
-def _top_k_block(k: int, chunk: int = 1024):
-    """Pandas group kernel: exact top-k references for each query of one block pair.
-
-    The group holds both sides, told apart by ``side`` (0 query, 1 reference).  Distances
-    are computed for chunks of queries at once; the k smallest per query are ordered by
-    (distance, reference id).  A query whose k-th distance is tied with further
-    references takes the exact per-row path so that ties go to the smaller id.
-    """
-    empty = {
-        "grp": pd.Series([], dtype=object), "query_id": pd.Series([], dtype="int64"),
-        "ref_id": pd.Series([], dtype="int64"), "dist": pd.Series([], dtype="float64"),
-        "ref_label": pd.Series([], dtype="int32"),
-    }
-
-    def kernel(block: pd.DataFrame) -> pd.DataFrame:
-        queries = block[block["side"] == 0]
-        refs = block[block["side"] == 1]
-        if queries.empty or refs.empty:
-            return pd.DataFrame(empty)
-        q = np.stack(queries["features"].to_numpy())
-        qid = queries["customer_id"].to_numpy()
-        r = np.stack(refs["features"].to_numpy())
-        rid = refs["customer_id"].to_numpy()
-        rlab = refs["label"].to_numpy().astype("int32")
-        r2 = (r * r).sum(axis=1)
-        kk = min(k, len(rid))
-        out_q, out_r, out_d, out_l = [], [], [], []
-        for start in range(0, len(q), chunk):
-            qc = q[start:start + chunk]
-            # The expanded square only preselects: equal rows can differ in its last digits.
-            rough = (qc * qc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (qc @ r.T)
-            wide = min(kk + 8, len(rid))
-            part = np.argpartition(rough, wide - 1, axis=1)[:, :wide]
-            near = ((qc[:, None, :] - r[part]) ** 2).sum(axis=2)
-            order = np.lexsort((rid[part], near), axis=-1)[:, :kk]
-            pick = np.take_along_axis(part, order, axis=1)
-            chosen = np.take_along_axis(near, order, axis=1)
-            limit = chosen[:, -1] + 1e-9 * (1 + r2.max())
-            for row in np.nonzero((rough <= limit[:, None]).sum(axis=1) > wide)[0]:
-                cand = np.nonzero(rough[row] <= limit[row])[0]
-                exact = ((qc[row] - r[cand]) ** 2).sum(axis=1)
-                first = np.lexsort((rid[cand], exact))[:kk]
-                pick[row], chosen[row] = cand[first], exact[first]
-            chosen_d = chosen
-            out_q.append(np.repeat(qid[start:start + chunk], kk))
-            out_r.append(rid[pick].ravel())
-            out_d.append(np.sqrt(chosen_d).ravel())
-            out_l.append(rlab[pick].ravel())
-        return pd.DataFrame({
-            "grp": block["grp"].iloc[0], "query_id": np.concatenate(out_q),
-            "ref_id": np.concatenate(out_r), "dist": np.concatenate(out_d),
-            "ref_label": np.concatenate(out_l),
-        })
-    return kernel
-
-
-def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int,
-                       block_rows: int = 5_000) -> DataFrame:
-    """Exact k nearest references of every query within the same ``grp`` (Euclidean).
-
-    Queries and references are cut into hash blocks of about ``block_rows`` rows; every
-    query block meets every reference block of its group in one group of a single grouped
-    ``applyInPandas`` (both sides unioned, told apart by a side flag; NumPy distances),
-    which keeps per-task memory bounded.  Each block pair ships only its top-k; the final
-    top-k per query is then a window over k x (reference blocks) rows.  Equal distances
-    are broken by the smaller reference id.
-    """
-    def largest_group(df: DataFrame) -> int:
-        row = df.groupBy("grp").count().agg(F.max("count")).first()
-        return int(row[0] or 0)
-
-    n_q = max(1, -(-largest_group(queries) // block_rows))
-    n_r = max(1, -(-largest_group(refs) // block_rows))
-    q = queries.select(
-        "grp",
-        F.pmod(F.xxhash64("customer_id"), F.lit(n_q)).alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(n_r - 1))).alias("_rb"),
-        F.lit(0).alias("side"), "customer_id", F.lit(None).cast("int").alias("label"), "features",
-    )
-    r = refs.select(
-        "grp",
-        F.explode(F.sequence(F.lit(0), F.lit(n_q - 1))).alias("_qb"),
-        F.pmod(F.xxhash64("customer_id"), F.lit(n_r)).alias("_rb"),
-        F.lit(1).alias("side"), "customer_id", F.col("label").cast("int").alias("label"), "features",
-    )
-    pairs = q.unionByName(r).groupBy("grp", "_qb", "_rb").applyInPandas(
-        _top_k_block(k), NEIGHBOUR_SCHEMA
-    )
-    order = Window.partitionBy("grp", "query_id").orderBy("dist", "ref_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-
-
 def _vote(neighbours: DataFrame) -> DataFrame:
     return neighbours.groupBy("grp", "query_id").agg(
         F.avg("ref_label").alias("score")
     ).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
-def knn_classify(scaled: DataFrame, k: int = 5, model: str = "knn") -> DataFrame:
-    """Majority label of the k nearest training customers of the same fold (tie gives 0)."""
+def knn_classify(scaled: DataFrame, k: int = 5, model: str = "knn", exact: bool = True) -> DataFrame:
+    """Majority label of the k nearest training customers of the same fold (tie gives 0).
+
+    See :func:`~basketlens.operators.neighbours.nearest_neighbours` for what ``exact`` costs.
+    """
     grp = F.col("fold").cast("string")
     queries = scaled.where(F.col("is_test")).withColumn("grp", grp)
     refs = scaled.where(~F.col("is_test")).withColumn("grp", grp)
-    voted = _vote(nearest_neighbours(queries, refs, k))
+    voted = _vote(nearest_neighbours(queries, refs, k, exact))
     joined = queries.join(voted, (queries.grp == voted.grp) & (queries.customer_id == voted.query_id))
     return _predictions(joined, model, F.col("score"), F.col("prediction"))
 
 
-def knn_tune(scaled_with_inner: DataFrame, k_max: int = 25) -> DataFrame:
+def knn_tune(scaled_with_inner: DataFrame, k_max: int = 25, exact: bool = True) -> DataFrame:
     """Mean inner-CV F1 for k = 1..k_max per outer fold, and the best k (ties: smallest).
 
     Neighbours are found once with ``k_max``; the vote for every smaller k is a running
@@ -645,7 +553,7 @@ def knn_tune(scaled_with_inner: DataFrame, k_max: int = 25) -> DataFrame:
     refs = train.withColumn(
         "_j", F.explode(F.array_remove(F.array(*[F.lit(j) for j in inner_ids]), F.col("inner_fold")))
     ).withColumn("grp", grp)
-    nb = nearest_neighbours(queries, refs, k_max)
+    nb = nearest_neighbours(queries, refs, k_max, exact)
     upto = Window.partitionBy("grp", "query_id").orderBy("rank").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     votes = nb.select(
@@ -675,53 +583,6 @@ def knn_tune(scaled_with_inner: DataFrame, k_max: int = 25) -> DataFrame:
     )
 
 
-def approximate_knn(scaled: DataFrame, k: int = 5, clusters: int = 16, probes: int = 4,
-                    seed: int = 123) -> DataFrame:
-    """Approximate kNN: references are clustered (Spark ML k-means per fold); each query
-    searches only the ``probes`` clusters whose centres are nearest to it.
-
-    Work per query drops to about ``probes / clusters`` of the exact search.
-    """
-    from pyspark.ml.clustering import KMeans
-
-    out = None
-    for fold in _folds(scaled):
-        part = scaled.where(F.col("fold") == fold).withColumn("vec", array_to_vector("features"))
-        refs = part.where(~F.col("is_test"))
-        km = KMeans(k=clusters, seed=seed, featuresCol="vec", maxIter=30).fit(refs)
-        centres = [c.tolist() for c in km.clusterCenters()]
-        centre_arr = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in centres])
-
-        def dists(col: Column) -> Column:
-            return F.transform(
-                centre_arr,
-                lambda c, i: F.struct(
-                    F.aggregate(F.zip_with(c, col, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
-                                lambda acc, t: acc + t).alias("d"),
-                    i.alias("i"),
-                ),
-            )
-
-        q = part.where(F.col("is_test")).withColumn(
-            "_near", F.slice(F.array_sort(dists(F.col("features"))), 1, probes)
-        ).select("customer_id", "features", "label", "fold",
-                 F.explode("_near").alias("_c")).withColumn(
-            "grp", F.concat_ws(":", F.lit(str(fold)), F.col("_c.i").cast("string")))
-        r = refs.withColumn(
-            "_c", F.array_min(dists(F.col("features")))
-        ).withColumn("grp", F.concat_ws(":", F.lit(str(fold)), F.col("_c.i").cast("string")))
-        nb = nearest_neighbours(q, r, k)
-        merged = nb.withColumn("grp", F.lit(str(fold))).dropDuplicates(["query_id", "ref_id"])
-        order = Window.partitionBy("grp", "query_id").orderBy("dist", "ref_id")
-        top = merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        voted = _vote(top)
-        test = part.where(F.col("is_test"))
-        joined = test.join(voted.withColumnRenamed("query_id", "customer_id").drop("grp"), "customer_id")
-        preds = _predictions(joined, "knn_approx", F.col("score"), F.col("prediction"))
-        out = preds if out is None else out.unionByName(preds)
-    return out
-
-
 # --- decision trees ------------------------------------------------------------------------
 
 # The deepest tree that Spark ML fits.
@@ -736,11 +597,10 @@ def fit_tree(train: DataFrame, depth: int, seed: int = 123):
     return est.fit(data)
 
 
-def fit_trees(scaled: DataFrame, depth: int = 5, depth_by_fold: dict[int, int] | None = None) -> dict:
-    """The tree of every fold, fitted on its training customers (depth per fold when given)."""
+def fit_trees(scaled: DataFrame, depth: int = 5) -> dict:
+    """The tree of every fold, fitted on its training customers."""
     return {
-        fold: fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")),
-                       (depth_by_fold or {}).get(fold, depth))
+        fold: fit_tree(scaled.where((F.col("fold") == fold) & ~F.col("is_test")), depth)
         for fold in _folds(scaled)
     }
 
@@ -793,88 +653,3 @@ def _active_session():
     from pyspark.sql import SparkSession
 
     return SparkSession.getActiveSession()
-
-
-def _depth_predictions(nodes: list[dict], names: Sequence[str], max_depth: int):
-    """Pandas batch kernel: predicted class at every depth 1..max_depth along each path."""
-    index = {n: i for i, n in enumerate(names)}
-    size = len(nodes)
-    position = {n["node_id"]: i for i, n in enumerate(nodes)}
-    left = np.full(size, -1)
-    right = np.full(size, -1)
-    feat = np.zeros(size, dtype=int)
-    thr = np.zeros(size)
-    pred = np.zeros(size, dtype=int)
-    for n in nodes:
-        i = position[n["node_id"]]
-        pred[i] = n["prediction"]
-        if not n["is_leaf"]:
-            left[i], right[i] = position[n["left"]], position[n["right"]]
-            feat[i], thr[i] = index[n["feature"]], n["threshold"]
-
-    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            x = np.stack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, len(names)))
-            node = np.zeros(len(pdf), dtype=int)
-            by_depth = []
-            for _ in range(max_depth):
-                internal = left[node] >= 0
-                go_left = x[np.arange(len(node)), feat[node]] <= thr[node]
-                node = np.where(internal, np.where(go_left, left[node], right[node]), node)
-                by_depth.append(pred[node])
-            out = pdf.drop(columns=["features"]).copy()
-            out["depth_predictions"] = [list(map(int, r)) for r in np.array(by_depth).T] \
-                if len(pdf) else []
-            yield out
-    return kernel
-
-
-def tree_tune(scaled_with_inner: DataFrame, feature_names: Sequence[str], model_dir: str,
-              depths: Sequence[int] = tuple(range(1, MAX_TREE_DEPTH + 1)), parallelism: int = 4) -> DataFrame:
-    """Mean inner-CV F1 per depth and outer fold; one deep fit per inner fold scores all depths.
-
-    A greedy tree's first d levels do not depend on the depth limit, so the depth-d tree's
-    prediction is the class of the node where a customer's path stops at depth d.  The
-    (outer, inner) fits are independent and are submitted from ``parallelism`` threads so
-    Spark runs them together.
-    """
-    train = scaled_with_inner.where(~F.col("is_test"))
-    max_depth = max(depths)
-    out = None
-    combos = sorted((r.fold, r.inner_fold) for r in
-                    train.select("fold", "inner_fold").distinct().collect())
-
-    def fit_one(combo):
-        fold, j = combo
-        part = train.where(F.col("fold") == fold)
-        model = fit_tree(part.where(F.col("inner_fold") != j), max_depth)
-        return combo, tree_nodes(model, feature_names, f"{model_dir}/tree_{fold}_{j}",
-                                 train.sparkSession)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(combos)))) as pool:
-        fitted = list(pool.map(fit_one, combos))
-    for (fold, j), nodes in fitted:
-        part = train.where(F.col("fold") == fold)
-        held = part.where(F.col("inner_fold") == j).select("customer_id", "label", "features")
-        scored = held.mapInPandas(
-            _depth_predictions(nodes, feature_names, max_depth),
-            "customer_id long, label int, depth_predictions array<int>",
-        )
-        depth_col = F.explode(F.array(*[F.lit(d) for d in depths])).alias("depth")
-        long = scored.select("label", "depth_predictions", depth_col).withColumn(
-            "prediction", F.element_at("depth_predictions", F.col("depth"))
-        )
-        y, p = F.col("label"), F.col("prediction")
-        f1 = long.groupBy("depth").agg(
-            F.coalesce(F.try_divide((F.count_if((y == 1) & (p == 1)) * 2).cast("double"),
-                                    (F.count_if((y == 1) & (p == 1)) * 2 + F.count_if((y == 0) & (p == 1))
-                                     + F.count_if((y == 1) & (p == 0))).cast("double")),
-                       F.lit(0.0)).alias("f1")
-        ).withColumn("fold", F.lit(int(fold))).withColumn("inner_fold", F.lit(int(j)))
-        out = f1 if out is None else out.unionByName(f1)
-    mean = out.groupBy("fold", "depth").agg(F.avg("f1").alias("mean_f1"))
-    best = Window.partitionBy("fold").orderBy(F.col("mean_f1").desc(), F.col("depth").asc())
-    return mean.select(
-        F.col("fold").cast("int").alias("fold"), F.col("depth").cast("int").alias("depth"),
-        "mean_f1", (F.row_number().over(best) == 1).alias("is_best"),
-    )

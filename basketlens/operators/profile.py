@@ -23,11 +23,6 @@ from basketlens.operators.features import whole_table
 from basketlens.session import materialize
 
 
-def _type_name(dtype: T.DataType) -> str:
-    name = dtype.simpleString()
-    return "timestamp" if name == "timestamp_ntz" else name
-
-
 def long_rows(df: DataFrame, rows: Sequence[dict[str, Column]]) -> DataFrame:
     """Turn one wide row into several long rows: one struct per entry of ``rows``."""
     structs = [F.struct(*[expr.alias(name) for name, expr in row.items()]) for row in rows]
@@ -54,7 +49,7 @@ def table_profile(df: DataFrame) -> DataFrame:
             {
                 "position": F.lit(i + 1),
                 "column_name": F.lit(f.name),
-                "data_type": F.lit(_type_name(f.dataType)),
+                "data_type": F.lit(f.dataType.simpleString()),
                 "non_null": F.col(f"_nn{i}"),
                 "rows": F.col("_rows"),
             }

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import features as fe
 from basketlens.operators.skew import salted_semi_join
-from basketlens.plans.common import cleaned_rows, customer_table, raw_purchases, stored_table
+from basketlens.plans.common import checked_purchases, cleaned_rows, customer_table, stored_table
 from basketlens.sources import purchases as src
 
 
@@ -23,38 +23,34 @@ def ingest_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed purchase table and its quarantine; return the typed table.
 
     The counts of rows read, kept, duplicated and quarantined are written beside them
-    (``ingest_report``), so every load leaves an audit trail.
+    (``ingest_report``), so every load leaves an audit trail.  An export whose files have not
+    changed since the last load is not read again.
     """
-    return _ingest(spark, data_dir, raw_purchases(spark, data_dir))
+    return _ingested(spark, data_dir, checked_purchases(spark, data_dir))
 
 
-def _ingest(spark: SparkSession, data_dir: str, raw: DataFrame) -> DataFrame:
-    rejected = stored_table(spark, data_dir, "rejected_purchase_rows").commit(
-        src.rejected_purchase_rows(raw))
-    typed = stored_table(spark, data_dir, "purchases_typed").commit(src.ingest_purchases(raw))
-    # Row counts come from the files' footers, so the export is not grouped again for them.
-    read, kept, quarantined = raw.count(), typed.count(), rejected.count()
-    stored_table(spark, data_dir, "ingest_report").commit(spark.createDataFrame(
-        [(read, kept, read - kept - quarantined, quarantined)],
-        "rows_read long, rows_kept long, rows_duplicated long, rows_quarantined long"))
-    return typed
+def _ingested(spark: SparkSession, data_dir: str, checked: DataFrame) -> DataFrame:
+    """Write quarantine and report of the stored ``checked`` purchases and return the kept ones."""
+    stored_table(spark, data_dir, "rejected_purchase_rows").commit(src.rejected_purchases(checked))
+    stored_table(spark, data_dir, "ingest_report").commit(src.ingest_report(checked))
+    return src.kept_purchases(checked)
 
 
 def ingest_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """Load an export in comma-separated files: write its typed purchase table and its quarantine."""
-    return _ingest(spark, path, src.read_purchases_csv(spark, path))
+    checked = src.checked_purchases(src.read_purchases_csv(spark, path))
+    return _ingested(spark, path, stored_table(spark, path, "checked_purchases").commit(checked, ["outcome"]))
 
 
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows read, purchases kept, re-delivered copies and quarantined purchases."""
-    return src.ingest_report(raw_purchases(spark, data_dir))
+    return src.ingest_report(checked_purchases(spark, data_dir))
 
 
 def rejected_purchase_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the quarantine of rows with a missing or invalid purchase time."""
-    raw = raw_purchases(spark, data_dir)
     return stored_table(spark, data_dir, "rejected_purchase_rows").commit(
-        src.rejected_purchase_rows(raw))
+        src.rejected_purchases(checked_purchases(spark, data_dir)))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,32 +17,48 @@ from basketlens.plans.common import (
 from basketlens.plans.features import customer_table_sql
 from basketlens.sources import merges
 from basketlens.sources import purchases as src
-from basketlens.sources.store import DeliveryTable
+from basketlens.sources.store import DeliveryTable, source_state
 
 # Which delivery of a purchase counts when both were loaded at the same time.
 EXPORT, FEED = 0, 1
 
 
+def purchase_store(spark: SparkSession, data_dir: str) -> DeliveryTable:
+    """The stored purchase table of a data folder, up to date with its export.
+
+    Deliveries are named by the state of their files: one that has changed is stored beside the earlier
+    one, and one that has not is not read again.
+    """
+    store = DeliveryTable(spark, stored_location(spark, data_dir, "purchase_deliveries"))
+    store.add(raw_purchases(spark, data_dir), EXPORT, _delivery(spark, data_dir, "purchases"))
+    return store
+
+
+def _delivery(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{name}-{source_state(spark, src.table_path(data_dir, name))}"
+
+
 def upsert_purchase_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored purchase table up to date with export and feed, and return it.
 
-    Each call appends what either has gained since the last one; per purchase the latest load
-    wins, and the feed on equal times.
+    Per purchase the latest load wins, and the feed on equal times.
     """
-    store = DeliveryTable(spark, stored_location(spark, data_dir, "purchase_deliveries"))
-    store.add(raw_purchases(spark, data_dir), EXPORT)
-    store.add(raw_feed(spark, data_dir), FEED)
+    store = purchase_store(spark, data_dir)
+    store.add(raw_feed(spark, data_dir), FEED, _delivery(spark, data_dir, "purchase_feed"))
     return store.read()
 
 
 def apply_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the latest return status per purchase; set orphan updates aside in a side table."""
-    purchases = raw_purchases(spark, data_dir)
+    """Merge late return statuses into the stored purchase table and return the export's purchases.
+
+    Updates for purchases that the export lacks are set aside in a side table.
+    """
     updates = raw_return_updates(spark, data_dir)
-    orphans = merges.orphan_updates(updates, purchases)
+    store = purchase_store(spark, data_dir)
+    store.add_return_updates(updates, _delivery(spark, data_dir, "return_updates"))
+    orphans = merges.orphan_updates(updates, raw_purchases(spark, data_dir))
     stored_table(spark, data_dir, "orphan_return_updates").commit(orphans)
-    applied = merges.drop_audit(merges.apply_return_updates(purchases, updates))
-    return stored_table(spark, data_dir, "purchases_with_returns").commit(applied)
+    return store.read_with_returns(EXPORT)
 
 
 def orphan_return_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,6 @@ from basketlens.sources.results import save_predictions
 FOLDS = 3
 SEED = 123
 KNN_RANGE = 25
-# The tree is refitted two levels deeper than the depth that tuning picks.
-TREE_DEPTH_OFFSET = 2
-TREE_DEPTHS = tuple(range(1, md.MAX_TREE_DEPTH - TREE_DEPTH_OFFSET + 1))
 DEFAULT_TREE_DEPTH = 5
 
 
@@ -69,10 +66,26 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.decision_tree(scaled, md.fit_trees(scaled, DEFAULT_TREE_DEPTH))
 
 
+def refitted_trees(prepared: DataFrame, depths: DataFrame) -> DataFrame:
+    """Labels predicted for each fold's test customers by its tree of the depth ``refit_depth``."""
+    deepest = depths.agg(F.max("refit_depth")).first()[0]
+    grown = tr.tree_classes(prepared.withColumnRenamed("fold", "tree"), deepest)
+    # One depth per fold.
+    return grown.withColumnRenamed("tree", "fold").join(F.broadcast(depths), "fold").select(
+        "fold", "customer_id", "label", F.element_at("classes", F.col("refit_depth") + 1).alias("prediction"))
+
+
 def tree_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean inner-CV F1 for depths 1..28 per outer fold, and the chosen depth."""
+    """Mean inner-CV F1 for depths 1 to 35 per outer fold, the chosen depth, and the refitted tree's F1.
+
+    The tree is refitted on the whole training set, two levels deeper than the chosen depth
+    (``refit_depth``), and scored on the held-out fold (``refit_f1``).
+    """
     prepared = prepared_folds(labelled_customers(spark, data_dir), FOLDS)
-    return md.tree_tune(prepared, fe.MODEL_FEATURES, run_dir(spark, "tree_models"), TREE_DEPTHS)
+    tuned = materialize(tr.tune_depth(prepared))
+    refitted = refitted_trees(prepared, tuned.where("is_best").select("fold", "refit_depth"))
+    scores = ev.score_matrix(ev.confusion_matrix(refitted, ["fold"]), ["fold"])
+    return tuned.join(F.broadcast(scores.select("fold", F.col("f1").alias("refit_f1"))), "fold")
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +108,22 @@ def node_table(spark: SparkSession, trees: dict, model_dir: str) -> DataFrame:
     )
 
 
+def tuned_tree_nodes(plain: DataFrame, depths: DataFrame) -> DataFrame:
+    """The nodes of each fold's tree, cut off at the fold's ``refit_depth``."""
+    deepest = depths.agg(F.max("refit_depth")).first()[0]
+    nodes = tr.tree_nodes(plain.withColumnRenamed("fold", "tree"), deepest).withColumnRenamed("tree", "fold")
+    depth = F.length(F.bin("node")) - 1
+    names = F.array(*[F.lit(c) for c in fe.MODEL_FEATURES])
+    inner = depth < F.col("refit_depth")
+    return nodes.join(F.broadcast(depths), "fold").where(depth <= F.col("refit_depth")).select(
+        "fold", "node", depth.alias("depth"), F.when(inner, F.get(names, F.col("feature"))).alias("feature"),
+        F.when(inner, F.col("threshold")).alias("threshold"), "customers", "churned", "prediction")
+
+
 def compare_models(prepared: DataFrame, out_dir: str) -> DataFrame:
-    """All eight predictors on every fold of ``prepared``.
+    """All eight predictors on every fold of ``prepared``, with trees of up to 35 levels and two more.
+
+    Neighbours are searched in the nearest lists only, so the work grows with the customers.
 
     Models that give labels keep them; the lasso, which gives scores only, is cut at its best
     threshold.  Returns the long prediction table with hard predictions for every model.  For
@@ -107,9 +134,8 @@ def compare_models(prepared: DataFrame, out_dir: str) -> DataFrame:
     plain = prepared.drop("inner_fold")
     logistic_models = md.fit_logistic(plain)
     md.model_coefficients(spark, logistic_models, fe.MODEL_FEATURES).write.parquet(f"{out_dir}/coefficients")
-    knn_choice = md.knn_tune(prepared, KNN_RANGE).where("is_best").collect()
-    tree_choice = md.tree_tune(prepared, fe.MODEL_FEATURES, f"{out_dir}/tuning", TREE_DEPTHS).where(
-        "is_best").collect()
+    knn_choice = md.knn_tune(prepared, KNN_RANGE, exact=False).where("is_best").collect()
+    depths = materialize(tr.tune_depth(prepared).where("is_best").select("fold", "refit_depth"))
     parts = [
         md.random_baseline(plain, SEED),
         md.constant_baselines(plain),
@@ -119,11 +145,11 @@ def compare_models(prepared: DataFrame, out_dir: str) -> DataFrame:
     ]
     knn_parts = []
     for row in knn_choice:
-        knn_parts.append(md.knn_classify(plain.where(F.col("fold") == row.fold), int(row.k)))
-    trees = md.fit_trees(
-        plain, depth_by_fold={r.fold: int(r.depth) + TREE_DEPTH_OFFSET for r in tree_choice})
-    node_table(spark, trees, f"{out_dir}/trees").write.parquet(f"{out_dir}/tree_nodes")
-    tree = md.decision_tree(plain, trees)
+        knn_parts.append(md.knn_classify(plain.where(F.col("fold") == row.fold), int(row.k), exact=False))
+    tuned_tree_nodes(plain, depths).write.parquet(f"{out_dir}/tree_nodes")
+    tree = refitted_trees(plain, depths).select(
+        "fold", F.lit("tree").alias("model"), "customer_id", "label",
+        F.col("prediction").cast("double").alias("score"), "prediction")
     # Each model's predictions (one row per test customer) are stored before the union, so
     # the comparison's plan stays one small scan per model rather than eight fits' lineage.
     stored = [materialize(p) for p in parts + knn_parts + [tree]]
@@ -145,12 +171,7 @@ def compare_fold_by_fold(prepared: DataFrame, penalty_folds: DataFrame, draw: Co
     plain = prepared.drop("inner_fold")
     neighbours = md.knn_tune(prepared, KNN_RANGE).where("is_best").collect()
     depths = materialize(tr.tune_depth(prepared).where("is_best").select("fold", "refit_depth"))
-    deepest = depths.agg(F.max("refit_depth")).first()[0]
-    grown = tr.tree_classes(plain.withColumnRenamed("fold", "tree"), deepest)
-    # One depth per fold.
-    trees = grown.withColumnRenamed("tree", "fold").join(F.broadcast(depths), "fold").select(
-        "fold", F.lit("decision_tree").alias("model"), "label",
-        F.element_at("classes", F.col("refit_depth") + 1).alias("prediction"))
+    trees = refitted_trees(plain, depths).withColumn("model", F.lit("decision_tree"))
     lasso = materialize(md.lasso_cv(penalty_folds))
     labelled = [
         md.random_baseline(plain, draw=draw), md.constant_baselines(plain), md.logistic_regression(plain),

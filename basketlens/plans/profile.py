@@ -429,7 +429,7 @@ _RAW_TYPES = [
     ("product_category", "string"), ("product_price", "bigint"), ("quantity", "bigint"),
     ("total_amount", "bigint"), ("payment_method", "string"), ("customer_age", "int"),
     ("returns", "double"), ("customer_name", "string"), ("age", "int"), ("gender", "string"),
-    ("churn", "int"), ("loaded_at", "timestamp"),
+    ("churn", "int"), ("loaded_at", "timestamp_ntz"),
 ]
 
 TABLE_PROFILE_SQL = _union([

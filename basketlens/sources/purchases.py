@@ -53,6 +53,9 @@ RETURN_UPDATE_SCHEMA = T.StructType(
 
 RAW_COLUMNS = [f.name for f in RAW_PURCHASE_SCHEMA.fields]
 
+# What the CSV reader puts for a quoted empty field, to tell it from an unquoted one (null).
+EMPTY_TEXT = "\ue000empty text\ue000"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one exported table (a Parquet file or folder) inside a data folder."""
@@ -77,11 +80,16 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
     part of a field, a file is read by one task: deliver large exports as many files, all with
     the same header.
     """
-    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=True, enforceSchema=False)
+    reader = spark.read.options(
+        header=True, quote='"', escape='"', multiLine=True, enforceSchema=False, emptyValue=EMPTY_TEXT)
     # Without a schema only the first line is read, for the names.
     names = reader.csv(path).columns
     schema = T.StructType([RAW_PURCHASE_SCHEMA[name] for name in names])
-    return reader.schema(schema).csv(path).select(*RAW_COLUMNS)
+    rows = reader.schema(schema).csv(path)
+    return rows.select(*[
+        F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType == T.StringType() else f.name
+        for f in RAW_PURCHASE_SCHEMA])
 
 
 def typed_columns(raw: DataFrame) -> list[Column]:
@@ -136,47 +144,39 @@ def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
     return valid_purchases(raw, extra, columns).distinct()
 
 
-def rejected_purchase_rows(raw: DataFrame) -> DataFrame:
-    """Quarantine: one row per purchase_id whose time is missing or invalid, with the reason."""
+def checked_purchases(raw: DataFrame) -> DataFrame:
+    """Every purchase of the export once: typed, and with the outcome of the check of its time.
+
+    ``outcome`` is ``kept`` or ``rejected``; a rejected purchase also has the time as delivered
+    (``raw_ts``) and the ``reason``.  ``copies`` counts how often the purchase was delivered.  All that
+    an ingest stores and reports comes from this one pass over the export.
+    """
     reason = rejection_reason(F.col("purchase_ts"))
-    return (
-        raw.select(
-            "purchase_id",
-            "customer_id",
-            F.col("purchase_ts").alias("raw_ts"),
-            reason.alias("reason"),
-            "loaded_at",
-        )
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["purchase_id"])
-    )
+    rows = raw.select(
+        *typed_columns(raw), F.when(reason.isNotNull(), F.col("purchase_ts")).alias("raw_ts"), reason.alias("reason"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
 
 
-def ingest_report(raw: DataFrame) -> DataFrame:
-    """One row of ingest counts: rows read, kept, duplicated and quarantined.
+def kept_purchases(checked: DataFrame) -> DataFrame:
+    """The typed purchase table within :func:`checked_purchases`."""
+    return checked.where("outcome = 'kept'").select(*RAW_COLUMNS)
 
-    ``duplicated`` counts re-delivered copies (rows beyond the first of each purchase_id);
-    ``kept`` and ``quarantined`` count distinct purchase ids.
-    """
-    per_id = raw.groupBy("purchase_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.max(parse_strict_ntz(F.col("purchase_ts")).isNotNull().cast("int")).alias("valid"),
-    )
-    return per_id.agg(
-        F.sum("copies").alias("rows_read"),
-        F.sum("valid").alias("rows_kept"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("rows_duplicated"),
-        F.sum(1 - F.col("valid")).alias("rows_quarantined"),
-    )
 
+def rejected_purchases(checked: DataFrame) -> DataFrame:
+    """The quarantine within :func:`checked_purchases`: purchases without a valid time, with the reason."""
+    return checked.where("outcome = 'rejected'").select(
+        "purchase_id", "customer_id", "raw_ts", "reason", "loaded_at")
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at a new ``path`` and return the read-back (fails if it exists)."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+def ingest_report(checked: DataFrame) -> DataFrame:
+    """One row of ingest counts: rows read, purchases kept, re-delivered copies and quarantined purchases."""
+    return checked.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"),
+        F.count_if(F.col("outcome") == "kept").alias("rows_kept"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("rows_duplicated"),
+        F.count_if(F.col("outcome") == "rejected").alias("rows_quarantined"),
+    )
 
 
 def base_rows_sql(source: str = "purchases") -> str:

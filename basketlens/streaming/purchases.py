@@ -135,17 +135,18 @@ def customer_totals_table(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def start_feed_upsert(spark: SparkSession, feed_source: str, store: DeliveryTable, checkpoint: str,
-                      priority: int = 1, max_files_per_trigger: int | None = None, wait: bool = True) -> StreamingQuery:
+                      priority: int = 1, max_files_per_trigger: int | None = None, wait: bool = True,
+                      name: str = "feed") -> StreamingQuery:
     """Merge each feed batch into the stored purchase table; the latest load time wins.
 
-    Each batch only appends the versions that the stored table lacks.  A replayed batch
-    therefore changes nothing, and an older version of a purchase never replaces a newer
-    one whatever order batches arrive in.
+    Each batch is stored as a delivery named by the stream and its number, without reading stored rows.  A
+    replayed batch therefore changes nothing, and an older version of a purchase never replaces a
+    newer one whatever order batches arrive in.  ``name`` must differ between streams into one table.
     """
     feed = read_deliveries(spark, feed_source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, priority)
+        store.add(batch, priority, f"{name}-{batch_id}")
 
     query = (
         feed.writeStream.foreachBatch(merge)

@@ -64,8 +64,8 @@ def test_features_do_not_depend_on_partitioning(spark, small_dir):
 
 def test_ingest_covers_every_purchase(spark, odd_dir):
     raw = src.read_purchases(spark, f"{odd_dir}/purchases.parquet")
-    kept = src.ingest_purchases(raw).select("purchase_id")
-    rejected = src.rejected_purchase_rows(raw).select("purchase_id")
+    checked = src.checked_purchases(raw)
+    kept, rejected = (x.select("purchase_id") for x in (src.kept_purchases(checked), src.rejected_purchases(checked)))
     assert kept.join(rejected, "purchase_id").count() == 0
     assert kept.union(rejected).distinct().count() == raw.select("purchase_id").distinct().count()
 

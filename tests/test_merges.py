@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.plans import merges as jobs
 from basketlens.sources import merges
 from basketlens.sources.store import DeliveryTable, VersionedTable
-from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA
+from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, RETURN_UPDATE_SCHEMA
 from basketlens.plans import features
 from basketlens.plans.common import stored_table
 from tests.conftest import assert_matches_sql
@@ -73,25 +73,44 @@ def _purchase(pid: int, quantity: int, loaded: dt.datetime) -> tuple:
             "Ann", 30, "Male", 0, loaded)
 
 
-def test_deliveries_are_appended_and_resolved(spark, tmp_path):
+def test_deliveries_are_appended_and_resolved(spark, tmp_path, monkeypatch):
     early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
     frame = lambda *rows: spark.createDataFrame(list(rows), RAW_PURCHASE_SCHEMA)
+    files = lambda: {p for p in (tmp_path / "t").rglob("*.parquet")}
     table = DeliveryTable(spark, str(tmp_path / "t"))
     export = frame(_purchase(1, 3, early), _purchase(1, 3, early), _purchase(2, 3, late))
-    table.add(export, jobs.EXPORT)
-    files = {p.name for p in (tmp_path / "t").glob("*.parquet")}
-    table.add(frame(_purchase(1, 2, early), _purchase(2, 1, early), _purchase(3, 1, early)), jobs.FEED)
-    table.add(export.union(frame(_purchase(4, 5, early))), jobs.EXPORT)
-    assert files <= {p.name for p in (tmp_path / "t").glob("*.parquet")}
-    assert {r.purchase_id: r.quantity for r in table.read().collect()} == {1: 2, 2: 3, 3: 1, 4: 5}
-    rows = spark.read.parquet(str(tmp_path / "t")).count()
-    table.add(export, jobs.EXPORT)
-    assert spark.read.parquet(str(tmp_path / "t")).count() == rows == 6
+    table.add(export, jobs.EXPORT, "export-1")
+    first = files()
+    with monkeypatch.context() as unread:
+        # Adding a delivery must not look at stored purchases.
+        unread.setattr(DeliveryTable, "read", None)
+        table.add(frame(_purchase(1, 2, early), _purchase(2, 1, early), _purchase(3, 1, early)), jobs.FEED, "feed-0")
+    table.add(export.union(frame(_purchase(4, 5, early))), jobs.EXPORT, "export-2")
+    assert first <= files()
+    expected = {1: 2, 2: 3, 3: 1, 4: 5}
+    assert {r.purchase_id: r.quantity for r in table.read().collect()} == expected
+    assert {r.purchase_id for r in table.read(jobs.EXPORT).collect()} == {1, 2, 4}
+    stored = files()
+    table.add(export, jobs.EXPORT, "export-1")
+    assert files() == stored and {r.purchase_id: r.quantity for r in table.read().collect()} == expected
+
+
+def test_return_flags_reach_the_stored_purchases(spark, tmp_path):
+    early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
+    table = DeliveryTable(spark, str(tmp_path / "t"))
+    table.add(spark.createDataFrame([_purchase(1, 3, early), _purchase(2, 3, early)], RAW_PURCHASE_SCHEMA), jobs.EXPORT, "export")
+    assert {r.returns for r in table.read_with_returns().collect()} == {0.0}
+    # Made-up return statuses for the test.
+    updates = [(1, 1, 0, None, early), (2, 1, 1, "broken", late), (3, 9, 1, None, late)]
+    table.add_return_updates(spark.createDataFrame(updates, RETURN_UPDATE_SCHEMA), "updates")
+    found = {r.purchase_id: (r.returns, r.return_reason) for r in table.read_with_returns().collect()}
+    assert found == {1: (1.0, "broken"), 2: (0.0, None)}
+    assert {r.returns for r in table.read().collect()} == {0.0}
 
 
 def test_unreadable_table_is_no_empty_table(spark, tmp_path):
-    (tmp_path / "t").mkdir()
-    (tmp_path / "t" / "part-0.parquet").write_text("made up: no Parquet file")
+    (tmp_path / "t" / "purchases").mkdir(parents=True)
+    (tmp_path / "t" / "purchases" / "part-0.parquet").write_text("made up: no Parquet file")
     with pytest.raises(Exception):
         DeliveryTable(spark, str(tmp_path / "t")).read().count()
 
