@@ -85,11 +85,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     # The filter reads the group size, so that two texts with one digest stop this job as well.
     winners = _winners(_digested(docs)).filter("group_size > 0").select(
-        F.col("text_sha256").alias("_digest"), row_id("keep_id").alias("_row_id")
+        F.col("text_sha256").alias("digest"), row_id("keep_id").alias("id")
     )
-    keys = ["_digest", "_row_id"]
-    rows = docs.withColumns({"_digest": F.sha2(normalised(), 256), "_row_id": row_id("doc_id")})
-    return rows.join(winners, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
+    # The row's own columns may have any name, so they stay together beside the keys.
+    rows = docs.select(F.sha2(normalised(), 256).alias("digest"), row_id("doc_id").alias("id"), F.struct("*").alias("row"))
+    return rows.join(winners, ["digest", "id"], "left_semi").dropDuplicates(["digest", "id"]).select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

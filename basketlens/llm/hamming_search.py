@@ -135,7 +135,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, bit
         met = met if best is None else met.unionByName(best.drop("rank"))
         best = stored(met.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k), "nearest_codes")
         covered = len(segments) * (radius + 1) - 1
-        done = best.filter((F.col("rank") == min(k, total - 1)) & (F.col("distance") <= covered)).select(
+        done = best.filter((F.col("rank") == k) & (F.col("distance") <= covered)).select(
             "query_id", "query_code"
         )
         keys = ["query_id", "query_code"]
@@ -144,6 +144,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, bit
         best = best.join(done, keys, "left_anti")
         if waiting.isEmpty():
             break
+    # What is left had fewer than k others to find, and has met them all.
+    finished.append(best)
     return reduce(DataFrame.unionByName, finished).select("query_id", "rank", "id", "distance")
 
 

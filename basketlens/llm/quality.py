@@ -28,6 +28,8 @@ NEIGHBOURS = 15
 SHARPNESS = 4
 CHUNK_BYTES = 1 << 20
 BLOCK = 512
+#: Score of every text if no document is labelled.
+UNKNOWN = 0.5
 
 _KIND = np.full(256, 4, dtype=np.int64)
 _KIND[128:] = 0
@@ -64,7 +66,10 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Feature weights, latent axes, and the labelled vectors that vote."""
+    """Feature weights, latent axes, and the labelled vectors that vote.
+
+    Of neighbours that tie for the last vote, the same ones vote every time.
+    """
 
     weights: np.ndarray
     axes: np.ndarray
@@ -83,7 +88,8 @@ class QualityModel:
         table = cls._relative(counts) * weights
         _, axes = np.linalg.eigh((table.T @ table).astype(np.float64))
         axes = axes[:, ::-1][:, :DIMENSIONS].astype(np.float32)
-        return cls(weights, axes, cls._unit(table @ axes), labels.astype(np.float32), float(labels.mean()))
+        return cls(weights, axes, cls._unit(table @ axes), labels.astype(np.float32),
+                   float(labels.mean()) if len(labels) else UNKNOWN)
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -92,6 +98,8 @@ class QualityModel:
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Likelihood of label 1; a text without words gets the share of label 1 in the sample."""
         found = np.full(len(counts), self.prior)
+        if not len(self.labels):
+            return found
         for first in range(0, len(counts), BLOCK):
             block = counts[first : first + BLOCK]
             cosines = self._unit((self._relative(block) * self.weights) @ self.axes) @ self.vectors.T
@@ -109,7 +117,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and ``quality`` (0 or 1;
     others are ignored).  If more documents are labelled, those with the smallest hash of their
-    id are taken.  Raises ``ValueError`` if none is.
+    id are taken.  If none is, the model knows nothing and gives every text the score 0.5.
     """
     known = labels.filter("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(
         F.max("quality").alias("quality")
@@ -127,10 +135,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
                 )
 
     found = chosen.mapInArrow(described, "doc_id bigint, quality int, counts binary").dropDuplicates(["doc_id"]).toPandas()
-    if found.empty:
-        raise ValueError("no document has a quality label")
     found = found.sort_values("doc_id")
-    counts = np.frombuffer(b"".join(found["counts"]), dtype=np.uint16).reshape(len(found), -1)
+    counts = np.frombuffer(b"".join(found["counts"]), dtype=np.uint16).reshape(len(found), WORD_FEATURES + SHAPE_FEATURES)
     return QualityModel.fit(counts.astype(np.float32), found["quality"].to_numpy())
 
 

@@ -31,20 +31,21 @@ CHUNK_BYTES = 1 << 22
 REMEMBERED = 400_000
 
 
-def ranked_vocabulary(model_file: str) -> list[tuple[str, float]]:
-    """The text pieces of a SentencePiece model, scored by Zipf's law over their merge ranks.
+def scored_vocabulary(model_file: str) -> list[tuple[str, float]]:
+    """The text pieces of a SentencePiece model and their scores.
 
-    Its pieces for single bytes are left out: they stand for unknown characters only.
-
-    BPE models store ranks only; the logarithm of 1 / (rank + 1) is what a token of that rank
-    would score if its frequency were inversely proportional to its rank.
+    Its pieces for single bytes are left out: they stand for unknown characters only.  The pieces of a
+    unigram model keep their own scores.  A BPE model stores merge ranks instead, 0, -1, -2 and so on;
+    the logarithm of 1 / (rank + 1) is what a token of that rank would score if its frequency were
+    inversely proportional to its rank.  Counts then differ from those of the BPE model itself.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    return [
-        (model.id_to_piece(i), -math.log(1.0 - model.get_score(i)))
-        for i in range(model.get_piece_size())
+    pieces = [
+        (model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
     ]
+    ranked = all(score == -rank for rank, (_, score) in enumerate(pieces))
+    return [(piece, -math.log(1.0 - score)) for piece, score in pieces] if ranked else pieces
 
 
 class UnigramCounter:
@@ -95,14 +96,14 @@ class UnigramCounter:
 
 @lru_cache(maxsize=1)
 def _counter(path: str) -> UnigramCounter:
-    return UnigramCounter(ranked_vocabulary(path))
+    return UnigramCounter(scored_vocabulary(path))
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """Count the words and the unigram tokens of every text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  ``model_file`` is a
-    SentencePiece model on the driver, read by :func:`ranked_vocabulary`.  Words are separated by
+    SentencePiece model on the driver, read by :func:`scored_vocabulary`.  Words are separated by
     spaces and the ASCII controls 9 to 13.  Returns ``doc_id``, ``n_words`` and ``n_tokens`` for
     every row; a null, empty or blank text has none of either.
     """

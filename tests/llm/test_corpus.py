@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
+import struct
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,9 +26,9 @@ from basketlens.llm.main_text import extract_main_text, main_text
 from basketlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from basketlens.llm.packing import document_pieces, pack, packed_sequences, sum_of_squares
 from basketlens.llm.pieces import SPLIT_PATTERN, BatchTokenizer, RememberedPieces
-from basketlens.llm.quality import fit_quality, keep_good_documents, score_quality
+from basketlens.llm.quality import NEIGHBOURS, SHARPNESS, QualityModel, fit_quality, keep_good_documents, score_quality
 from basketlens.llm.storage import stored
-from basketlens.llm.token_counts import UnigramCounter, count_tokens, ranked_vocabulary
+from basketlens.llm.token_counts import UnigramCounter, count_tokens, scored_vocabulary
 from tests.conftest import duckdb_result
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -100,6 +103,8 @@ def test_long_posting_lists_lose_no_link(spark, monkeypatch):
 def test_exact_duplicates(spark, docs, nothing, small_dir):
     found = {(r.doc_id, r.keep_id, r.group_size) for r in duplicate_groups(docs).collect()}
     assert {(5, 7, 3), (7, 7, 3), (8, 8, 3), (2, 8, 3), (None, 4, 2), (None, 8, 3), (1, 1, 1)} <= found
+    clashing = docs.withColumns({"digest": F.lit("own"), "id": F.lit("own"), "row": F.lit("own"), "keep_id": F.lit("own")})
+    assert {r[5:] for r in drop_exact_duplicates(clashing).collect()} == {("own",) * 4}
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert _sorted(r[0:1] for r in kept.collect()) == _sorted([(i,) for i in (7, 3, 9, 8, 6, 4, 1, 10, 11, 12)])
@@ -182,7 +187,7 @@ def test_sum_of_squares_nearly_reaches_the_lower_bound():
 
 
 def test_token_counts_equal_the_library(docs, nothing):
-    vocabulary = ranked_vocabulary(PIECES)
+    vocabulary = scored_vocabulary(PIECES)
     single_bytes = [(f"<0x{i:02X}>", 0.0) for i in range(256)]
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *single_bytes, *vocabulary], 0, True))
     library.pre_tokenizer = pre_tokenizers.Sequence([
@@ -212,6 +217,9 @@ def test_nearest_codes_equal_brute_force(spark):
     vectors = spark.createDataFrame([(1, [1.0, -1.0]), (1, [1.0, -1.0]), (2, None), (None, [1.0]), (3, [])], "id int, v array<double>")
     assert _sorted(sign_codes(vectors, "id", "v", 2).collect()) == [(1, 1), (3, 0)]
     assert nearest_codes(frame.limit(0), frame.limit(0)).isEmpty()
+    few = frame.filter("id < 5")
+    assert nearest_codes(few, few.selectExpr("id + 100 as id", "code"), k=5, bits=16).count() == 25
+    assert nearest_codes(few, few, k=5, bits=16).count() == 20
 
 
 @pytest.mark.parametrize("size", [64, 100])
@@ -257,8 +265,38 @@ def test_quality_of_held_out_documents(spark, nothing, small_dir):
     assert (scored["predicted"] == scored["quality"]).mean() > 0.95
     assert score_quality(nothing, model).isEmpty()
     assert keep_good_documents(documents, model).count() == score_quality(documents, model).agg(F.sum("predicted")).first()[0]
-    with pytest.raises(ValueError):
-        fit_quality(documents, labels.limit(0))
+    unknown = fit_quality(documents, labels.limit(0))
+    assert {(r.score, r.predicted) for r in score_quality(documents, unknown).collect()} == {(0.5, 1)}
+    assert score_quality(nothing, fit_quality(nothing, labels.limit(0))).isEmpty()
+
+
+def test_quality_is_the_vote_of_the_nearest(spark):
+    counts = np.random.default_rng(8).poisson(0.05, size=(60, 2048)).astype(np.float32)
+    labels = np.arange(60) % 2
+    model = QualityModel.fit(counts, labels)
+    texts = np.random.default_rng(9).poisson(0.05, size=(20, 2048)).astype(np.float32)
+    for text, score in zip(texts, model.score(texts)):
+        latent = (np.sqrt(text / text.sum()) * model.weights) @ model.axes
+        cosines = sorted(((float(latent @ v / np.linalg.norm(latent)), y) for v, y in zip(model.vectors, labels)), reverse=True)
+        votes = [(max(cosine, 0) ** SHARPNESS, y) for cosine, y in cosines[:NEIGHBOURS]]
+        assert score == pytest.approx(sum(w * y for w, y in votes) / sum(w for w, _ in votes), abs=1e-4)
+
+
+def _field(number: int, data: bytes) -> bytes:
+    return bytes([number << 3 | 2, len(data)]) + data
+
+
+def test_unigram_models_keep_their_scores(tmp_path):
+    # A made-up unigram model, written piece by piece.
+    scores = {"▁": -2.5, "a": -2.0, "b": -2.25, "c": -3.0, "ab": -3.5, "abc": -8.0, "▁a": -3.0, "bc": -4.75, "▁ab": -7.0}
+    pieces = [_field(1, _field(1, b"<unk>") + b"\x18\x02")]
+    pieces += [_field(1, _field(1, x.encode()) + b"\x15" + struct.pack("<f", score)) for x, score in scores.items()]
+    path = tmp_path / "unigram.model"
+    path.write_bytes(b"".join(pieces) + _field(2, b"\x18\x01") + _field(3, b"\x0a\x08identity"))
+    assert dict(scored_vocabulary(str(path))) == scores
+    model, counter = sentencepiece.SentencePieceProcessor(model_file=str(path)), UnigramCounter(scored_vocabulary(str(path)))
+    for word in map("".join, itertools.product("abc", repeat=5)):
+        assert counter.count_all([word])[0] == len(model.encode(word))
 
 
 PAGE = """<head><title>T</title></head><body><header>Site</header><nav><li>Home</nav><div class="cookie-notice">We use
@@ -273,6 +311,14 @@ cookies</div>{}<footer>&copy;</footer><script>var a = "</p><p>";</script>"""
     (PAGE.format("<p>" + "long text " * 20 + "</p><p>End.</p>"), "long text " * 20 + "End."),
     ("<div>" + "long text " * 20 + '</div><article class="comment">Nice</article><div>End.</div>', "long text " * 20 + "End."),
     ("<div class=sidebar><article>Another page</article></div><div>" + "long text " * 20 + "End.</div>", "long text " * 20 + "End."),
+    ('<article><h1>Title</h1><section id="social-policy"><p>One.</p></section><ul class="widget-list"><li>Two</li></ul>'
+     '<p class="reply">Three.</p><p data-id="share">Four.</p><div data-id="share">Five.</div></article>', "Title One. Two Three. Four. Five."),
+    ("<div>Home</div><div>News</div><div>" + "long text " * 20 + "End.</div><div>&copy; 2024 Example Ltd. All rights reserved.</div>",
+     "long text " * 20 + "End."),
+    ('<div><a href="/">Home</a></div><div><a href="/n">News of the day.</a></div><div>Title</div><div>' + "long text " * 20
+     + 'End.</div><div>Last.</div><div><a href="/t">Terms of use.</a></div><div>Follow us</div>', "Title " + "long text " * 20 + "End. Last."),
+    ("<article>A teaser.</article>" + "<div>Other.</div>" * 3 + "<article><p>" + "long text " * 20 + "</p><p>End</p></article><div>Other.</div>",
+     "long text " * 20 + "End"),
     ('<article><svg class="icon"/><p>One <svg viewBox="0 0 9 9" /> two<svg><text>x</text></svg></p></article>', "One two"),
 ])
 def test_main_text(html, text):
