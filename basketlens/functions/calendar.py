@@ -53,3 +53,14 @@ def whole_hours_between(start: Column, end: Column) -> Column:
 def months_apart(first: Column, last: Column) -> Column:
     """``12 * year difference + month difference``, ignoring the day of month."""
     return (F.year(last) - F.year(first)) * 12 + (F.month(last) - F.month(first))
+
+
+def microseconds(ts: Column) -> Column:
+    """A zone-less time as microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def nearest_second(micros: Column) -> Column:
+    """The zone-less time at some microseconds since 1970, rounded to seconds, half a second upward."""
+    seconds = F.floor(micros / 1_000_000 + 0.5)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -8,7 +8,7 @@ from :func:`basketlens.operators.ordered.running_sums`; no column is gathered in
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,44 @@ def column_distributions(df: DataFrame, columns: Sequence[str], bins: int = 15)
         F.coalesce("bin_counts", F.array_repeat(F.lit(0).cast("long"), bins)).alias("bin_counts"))
 
 
+def grouped_densities(df: DataFrame, columns: Sequence[str], groups: Mapping[str, Column], bins: int = 15) -> DataFrame:
+    """Histogram and smoothed density of every column for several overlapping groups of rows.
+
+    ``groups`` gives a condition for each group.  Its bins are equally wide between its own extremes, and
+    the density (Gaussian kernel, Scott bandwidth) is that at the middle of the bin; it is null if all
+    values are equal.  Groups without values have no rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x")) for c in columns])
+    flags = [F.when(condition, 1).otherwise(0).alias(f"g{i}") for i, condition in enumerate(groups.values())]
+    wide = df.select(F.inline(pairs), *flags).where(F.col("x").isNotNull()).groupBy("column_name", "x").agg(
+        *[F.sum(f"g{i}").alias(f"g{i}") for i in range(len(groups))])
+    by_group = F.array(*[F.struct(F.lit(name).alias("grp"), F.col(f"g{i}").alias("n")) for i, name in enumerate(groups)])
+    counts = materialize(wide.select("column_name", "x", F.inline(by_group)).where("n > 0"))
+    key, x, n = ["column_name", "grp"], F.col("x"), F.col("n")
+    means = counts.groupBy(*key).agg(
+        F.sum("n").alias("rows"), F.min("x").alias("lo"), F.max("x").alias("hi"), (F.sum(x * n) / F.sum("n")).alias("mean"))
+    # One row per column and group.
+    joined = counts.join(F.broadcast(means), key)
+    squares = joined.groupBy(*key).agg(F.sum(n * (x - F.col("mean")) ** 2).alias("squares"))
+    joined = joined.join(F.broadcast(squares), key)
+    lo, hi, rows = F.col("lo"), F.col("hi"), F.col("rows")
+    width = (hi - lo) / bins
+    bandwidth = F.sqrt(F.try_divide(F.col("squares"), rows - 1)) * F.pow(rows.cast("double"), -0.2)
+
+    def near(bin_: int) -> Column:
+        """What each value adds to the density at the middle of a bin."""
+        away = F.try_divide(lo + (bin_ + 0.5) * width - x, F.col("bandwidth"))
+        return n * F.exp(-(away * away) / 2) / math.sqrt(2 * math.pi)
+
+    return joined.withColumn("bandwidth", bandwidth).groupBy(*key, "lo", "hi", "rows", "bandwidth").agg(F.array(*[
+        F.struct(F.sum(F.when(_bin(x, lo, hi, bins) == i, n).otherwise(0)).alias("n"), F.sum(near(i)).alias("near"))
+        for i in range(bins)]).alias("found")
+    ).select("*", F.posexplode("found").alias("bin", "own")).select(
+        *key, "bin", (lo + F.col("bin") * width).alias("bin_lo"), (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
+        F.col("own.n").alias("n"),
+        F.when(hi > lo, F.col("own.near") / (rows * F.col("bandwidth"))).alias("density"))
+
+
 def per_column(df: DataFrame, columns: Sequence[str], figures: DataFrame) -> DataFrame:
     """``figures`` with a row for every column, also those without values."""
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")

@@ -126,7 +126,7 @@ def purchase_gap_sums(cleaned: DataFrame) -> DataFrame:
     return steps.groupBy("customer_id").agg(F.coalesce(F.sum("gap"), F.lit(0)).alias("gap_sum"))
 
 
-def _with_local_timing(aggregates: DataFrame, gap_sums: DataFrame) -> DataFrame:
+def with_local_timing(aggregates: DataFrame, gap_sums: DataFrame) -> DataFrame:
     """Mean gap (half-even rounded, 0 for one purchase) and purchase life in months."""
     joined = aggregates.join(gap_sums, "customer_id", "left")
     mean_gap = F.when(F.col("num_orders") <= 1, F.lit(0.0)).otherwise(
@@ -272,7 +272,7 @@ def customer_base(
         *share_exprs("product_category", categories, "category"),
         *share_exprs("payment_method", payments, "payment"),
     )
-    return _with_local_timing(aggregates, purchase_gap_sums(cleaned))
+    return with_local_timing(aggregates, purchase_gap_sums(cleaned))
 
 
 def _timing_base(cleaned: DataFrame) -> DataFrame:
@@ -283,7 +283,7 @@ def _timing_base(cleaned: DataFrame) -> DataFrame:
         F.min("purchase_ts").alias("first_purchase_ts"),
         F.max("purchase_ts").alias("last_purchase_ts"),
     )
-    return materialize(_with_local_timing(aggregates, purchase_gap_sums(cleaned)))
+    return materialize(with_local_timing(aggregates, purchase_gap_sums(cleaned)))
 
 
 def customer_timing(cleaned: DataFrame) -> DataFrame:

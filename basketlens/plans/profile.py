@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.calendar import month_key
+from basketlens.functions.calendar import microseconds, month_key, nearest_second
 from basketlens.functions.text import CATEGORY_VALUES, fold_name
 from basketlens.operators import features as fe
 from basketlens.operators import profile as prof
@@ -52,6 +52,23 @@ def describe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.describe(base_rows(spark, data_dir, tuple(DESCRIBED_COLUMNS)), DESCRIBED_COLUMNS)
 
 
+def purchase_time_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, quartiles and extremes of purchase times, their dates and clock times, and arrivals.
+
+    Clock times stand on 1900-01-01.  Everything is rounded to seconds.
+    """
+    base = base_rows(spark, data_dir, ("purchase_ts", "loaded_at"))
+    day = F.date_trunc("day", "purchase_ts").cast("timestamp_ntz")
+    clock = microseconds(F.col("purchase_ts")) - microseconds(day)
+    times = base.select(
+        microseconds(F.col("purchase_ts")).alias("purchase_ts"), microseconds(day).alias("purchase_date"),
+        (clock + microseconds(F.lit("1900-01-01 00:00:00").cast("timestamp_ntz"))).alias("time_of_day"),
+        microseconds(F.col("loaded_at")).alias("loaded_at"))
+    figures = prof.describe(times, times.columns)
+    return figures.select("column_name", "n", *[
+        nearest_second(F.col(c)).alias(c) for c in ("mean", "min", "p25", "p50", "p75", "max")])
+
+
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of price, quantity and amount, for exports too big for exact ones."""
     return prof.approx_quantiles(
@@ -446,6 +463,20 @@ DESCRIBE_PURCHASES_SQL = _BASE + "\n" + _union([
     for c in DESCRIBED_COLUMNS
 ])
 
+_TIMES = {
+    "purchase_ts": "purchase_ts", "purchase_date": "date_trunc('day', purchase_ts)",
+    "time_of_day": "TIMESTAMP '1900-01-01' + (purchase_ts - date_trunc('day', purchase_ts))", "loaded_at": "loaded_at",
+}
+
+PURCHASE_TIME_SUMMARY_SQL = _BASE + "\n" + _union([
+    f"SELECT '{c}' AS column_name, count(*) AS n, " + ", ".join(
+        f"make_timestamp(CAST(floor({figure} / 1e6 + 0.5) AS BIGINT) * 1000000) AS {name}" for name, figure in {
+            "mean": "avg(t)", "min": "min(t)", "p25": "quantile_cont(t, 0.25)", "p50": "quantile_cont(t, 0.5)",
+            "p75": "quantile_cont(t, 0.75)", "max": "max(t)"}.items())
+    + f" FROM (SELECT CAST(epoch_us({x}) AS DOUBLE) AS t FROM base) AS {c}_times"
+    for c, x in _TIMES.items()
+])
+
 DISTINCT_COUNTS_SQL = _BASE + "\n" + _union([
     f"SELECT '{c}' AS column_name, count(DISTINCT {c}) "
     f"+ CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END AS distinct_values FROM base"

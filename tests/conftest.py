@@ -13,7 +13,7 @@ import pytest
 
 from basketlens.session import build_session
 
-RAW_TABLES = ("purchases", "purchase_feed", "return_updates")
+RAW_TABLES = ("purchases", "purchase_feed", "return_updates", "orders", "lineitem", "part")
 
 
 def data_root() -> str:
