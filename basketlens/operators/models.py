@@ -56,13 +56,14 @@ def _folds(scaled: DataFrame) -> list[int]:
 # --- baselines ---------------------------------------------------------------------------
 
 def random_baseline(scaled: DataFrame, seed: int = 123, decimals: int = 4,
-                    draw: Column | None = None) -> DataFrame:
+                    draw: Column | None = None, rate_of: str = "test") -> DataFrame:
     """Predict 1 with probability equal to the test fold's churn rate (rounded), repeatably.
 
+    With ``rate_of="train"`` it is the training customers' rate, so that no test label is used.
     ``draw`` gives each customer's number in [0, 1); by default it is a seeded hash.
     """
     test = scaled.where(F.col("is_test"))
-    rates = test.groupBy("fold").agg(F.bround(F.avg("label"), decimals).alias("_rate"))
+    rates = (scaled.where(~F.col("is_test")) if rate_of == "train" else test).groupBy("fold").agg(F.bround(F.avg("label"), decimals).alias("_rate"))
     joined = test.join(F.broadcast(rates), "fold")
     draw = unit_hash(F.col("customer_id"), seed, salt=F.col("fold")) if draw is None else draw
     hit = (draw < F.col("_rate")).cast("int")

@@ -8,6 +8,8 @@ the check go to ``rejected_purchase_rows`` with a reason instead of being silent
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,17 +94,21 @@ def read_purchases_csv(spark: SparkSession, path: str) -> DataFrame:
         for f in RAW_PURCHASE_SCHEMA])
 
 
-def typed_columns(raw: DataFrame) -> list[Column]:
-    """Projection from the raw export layout to the typed purchase layout."""
+def typed_columns(raw: DataFrame, categories: Sequence[str] = CATEGORY_VALUES,
+                  payments: Sequence[str] = PAYMENT_VALUES) -> list[Column]:
+    """Projection from the raw export layout to the typed purchase layout.
+
+    Product categories and payment methods other than those given become null.
+    """
     return [
         F.col("purchase_id"),
         F.col("customer_id"),
         parse_strict_ntz(F.col("purchase_ts")).alias("purchase_ts"),
-        canonical_code(F.col("product_category"), CATEGORY_VALUES).alias("product_category"),
+        canonical_code(F.col("product_category"), categories).alias("product_category"),
         F.col("product_price"),
         F.col("quantity"),
         F.col("total_amount"),
-        canonical_code(F.col("payment_method"), PAYMENT_VALUES).alias("payment_method"),
+        canonical_code(F.col("payment_method"), payments).alias("payment_method"),
         F.col("customer_age"),
         F.col("returns").cast("int").alias("returns"),
         F.col("customer_name"),
@@ -144,16 +150,18 @@ def ingest_purchases(raw: DataFrame, extra: tuple[str, ...] = (),
     return valid_purchases(raw, extra, columns).distinct()
 
 
-def checked_purchases(raw: DataFrame) -> DataFrame:
+def checked_purchases(raw: DataFrame, categories: Sequence[str] = CATEGORY_VALUES,
+                      payments: Sequence[str] = PAYMENT_VALUES) -> DataFrame:
     """Every purchase of the export once: typed, and with the outcome of the check of its time.
 
     ``outcome`` is ``kept`` or ``rejected``; a rejected purchase also has the time as delivered
     (``raw_ts``) and the ``reason``.  ``copies`` counts how often the purchase was delivered.  All that
-    an ingest stores and reports comes from this one pass over the export.
+    an ingest stores and reports comes from this one pass over the export.  A shop with other product
+    ``categories`` or ``payments`` names them here.
     """
     reason = rejection_reason(F.col("purchase_ts"))
     rows = raw.select(
-        *typed_columns(raw), F.when(reason.isNotNull(), F.col("purchase_ts")).alias("raw_ts"), reason.alias("reason"))
+        *typed_columns(raw, categories, payments), F.when(reason.isNotNull(), F.col("purchase_ts")).alias("raw_ts"), reason.alias("reason"))
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies")).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "kept").otherwise("rejected"))
 

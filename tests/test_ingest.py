@@ -60,3 +60,10 @@ def test_a_changed_export_is_read_again(spark, tmp_path, monkeypatch):
     assert features.clean_transactions(spark, str(tmp_path)).count() == 2
     assert common.customer_table(spark, str(tmp_path)).count() == 2
     assert features.ingest_purchases(spark, str(tmp_path)).agg(F.max("purchase_id")).first()[0] == 3
+
+
+def test_other_categories_can_be_named(spark):
+    rows = spark.createDataFrame([_purchase(1, "2023-01-01 10:00:00")], RAW_PURCHASE_SCHEMA).withColumn(
+        "product_category", F.lit(" GAMES"))
+    assert checked_purchases(rows).first().product_category is None
+    assert checked_purchases(rows, categories=("Games", "Books")).first().product_category == "Games"

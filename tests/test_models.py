@@ -100,3 +100,21 @@ def test_refreshed_customers_are_scored_with_the_stored_model(spark, small_dir):
             assert row.previous_score == pytest.approx(score(before[customer]), abs=1e-9)
         else:
             assert row.previous_score is None
+
+
+def _separable(spark):
+    """Made-up customers of one fold: the label is 1 where the second feature exceeds 3."""
+    rows = [(0, i, i % 4 == 0, int(i % 7 > 3), [float(i % 5), float(i % 7)]) for i in range(280)]
+    return spark.createDataFrame(rows, "fold int, customer_id long, is_test boolean, label int, features array<double>")
+
+
+def test_a_tree_finds_the_feature_that_decides(spark):
+    rows = _separable(spark)
+    found = md.decision_tree(rows, md.fit_trees(rows, 2)).collect()
+    assert len(found) == 70 and all(r.prediction == r.label for r in found)
+
+
+def test_random_baseline_can_use_the_training_rate(spark):
+    rows = _separable(spark).withColumn("label", F.when(F.col("is_test"), 1).otherwise(0))
+    assert {r.prediction for r in md.random_baseline(rows).collect()} == {1}
+    assert {r.prediction for r in md.random_baseline(rows, rate_of="train").collect()} == {0}
