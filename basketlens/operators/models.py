@@ -404,10 +404,6 @@ def _mse(s: dict, w: np.ndarray, b: float) -> float:
     return float(sse / s["n"])
 
 
-# Coordinate-descent tolerance while searching the penalty path (the refit is tighter).
-PATH_TOLERANCE = 1e-7
-
-
 def _alpha_grid(full: dict, n_alphas: int, ratio: float) -> np.ndarray:
     n = full["n"]
     cov = full["sxy"] / n - (full["sx"] / n) * (full["sy"] / n)
@@ -417,75 +413,87 @@ def _alpha_grid(full: dict, n_alphas: int, ratio: float) -> np.ndarray:
     return np.logspace(np.log10(a_max), np.log10(a_max * ratio), n_alphas)
 
 
-def _pack(s: dict) -> list[float]:
-    return [float(s["n"]), *s["sx"].tolist(), float(s["sy"]), *s["sxx"].ravel().tolist(),
-            *s["sxy"].tolist(), float(s["syy"])]
-
+def lasso_path(s: dict, alphas: np.ndarray) -> list[tuple[np.ndarray, float]]:
+    """Coefficients and intercept at each of the descending penalties ``alphas``.
 
-def _unpack(vec: Sequence[float]) -> dict:
-    vec = np.asarray(vec, dtype=float)
-    d = int(round((-3 + np.sqrt(9 - 4 * (3 - len(vec)))) / 2))
-    return {"n": vec[0], "sx": vec[1:1 + d], "sy": vec[1 + d],
-            "sxx": vec[2 + d:2 + d + d * d].reshape(d, d),
-            "sxy": vec[2 + d + d * d:2 + 2 * d + d * d], "syy": vec[-1]}
-
-
-def _path_errors(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Held-out MSE along the whole penalty path for one (fold, inner fold)."""
-    row = pdf.iloc[0]
-    rest, held = _unpack(row["rest"]), _unpack(row["held"])
-    alphas = np.asarray(row["alphas"], dtype=float)
-    errors, w = [], None
+    The coefficients are linear in the penalty as long as the same features are active, so the path is
+    followed from one change of the active features to the next.  A point that fails the optimality
+    conditions (possible when features tie exactly) is solved by coordinate descent instead.
+    """
+    mx, my = s["sx"] / s["n"], s["sy"] / s["n"]
+    gram = s["sxx"] / s["n"] - np.outer(mx, mx)
+    cov = s["sxy"] / s["n"] - mx * my
+    knots, weights = _path_knots(gram, cov, float(alphas[-1]))
+    fits, w = [], np.zeros(len(cov))
     for alpha in alphas:
-        w, b = _lasso_fit(rest, alpha, w, tol=PATH_TOLERANCE)
-        errors.append(_mse(held, w, b))
-    return pd.DataFrame({"fold": int(row["fold"]), "inner_fold": int(row["inner_fold"]),
-                         "a": np.arange(len(alphas), dtype=np.int32), "mse": errors})
-
-
-def lasso_path_choice(stats: dict[tuple[int, int], dict], spark=None, n_alphas: int = 100,
+        w = np.array([np.interp(alpha, knots[::-1], column[::-1]) for column in weights.T])
+        gradient = cov - gram @ w
+        slack = 1e-9 * max(1.0, float(np.max(np.abs(cov))))
+        active = w != 0
+        if (np.all(np.abs(gradient) <= alpha + slack)
+                and np.all(np.abs(gradient[active] - alpha * np.sign(w[active])) <= slack)):
+            fits.append((w, float(my - mx @ w)))
+        else:
+            fits.append(_lasso_fit(s, float(alpha), w))
+    return fits
+
+
+def _path_knots(gram: np.ndarray, cov: np.ndarray, end: float) -> tuple[np.ndarray, np.ndarray]:
+    """Penalties at which a feature enters or leaves, from the largest down to ``end``, and the weights there."""
+    alpha, w = float(np.max(np.abs(cov))), np.zeros(len(cov))
+    active = [int(np.argmax(np.abs(cov)))]
+    signs = {active[0]: np.sign(cov[active[0]])}
+    knots, weights, left = [alpha], [w], None
+    # Far more changes than real paths have; what lies beyond is left to coordinate descent.
+    for _ in range(50 * len(cov)):
+        if alpha <= end or not active:
+            break
+        direction = np.zeros(len(cov))
+        direction[active] = np.linalg.lstsq(
+            gram[np.ix_(active, active)], np.array([signs[j] for j in active]), rcond=None)[0]
+        slope, gradient = gram @ direction, cov - gram @ w
+        step, change = alpha - end, None
+        for j in range(len(cov)):
+            if j in signs:
+                if w[j] * direction[j] < 0 and -w[j] / direction[j] < step:
+                    step, change = -w[j] / direction[j], (j, 0.0)
+                continue
+            for sign in (1.0, -1.0):
+                closing = 1 - sign * slope[j]
+                if closing > 1e-9 and (j, sign) != left:
+                    reach = max(0.0, (alpha - sign * gradient[j]) / closing)
+                    if reach < step:
+                        step, change = reach, (j, sign)
+        w, alpha, left = w + step * direction, alpha - step, None
+        if change and change[1] == 0:
+            j = change[0]
+            w[j], left = 0.0, (j, signs.pop(j))
+            active.remove(j)
+        elif change:
+            active.append(change[0])
+            signs[change[0]] = change[1]
+        knots.append(alpha)
+        weights.append(w)
+    return np.array(knots), np.array(weights)
+
+
+def lasso_path_choice(stats: dict[tuple[int, int], dict], n_alphas: int = 100,
                       ratio: float = 1e-3) -> dict[int, tuple[float, np.ndarray, float]]:
     """Per outer fold: alpha with the lowest mean inner MSE (ties: larger alpha) and its refit.
 
-    The path searches of all (fold, inner fold) pairs run as one Spark job, one task each;
-    only the final refits (one per fold) run on the driver.
+    Works on the summed statistics alone, a few small matrices per fold whatever the number of rows.
     """
-    folds = sorted({f for f, _ in stats})
-    grids, fulls, jobs = {}, {}, []
-    for fold in folds:
+    chosen = {}
+    for fold in sorted({f for f, _ in stats}):
         inner = {j: s for (f, j), s in stats.items() if f == fold}
-        fulls[fold] = _add(list(inner.values()))
-        grids[fold] = _alpha_grid(fulls[fold], n_alphas, ratio)
+        full = _add(list(inner.values()))
+        alphas = _alpha_grid(full, n_alphas, ratio)
+        errors = np.zeros(len(alphas))
         for j, held in inner.items():
             rest = _add([s for jj, s in inner.items() if jj != j])
-            jobs.append((int(fold), int(j), _pack(rest), _pack(held), grids[fold].tolist()))
-    if spark is not None:
-        table = spark.createDataFrame(
-            jobs, "fold int, inner_fold int, rest array<double>, held array<double>, alphas array<double>"
-        ).repartition(len(jobs), "fold", "inner_fold")
-        rows = table.groupBy("fold", "inner_fold").applyInPandas(
-            _path_errors, "fold int, inner_fold int, a int, mse double"
-        ).collect()
-        errors = [(r.fold, r.inner_fold, r.a, r.mse) for r in rows]
-    else:
-        errors = []
-        for job in jobs:
-            pdf = pd.DataFrame([job], columns=["fold", "inner_fold", "rest", "held", "alphas"])
-            out = _path_errors(pdf)
-            errors += list(out.itertuples(index=False, name=None))
-    chosen = {}
-    for fold in folds:
-        inner_count = len({j for (f, j) in stats if f == fold})
-        mean = np.zeros(len(grids[fold]))
-        for f, _, a, mse in errors:
-            if f == fold:
-                mean[a] += mse / inner_count
-        best = 0
-        for a_i in range(1, len(mean)):
-            if mean[a_i] < mean[best]:
-                best = a_i
-        w, b = _lasso_fit(fulls[fold], grids[fold][best])
-        chosen[fold] = (float(grids[fold][best]), w, b)
+            errors += [_mse(held, w, b) for w, b in lasso_path(rest, alphas)]
+        best = int(np.argmin(errors))
+        chosen[fold] = (float(alphas[best]), *lasso_path(full, alphas[:best + 1])[-1])
     return chosen
 
 
@@ -497,7 +505,7 @@ def lasso_scores(scaled_with_inner: DataFrame, n_alphas: int = 100) -> DataFrame
     """
     train = scaled_with_inner.where(~F.col("is_test"))
     spark = scaled_with_inner.sparkSession
-    chosen = lasso_path_choice(sufficient_statistics(train), spark, n_alphas)
+    chosen = lasso_path_choice(sufficient_statistics(train), n_alphas)
     params = spark.createDataFrame(
         [(int(f), a, [float(x) for x in w], b) for f, (a, w, b) in chosen.items()],
         "fold int, alpha double, _w array<double>, _b double",

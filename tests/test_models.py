@@ -60,6 +60,25 @@ def test_unconverged_fits_raise(spark):
         md.fit_logistic(scaled, max_iter=1)
 
 
+def test_penalty_path_equals_coordinate_descent():
+    # Made-up features: shares that add up to one, near copies, a constant and an exact copy.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 9))
+    x[:, :3] = rng.dirichlet(np.ones(3), 300)
+    x[:, 4] = 0.9 * x[:, 3] + 0.1 * x[:, 4]
+    x[:, 5] = 2.0
+    x[:, 6] = x[:, 7]
+    y = (x[:, 0] + x[:, 3] - x[:, 7] + rng.normal(size=300) > 0).astype(float)
+    stats = {"n": 300, "sx": x.sum(axis=0), "sy": y.sum(), "sxx": x.T @ x, "sxy": x.T @ y, "syy": y @ y}
+    alphas = md._alpha_grid(stats, 40, 1e-3)
+    for alpha, (w, b) in zip(alphas, md.lasso_path(stats, alphas)):
+        slow, intercept = md._lasso_fit(stats, alpha)
+        assert np.allclose(x @ w + b, x @ slow + intercept, atol=1e-7)
+    level = stats | {"sy": 300.0, "sxy": x.sum(axis=0), "syy": 300.0}
+    w, b = md.lasso_path(level, md._alpha_grid(level, 40, 1e-3))[-1]
+    assert np.allclose(x @ w + b, 1.0)
+
+
 def test_threshold_from_training_customers(spark):
     # Made-up scores: the best cut-off of the training side differs from that of the test side.
     scored = [(0, i % 3 == 0, int(i % 7 < 3), (i * 37 % 100) / 90 - (i % 3 == 0) * 0.2 + (i % 7 < 3) * 0.2)
