@@ -9,6 +9,8 @@ whole fold into one task.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,20 +87,44 @@ def contiguous_inner_folds(train: DataFrame, group: str = "outer_fold", inner_k:
     return with_n.withColumn("inner_fold", block.cast("int")).drop("_pos", "_n")
 
 
+def _summaries(df: DataFrame, group_cols: list[str], features: str = "features") -> DataFrame:
+    """Per group: row count ``_n`` and, as arrays, each element's mean ``_m`` and squared deviations ``_ss``."""
+    summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col(features)))
+    rows = df.groupBy(*group_cols).agg(summary.alias("_s"))
+    return rows.select(
+        *group_cols, F.col("_s.count").alias("_n"), vector_to_array(F.col("_s.mean")).alias("_m"),
+        F.transform(vector_to_array(F.col("_s.variance")), lambda v: v * (F.col("_s.count") - 1)).alias("_ss"))
+
+
+def _mean_and_deviation(n: Column, mean: Column, squares: Column) -> list[Column]:
+    return [mean.alias("mean"), F.transform(squares, lambda v: F.sqrt(v / n)).alias("std")]
+
+
 def feature_moments(train: DataFrame, group_cols: list[str], features: str = "features") -> DataFrame:
     """Per group: mean and population standard deviation of each array element."""
-    exploded = train.select(*group_cols, F.posexplode(features).alias("_i", "_x"))
-    per = exploded.groupBy(*group_cols, "_i").agg(
-        F.avg("_x").alias("_m"), F.stddev_pop("_x").alias("_s")
-    )
-    return per.groupBy(*group_cols).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_i", "_m", "_s"))), lambda e: e["_m"]
-        ).alias("mean"),
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("_i", "_m", "_s"))), lambda e: e["_s"]
-        ).alias("std"),
-    )
+    return _summaries(train, group_cols, features).select(
+        *group_cols, *_mean_and_deviation(F.col("_n"), F.col("_m"), F.col("_ss")))
+
+
+def training_moments(labelled: DataFrame, k: int, fold: str = "fold") -> DataFrame:
+    """:func:`feature_moments` of each ``outer_fold``'s training set, merged from one summary per fold."""
+    def merged(a: Column, b: Column) -> Column:
+        n = a["_n"] + b["_n"]
+        gap = F.zip_with(a["_m"], b["_m"], lambda x, y: y - x)
+        return F.struct(
+            n.alias("_n"),
+            F.zip_with(a["_m"], gap, lambda x, g: x + g * b["_n"] / n).alias("_m"),
+            F.zip_with(F.zip_with(a["_ss"], b["_ss"], lambda x, y: x + y), gap,
+                       lambda x, g: x + g * g * a["_n"] * b["_n"] / n).alias("_ss"))
+
+    per_fold = training_sets(_summaries(labelled, [fold]), k, fold)
+    parts = per_fold.groupBy("outer_fold").agg(
+        F.array_sort(F.collect_list(F.struct(fold, "_n", "_m", "_ss"))).alias("_parts"))
+    rest = F.slice("_parts", 2, F.greatest(F.size("_parts") - 1, F.lit(0)))
+    first = F.col("_parts")[0]
+    start = F.struct(first["_n"].alias("_n"), first["_m"].alias("_m"), first["_ss"].alias("_ss"))
+    total = parts.select("outer_fold", F.aggregate(rest, start, merged).alias("_t"))
+    return total.select("outer_fold", *_mean_and_deviation(F.col("_t._n"), F.col("_t._m"), F.col("_t._ss")))
 
 
 def scale_array(x: Column, mean: Column, std: Column) -> Column:
@@ -110,11 +136,11 @@ def scale_array(x: Column, mean: Column, std: Column) -> Column:
 def standard_scale(labelled: DataFrame, k: int = 3, fold: str = "fold") -> DataFrame:
     """Per test fold: features standardised with the other folds' mean and population std.
 
-    Statistics come from one aggregation over rows replicated once per training set they
-    belong to (k - 1 copies); the per-fold statistics table has k rows of two arrays and
-    is joined to every customer once per fold.  Output: one row per (fold, customer).
+    Each fold is summarised once, and a training set's statistics are merged from those of its
+    folds; that table has k rows of two arrays and is joined to every customer once per fold.
+    Output: one row per (fold, customer).
     """
-    moments = feature_moments(training_sets(labelled, k, fold), ["outer_fold"])
+    moments = training_moments(labelled, k, fold)
     per_fold = labelled.withColumn("_for", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
     joined = per_fold.join(
         F.broadcast(moments.withColumnRenamed("outer_fold", "_for")), "_for"
