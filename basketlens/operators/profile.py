@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, mul
 
 import numpy as np
 import pandas as pd
@@ -99,22 +101,17 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Seque
 
 
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct non-null values per column, plus one when the column has a null."""
-    exprs = []
-    for i, c in enumerate(columns):
-        exprs += [F.count_distinct(F.col(c)).alias(f"d{i}"), F.count(F.col(c)).alias(f"nn{i}")]
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *exprs)
-    return long_rows(
-        wide,
-        [
-            {
-                "column_name": F.lit(c),
-                "distinct_values": F.col(f"d{i}")
-                + F.when(F.col(f"nn{i}") < F.col("_rows"), 1).otherwise(0),
-            }
-            for i, c in enumerate(columns)
-        ],
-    )
+    """Distinct values per column, a null counting as one value.
+
+    Each column is read and reduced on its own, so no row is copied for every column and the shuffle
+    holds distinct values only.
+    """
+    counts = [
+        df.groupBy(F.col(c).alias("value")).agg(F.lit(1).alias("_one"))
+        .agg(F.lit(c).alias("column_name"), F.count(F.lit(1)).alias("distinct_values"))
+        for c in columns
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -288,24 +285,45 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 15) -> DataFram
     )
 
 
+# Bins of a quarter bandwidth and twelve series terms: what is left out is below
+# 0.125**12 / sqrt(12!), about 1e-15 of the kernel's height per value.
+KERNEL_BIN = 0.25
+KERNEL_TERMS = 12
+
+
+def _hermite(t: Column, terms: int) -> list[Column]:
+    """The first ``terms`` Hermite polynomials of ``t``, each divided by its index's factorial."""
+    out = [F.lit(1.0), t]
+    for j in range(1, terms - 1):
+        out.append((t * out[j] - out[j - 1]) / (j + 1))
+    return out[:terms]
+
+
 def kde(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, Scott bandwidth ``s * n^(-1/5)``.
 
-    Values are first counted per distinct value, so the kernel sum runs over distinct
-    values times grid points; each distinct value fans out to the fixed grid with
-    ``sequence``/``explode`` and the per-point sums are one aggregation.
+    Values are summed into bins of a quarter bandwidth as powers of their distance from the bin's
+    centre.  A bin's share of the density at a grid point then is a short series in these sums, so only
+    bins meet the grid, however many values there are.
     """
     x = F.col(column).cast("double")
     stats = whole_table(df, n=F.count(x), s=F.stddev_samp(x), lo=F.min(x), hi=F.max(x))
     n = stats.getField("n")
-    h = stats.getField("s") * F.pow(n.cast("double"), -0.2)
+    h = F.nullif(stats.getField("s"), F.lit(0.0)) * F.pow(n.cast("double"), -0.2)
     start = stats.getField("lo") - h * 3
     step = (stats.getField("hi") + h * 3 - start) / (points - 1)
-    counted = df.where(x.isNotNull()).groupBy(x.alias("x")).agg(F.count(F.lit(1)).alias("c"))
-    fanned = counted.select("x", "c", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    scaled = df.where(x.isNotNull()).select(((x - stats.getField("lo")) / h).alias("_u"))
+    placed = scaled.withColumn("_bin", F.floor(F.col("_u") / KERNEL_BIN))
+    centre = (F.col("_bin") + 0.5) * KERNEL_BIN
+    sums = placed.withColumn("_d", F.col("_u") - centre).groupBy("_bin").agg(
+        *[F.sum(reduce(mul, [F.col("_d")] * j, F.lit(1.0))).alias(f"_p{j}") for j in range(KERNEL_TERMS)])
+    fanned = sums.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     g = start + F.col("point") * step
-    z = (g - F.col("x")) / h
-    kernel = F.col("c") * F.exp(-(z * z) / 2) / math.sqrt(2 * math.pi)
+    fanned = fanned.withColumn("_t", (g - stats.getField("lo")) / h - centre)
+    series = reduce(add, [F.col(f"_p{j}") * F.col(f"_h{j}") for j in range(KERNEL_TERMS)])
+    for j, polynomial in enumerate(_hermite(F.col("_t"), KERNEL_TERMS)):
+        fanned = fanned.withColumn(f"_h{j}", polynomial)
+    kernel = F.exp(-F.col("_t") * F.col("_t") / 2) / math.sqrt(2 * math.pi) * series
     return fanned.groupBy("point").agg(F.sum(kernel).alias("_k")).select(
         F.col("point").cast("int").alias("point"),
         g.alias("x"),
