@@ -303,20 +303,34 @@ def customer_features(
     them) is materialised once; the whole-table statistics that recency, loyalty and
     lifetime value need are then cheap one-row passes over customer rows.
     """
-    base = materialize(customer_base(cleaned, categories, payments))
-    scored = with_cltv(with_loyalty(with_recency(base)))
-    category_cols = [f"category_{column_suffix(v)}" for v in categories]
-    payment_cols = [f"payment_{column_suffix(v)}" for v in payments]
+    return _with_whole_table_features(customer_base(cleaned, categories, payments), age_edges)
+
+
+def _with_whole_table_features(base: DataFrame, age_edges: Sequence[int] = DEFAULT_AGE_EDGES) -> DataFrame:
+    """The customer table from each customer's own figures (:func:`customer_base`)."""
+    shares = [c for c in base.columns if c.startswith(("category_", "payment_"))]
+    scored = with_cltv(with_loyalty(with_recency(materialize(base))))
     return scored.select(
         *AGGREGATE_COLUMNS,
         *TIMING_COLUMNS,
         *age_band_columns(F.col("age"), age_edges),
-        *category_cols,
-        *payment_cols,
+        *shares,
         "cltv",
     )
 
 
+def refreshed_features(previous: DataFrame, changed: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The customer table after the purchases of some customers have changed.
+
+    ``changed`` names these customers and ``cleaned`` holds all their purchases as they are now; a customer
+    without any is left out.  All others keep their own figures from the ``previous`` table, so only
+    what depends on the whole table (recency, loyalty, lifetime value) is computed for everyone.
+    """
+    base = customer_base(cleaned)
+    kept = previous.join(changed, "customer_id", "left_anti").select(*base.columns)
+    return _with_whole_table_features(kept.unionByName(base))
+
+
 def loyalty_score(cleaned: DataFrame) -> DataFrame:
     """Per customer ``pf`` and ``fidelity`` (order count times pf)."""
     return with_loyalty(_timing_base(cleaned)).select("customer_id", "pf", "fidelity")

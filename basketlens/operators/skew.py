@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 32
 
+# Up to this many distinct keys (8-byte ids, some tens of MB as a hash table) are sent to every task.
+BROADCAST_KEYS = 1_000_000
+
 
 def salted_semi_join(big: DataFrame, keys: DataFrame, key: str, spread_by: str,
                      salts: int = DEFAULT_SALTS) -> DataFrame:
@@ -23,3 +26,13 @@ def salted_semi_join(big: DataFrame, keys: DataFrame, key: str, spread_by: str,
         "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
     )
     return salted.join(fanned, [key, "_salt"], "left_semi").select(*big.columns)
+
+
+def rows_of_keys(big: DataFrame, keys: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Rows of ``big`` whose ``key`` is among the stored, distinct whole-number ``keys``.
+
+    A few keys go to every task, so ``big`` is filtered where it is read; more keys take the salted join.
+    """
+    if keys.count() <= BROADCAST_KEYS:
+        return big.join(F.broadcast(keys), key, "left_semi").select(*big.columns)
+    return salted_semi_join(big, keys, key, spread_by)

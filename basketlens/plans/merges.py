@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import features as fe
 from basketlens.functions.text import stripped
+from basketlens.operators.skew import rows_of_keys
 from basketlens.plans.common import (
-    raw_feed, raw_purchases, raw_return_updates, stored_location, stored_table,
+    customer_table, raw_feed, raw_purchases, raw_return_updates, stored_location, stored_table,
 )
 from basketlens.plans.features import customer_table_sql
+from basketlens.session import materialize
 from basketlens.sources import merges
 from basketlens.sources import purchases as src
 from basketlens.sources.store import DeliveryTable, source_state
@@ -97,24 +99,23 @@ def return_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def refreshed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export with the feed merged and late return statuses applied, in the raw layout."""
-    merged = merges.latest_version(raw_purchases(spark, data_dir), raw_feed(spark, data_dir))
-    return merges.drop_audit(merges.apply_return_updates(merged, raw_return_updates(spark, data_dir)))
-
-
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the customer table from the refreshed purchases and replace the stored one.
+    """Bring the customer table up to date with the feed and the return updates, and store it.
 
-    The whole-table quantities (latest purchase, longest gap, scaling bounds) change with
-    any new purchase, so every row can change: the table is recomputed and committed as a
-    new version rather than patched row by row.
+    Only customers with a new, corrected or updated purchase have their purchases read in full; the others'
+    own figures come from the stored table.  What depends on all customers (latest purchase, longest
+    gap, scaling bounds) is computed anew for everyone, so the result equals a full rebuild.
     """
-    refreshed = refreshed_purchases(spark, data_dir)
-    cleaned = fe.clean_transactions(
-        src.ingest_purchases(refreshed, columns=fe.FEATURE_INPUT_COLUMNS)
-    )
-    table = fe.customer_features(cleaned)
+    purchases, feed = raw_purchases(spark, data_dir), raw_feed(spark, data_dir)
+    updates = raw_return_updates(spark, data_dir)
+    touched = feed.select("purchase_id").unionByName(updates.select("purchase_id")).distinct()
+    # A correction can move a purchase to another customer: both have changed.
+    holders = purchases.select("purchase_id", "customer_id").join(touched, "purchase_id", "left_semi")
+    changed = materialize(holders.select("customer_id").unionByName(feed.select("customer_id")).distinct())
+    merged = merges.latest_version(rows_of_keys(purchases, changed, "customer_id", "purchase_id"), feed)
+    current = merges.drop_audit(merges.apply_return_updates(merged, updates))
+    cleaned = fe.clean_transactions(src.ingest_purchases(current, columns=fe.FEATURE_INPUT_COLUMNS))
+    table = fe.refreshed_features(customer_table(spark, data_dir), changed, cleaned)
     return stored_table(spark, data_dir, "customer_features").commit(table)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
-from basketlens.plans import history, missing, orders, profile
-from tests.conftest import assert_matches_sql
+from basketlens.plans import history, merges, missing, orders, profile
+from tests.conftest import RAW_TABLES, assert_matches_sql
 
 CASES = [
     (missing.missing_returns_distributions, missing.MISSING_RETURNS_DISTRIBUTIONS_SQL, ["column_name", "grp", "bin"]),
@@ -21,3 +22,37 @@ CASES = [
 def test_job_matches_sql(spark, small_dir, odd_dir, job, sql, key, which):
     data_dir = small_dir if which == "small" else odd_dir
     assert_matches_sql(job(spark, data_dir), sql, data_dir, key)
+
+
+def _tables_by(day: str, data_dir: str, out_dir) -> str:
+    """A copy of the tables with only the rows that had arrived before ``day``."""
+    out_dir.mkdir()
+    for name in RAW_TABLES:
+        arrived = {"return_updates": "updated_at", "purchases": "loaded_at", "purchase_feed": "loaded_at"}.get(name)
+        rows = f"SELECT * FROM '{data_dir}/{name}.parquet'" + (f" WHERE {arrived} < '{day}'" if arrived else "")
+        duckdb.sql(f"COPY ({rows}) TO '{out_dir}/{name}.parquet'")
+    return str(out_dir)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_snapshots_equal_a_rebuild_from_what_had_arrived(spark, small_dir, odd_dir, tmp_path, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    snapshots = history.feature_history(spark, data_dir)
+    days = sorted(str(r.snapshot_date) for r in snapshots.select("snapshot_date").distinct().collect())
+    for day in {days[0], days[len(days) // 2], days[-1]}:
+        known = _tables_by(day, data_dir, tmp_path / day)
+        table = snapshots.where(f"snapshot_date = '{day}'").drop("snapshot_date")
+        assert_matches_sql(table, merges.REFRESH_CUSTOMER_FEATURES_SQL, known, ["customer_id"], rel=1e-7)
+
+
+def test_later_arrivals_leave_stored_snapshots_alone(spark, small_dir, tmp_path):
+    data_dir = _tables_by("2022-01-01", small_dir, tmp_path / "shop")
+    first = history.feature_history(spark, data_dir)
+    files = set(first.inputFiles())
+    for name in ("purchases", "purchase_feed", "return_updates"):
+        duckdb.sql(f"COPY (SELECT * FROM '{small_dir}/{name}.parquet') TO '{data_dir}/{name}.parquet'")
+    later = history.feature_history(spark, data_dir)
+    assert files < set(later.inputFiles())
+    day = later.selectExpr("max(snapshot_date)").first()[0]
+    table = later.where(f"snapshot_date = '{day}'").drop("snapshot_date")
+    assert_matches_sql(table, merges.REFRESH_CUSTOMER_FEATURES_SQL, data_dir, ["customer_id"], rel=1e-7)
