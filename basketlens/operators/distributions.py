@@ -152,3 +152,32 @@ def shared_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return grid.join(placed, ["column_name", "bin"], "left").select(
         F.col("column_name").alias("component"), "bin", (F.col("bin") * (size / bins) + lo).alias("bin_lo"),
         ((F.col("bin") + 1) * (size / bins) + lo).alias("bin_hi"), F.coalesce("n", F.lit(0)).alias("n"))
+
+
+def distribution_gaps(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How far each element of the array column ``features`` has moved between two sets of rows.
+
+    Per name: both means, and ``max_gap``, the largest difference between the shares of rows at or below
+    one value (the Kolmogorov-Smirnov distance).  Values that differ by rounding alone count as equal.
+    """
+    def counts(rows: DataFrame, own: str) -> DataFrame:
+        values = rows.select(F.posexplode("features").alias("i", "x")).groupBy("i", "x").agg(
+            F.count(F.lit(1)).alias("n"))
+        return values.select("i", "x", *[(F.col("n") if side == own else F.lit(0).cast("long")).alias(side)
+                                         for side in ("before", "after")])
+
+    merged = materialize(counts(before, "before").unionByName(counts(after, "after")).groupBy("i", "x").agg(
+        F.sum("before").alias("before"), F.sum("after").alias("after")))
+    ranked = running_sums(merged, ["i"], "x", sum_cols=["before", "after"], next_cols=["x"])
+    x, following = F.col("x"), F.col("next_x")
+    last_of_equals = following.isNull() | (following - x > F.greatest(F.abs(x), F.abs(following)) * 1e-12)
+    totals = merged.groupBy("i").agg(*[
+        figure for side in ("before", "after") for figure in (
+            F.sum(side).alias(f"rows_{side}"),
+            F.try_divide(F.sum(x * F.col(side)), F.sum(side)).alias(f"mean_{side}"))])
+    share = [F.try_divide(F.col(f"cum_{side}").cast("double"), F.col(f"rows_{side}")) for side in ("before", "after")]
+    # One row of totals per feature.
+    gaps = ranked.where(last_of_equals).join(F.broadcast(totals), "i").groupBy("i", "mean_before", "mean_after").agg(
+        F.max(F.abs(share[0] - share[1])).alias("max_gap"))
+    return gaps.select(F.element_at(F.array(*[F.lit(n) for n in names]), F.col("i") + 1).alias("feature"),
+                       "mean_before", "mean_after", "max_gap")

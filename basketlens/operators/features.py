@@ -376,9 +376,11 @@ MODEL_FEATURES = [
 ]
 
 
+def feature_vector(features: Sequence[str] = MODEL_FEATURES) -> Column:
+    """The named columns as an array of doubles (null as 0)."""
+    return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features])
+
+
 def model_features(customers: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Customer id, label (churn) and the model features as an array of doubles (null as 0)."""
-    values = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]
-    return customers.select(
-        "customer_id", F.col("churn").alias("label"), F.array(*values).alias("features")
-    )
+    return customers.select("customer_id", F.col("churn").alias("label"), feature_vector(features).alias("features"))

@@ -19,8 +19,10 @@ from basketlens.operators import features as fe
 from basketlens.operators import models as md
 from basketlens.operators import splits as sp
 from basketlens.operators import trees as tr
+from basketlens.operators.distributions import distribution_gaps
 from basketlens.plans.common import customer_table, stored_table
 from basketlens.plans.features import customer_features
+from basketlens.plans.history import lapsed_customers
 from basketlens.plans.merges import refresh_customer_features
 from basketlens.session import materialize, run_dir
 from basketlens.sources.results import save_predictions
@@ -222,6 +224,50 @@ def score_refreshed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, data_dir, "customer_scores").commit(scores)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature has moved since the churn model was trained.
+
+    Compares the customers of the export, on which :func:`score_refreshed_customers` trains, with those
+    after new deliveries and return updates.
+    """
+    return distribution_gaps(fe.model_features(customer_table(spark, data_dir)),
+                             fe.model_features(refresh_customer_features(spark, data_dir)), fe.MODEL_FEATURES)
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model trained on one quarter's customers would have told who stops buying in the next.
+
+    For each snapshot after the first: the logistic model of the snapshot before, and a random baseline at
+    that one's rate.  Quarters in which all customers, or none, stopped buying are passed over.
+    """
+    labelled = materialize(lapsed_customers(spark, data_dir))
+    rates = labelled.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("label").alias("rate")).orderBy("snapshot_date").collect()
+    # One row per quarter; ``fold`` numbers the tests.
+    tests = [(i, before.snapshot_date, before.rate, test.snapshot_date, test.customers, test.rate)
+             for i, (before, test) in enumerate(zip(rates, rates[1:])) if 0 < before.rate < 1 and 0 < test.rate < 1]
+    plan = F.broadcast(spark.createDataFrame(
+        tests, "fold int, train_date date, train_rate double, test_date date, customers long, lapsed_rate double"))
+    if not tests:
+        return plan.select("test_date", F.lit("").alias("model"), "customers", "lapsed_rate",
+                           *[F.lit(0.0).alias(c) for c in ("precision", "f1", "auc")])
+    moments = F.broadcast(materialize(sp.feature_moments(labelled, ["snapshot_date"])).withColumnRenamed(
+        "snapshot_date", "train_date"))
+    sides = [labelled.join(plan.withColumn("snapshot_date", F.col(day)), "snapshot_date").withColumn(
+        "is_test", F.lit(day == "test_date")) for day in ("train_date", "test_date")]
+    scaled = materialize(sides[0].unionByName(sides[1]).join(moments, "train_date").select(
+        "fold", "customer_id", "is_test", "label", "train_rate",
+        sp.scale_array(F.col("features"), F.col("mean"), F.col("std")).alias("features")))
+    chosen = F.pmod(F.col("customer_id"), F.lit(10_000)) < F.bround(F.col("train_rate") * 10_000)
+    random = scaled.where("is_test").select(
+        "fold", F.lit("random").alias("model"), "customer_id", "label", chosen.cast("double").alias("score"),
+        chosen.cast("int").alias("prediction"))
+    predictions = materialize(md.logistic_regression(scaled).unionByName(random))
+    scores = ev.score_matrix(ev.confusion_matrix(predictions)).join(ev.auc_from_scores(predictions), ["fold", "model"])
+    return scores.join(plan, "fold").select(
+        "test_date", "model", "customers", "lapsed_rate", "precision", "f1", "auc")
+
+
 def _report(predictions: DataFrame, out_dir: str) -> DataFrame:
     """Write per-fold tables and return the per-model summary."""
     stored = materialize(predictions)

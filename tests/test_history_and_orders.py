@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
 import pytest
 
-from basketlens.plans import history, merges, missing, orders, profile
-from tests.conftest import RAW_TABLES, assert_matches_sql
+from basketlens.operators import models as md
+from basketlens.operators.distributions import distribution_gaps
+from basketlens.plans import history, merges, missing, models, orders, profile
+from tests.conftest import RAW_TABLES, assert_matches_sql, duckdb_result
 
 CASES = [
     (missing.missing_returns_distributions, missing.MISSING_RETURNS_DISTRIBUTIONS_SQL, ["column_name", "grp", "bin"]),
@@ -56,3 +59,51 @@ def test_later_arrivals_leave_stored_snapshots_alone(spark, small_dir, tmp_path)
     day = later.selectExpr("max(snapshot_date)").first()[0]
     table = later.where(f"snapshot_date = '{day}'").drop("snapshot_date")
     assert_matches_sql(table, merges.REFRESH_CUSTOMER_FEATURES_SQL, data_dir, ["customer_id"], rel=1e-7)
+
+
+def test_drift_is_the_largest_gap_between_shares(spark):
+    # Made-up features; 0.1 + 0.2 and 0.3 are the same value but for rounding.
+    before = [[0.3, 1.0], [0.3, 2.0], [1.0, 3.0], [2.0, 4.0]]
+    after = [[0.1 + 0.2, 3.0], [0.1 + 0.2, 3.0], [1.0, 5.0], [2.0, 2.0]]
+    sides = [spark.createDataFrame([(row,) for row in rows], "features array<double>") for rows in (before, after)]
+    got = {r.feature: tuple(r)[1:] for r in distribution_gaps(*sides, ["same", "moved"]).collect()}
+    assert np.allclose(got["same"], (0.9, 0.9, 0.0)) and np.allclose(got["moved"], (2.5, 3.25, 0.25))
+
+
+# Per snapshot: its customers, and those who bought in the following quarter by what was known at its end.
+LAPSED_SQL = """
+WITH versions AS (
+    SELECT *, 0 AS source FROM purchases UNION ALL SELECT *, 1 AS source FROM purchase_feed
+),
+days AS (
+    SELECT day, lead(day) OVER (ORDER BY day) AS next_day FROM (
+        SELECT DISTINCT date_trunc('quarter', t) + INTERVAL 3 MONTH AS day
+        FROM (SELECT loaded_at AS t FROM versions UNION ALL SELECT updated_at FROM return_updates))
+),
+bought AS (
+    SELECT DISTINCT day, customer_id FROM (
+        SELECT day, next_day, v.*, row_number() OVER (
+            PARTITION BY day, purchase_id ORDER BY loaded_at DESC, source DESC) AS rank
+        FROM days JOIN versions AS v ON loaded_at < next_day)
+    WHERE rank = 1 AND try_strptime(purchase_ts, '%Y-%m-%d %H:%M:%S') >= day
+      AND try_strptime(purchase_ts, '%Y-%m-%d %H:%M:%S') < next_day
+)
+SELECT CAST(day AS DATE) AS snapshot_date, customer_id, 0 AS label FROM bought"""
+
+
+def test_backtest_equals_one_fit_per_quarter(spark, small_dir):
+    got = {(r.test_date, r.model): r for r in models.churn_backtest(spark, small_dir).collect()}
+    labelled = history.lapsed_customers(spark, small_dir).cache()
+    buyers = {(r.snapshot_date.date(), r.customer_id) for r in duckdb_result(LAPSED_SQL, small_dir).itertuples()}
+    rows = labelled.select("snapshot_date", "customer_id", "label").collect()
+    assert all(r.label == ((r.snapshot_date, r.customer_id) not in buyers) for r in rows)
+    days = sorted({r.snapshot_date for r in rows})
+    train, test = (labelled.where(f"snapshot_date = '{day}'") for day in days[-3:-1])
+    scores = md.churn_scores(test, md.fit_scoring_model(train)).join(test.select("customer_id", "label"), "customer_id")
+    pairs = [(r.label, r.score) for r in scores.collect()]
+    hits = sum(y for y, s in pairs if s > 0.5)
+    ranked = [(a > b) + (a == b) / 2 for y, a in pairs if y for z, b in pairs if not z]
+    row = got[days[-2], "logistic"]
+    assert row.customers == len(pairs) and np.isclose(row.lapsed_rate, np.mean([y for y, _ in pairs]))
+    assert np.isclose(row.precision, hits / sum(s > 0.5 for _, s in pairs)) and np.isclose(row.auc, np.mean(ranked))
+    assert {model for _, model in got} == {"logistic", "random"}
