@@ -102,7 +102,7 @@ def return_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the customer table up to date with the feed and the return updates, and store it.
 
-    Only customers with a new, corrected or updated purchase have their purchases read in full; the others'
+    Only customers with a new, corrected or updated purchase have their purchases aggregated again; the others'
     own figures come from the stored table.  What depends on all customers (latest purchase, longest
     gap, scaling bounds) is computed anew for everyone, so the result equals a full rebuild.
     """
