@@ -15,13 +15,9 @@ a batch replayed after a failure or a restart changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketlens.functions.calendar import month_key
 from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, RETURN_UPDATE_SCHEMA, valid_purchases
@@ -191,55 +187,34 @@ def start_watermarked_sales(spark: SparkSession, source: str, out_path: str, che
     return _run(query, wait)
 
 
-# What is known of a purchase: its month, amount and delivered flag, its latest return status, and whether
-# it has been counted as returned.
-RETURN_STATE = "month string, amount long, delivered int, status_time long, status int, counted int"
-RETURN_CHANGES = "month string, purchases long, returned long, returned_revenue long"
-
-
-def _return_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How new rows of one purchase change its month's figures; a status waits in the state for its purchase."""
-    month, amount, delivered, time, status, counted = state.get if state.exists else (None,) * 6
-    for rows in batches:
-        for row in rows.itertuples():
-            if row.month is not None:
-                month, amount = row.month, int(row.amount)
-                delivered = int(row.flag == 1)
-            elif time is None or (row.status_time, row.flag) > (time, status):
-                time, status = int(row.status_time), int(row.flag)
-    returned = None if month is None else int((delivered if time is None else status) == 1)
-    state.update((month, amount, delivered, time, status, returned))
-    if returned != counted:
-        change = returned - (counted or 0)
-        yield pd.DataFrame({"month": [month], "purchases": [int(counted is None)], "returned": [change],
-                            "returned_revenue": [change * amount]})
-
-
 def start_returned_revenue(spark: SparkSession, purchases: str, updates: str, table_root: str, checkpoint: str,
                            max_files_per_trigger: int = 1000, wait: bool = True) -> StreamingQuery:
     """Purchases, returned purchases and their revenue per month, from two streams in any order.
 
-    A purchase's latest return status decides, and the flag it was delivered with if there is none.  Each
-    batch stores only by how much it changes the months (:func:`returned_revenue_table` adds that up).
+    A purchase's latest return status decides, and the flag it was delivered with if there is none.  The
+    state holds a few numbers per purchase, so a status waits there for its purchase.  Each batch stores the
+    purchases with news; :func:`returned_revenue_table` adds up the latest of each.
     """
+    none = F.lit(None).cast("long")
     sold = valid_purchases(read_deliveries(spark, purchases, max_files_per_trigger)).select(
-        "purchase_id", month_key(F.col("purchase_ts")).alias("month"), F.col("total_amount").cast("long").alias("amount"),
-        F.coalesce("returns", F.lit(0)).cast("long").alias("flag"), F.lit(0).cast("long").alias("status_time"))
+        "purchase_id", (F.year("purchase_ts") * 12 + F.month("purchase_ts") - 1).cast("long").alias("month"),
+        F.col("total_amount").cast("long").alias("amount"),
+        F.coalesce(F.col("returns") == 1, F.lit(False)).cast("long").alias("delivered"), none.alias("status"))
     statuses = spark.readStream.schema(RETURN_UPDATE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("updated_at"))
+    # Time and flag in one number: the largest is the latest status, a return if several have the same time.
     known = statuses.parquet(stream_path(updates)).select(
-        "purchase_id", F.lit(None).cast("string").alias("month"), F.lit(0).cast("long").alias("amount"),
-        F.col("returns").cast("long").alias("flag"), time.alias("status_time"))
-    changes = sold.unionByName(known).groupBy("purchase_id").applyInPandasWithState(
-        _return_changes, RETURN_CHANGES, RETURN_STATE, "update", GroupStateTimeout.NoTimeout)
-    log = UpdateLog(spark, table_root, ["month"])
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.groupBy("month").agg(
-            *[F.sum(c).alias(c) for c in ("purchases", "returned", "returned_revenue")]), batch_id)
-
+        "purchase_id", none.alias("month"), none.alias("amount"), none.alias("delivered"),
+        (time * 2 + (F.col("returns") == 1).cast("long")).alias("status"))
+    # Copies of a purchase are equal.
+    latest = sold.unionByName(known).groupBy("purchase_id").agg(
+        *[F.max(c).alias(c) for c in ("month", "amount", "delivered", "status")])
+    current = latest.where("month IS NOT NULL").select(
+        "purchase_id", "month", "amount", F.coalesce(F.pmod("status", F.lit(2)), "delivered").alias("returned"))
+    log = UpdateLog(spark, table_root, ["purchase_id"])
     query = (
-        changes.writeStream.outputMode("update").foreachBatch(add)
+        current.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: log.write(df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -248,6 +223,12 @@ def start_returned_revenue(spark: SparkSession, purchases: str, updates: str, ta
 
 
 def returned_revenue_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current figures per month: the sum of all batches' changes."""
-    return spark.read.parquet(table_root).groupBy("month").agg(
-        *[F.sum(c).alias(c) for c in ("purchases", "returned", "returned_revenue")])
+    """Current figures per month, from the latest flag of every purchase."""
+    # A purchase keeps its month and amount; the largest number has the flag of the latest batch.
+    flags = spark.read.parquet(table_root).groupBy("purchase_id", "month", "amount").agg(
+        F.max(F.col("batch_id").cast("long") * 2 + F.col("returned")).alias("latest"))
+    returned = F.pmod("latest", F.lit(2))
+    return flags.groupBy("month").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(returned).alias("returned"),
+        F.sum(returned * F.col("amount")).alias("returned_revenue"),
+    ).withColumn("month", F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1))

@@ -51,3 +51,13 @@ def test_returned_revenue_follows_the_latest_status(spark, tmp_path):
     second = deliver([(1, "2023-01-05 10:00:00", 50, 1.0), (3, "2023-02-01 10:00:00", -20, 0.0)],
                      [(1, 0, 9), (1, 1, 8), (2, 1, 7)])
     assert second == {"2023-01": (2, 1, 70), "2023-02": (1, 1, -20)}
+
+
+def test_returned_revenue_runs_no_python_function_per_purchase(spark, tmp_path):
+    landing, updates = str(tmp_path / "purchases"), str(tmp_path / "updates")
+    # A made-up status of a purchase that has not come yet.
+    spark.createDataFrame([], RAW_PURCHASE_SCHEMA).write.parquet(landing)
+    spark.createDataFrame([(1, 7, 1, "late", dt.datetime(2024, 5, 1))], RETURN_UPDATE_SCHEMA).write.parquet(updates)
+    query = start_returned_revenue(spark, landing, updates, str(tmp_path / "months"), str(tmp_path / "state"))
+    plan = query._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan and "Python" not in plan
