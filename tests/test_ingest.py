@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from basketlens.plans import common, features, profile
 from basketlens.plans.features import ingest_csv_export
-from basketlens.sources.purchases import RAW_COLUMNS, RAW_PURCHASE_SCHEMA, checked_purchases, rejected_purchases
+from basketlens.sources.purchases import (
+    RAW_COLUMNS, RAW_PURCHASE_SCHEMA, checked_purchases, read_purchases, rejected_purchases, table_path,
+)
 
 LOADED = dt.datetime(2023, 3, 1)
 
@@ -67,3 +69,10 @@ def test_other_categories_can_be_named(spark):
         "product_category", F.lit(" GAMES"))
     assert checked_purchases(rows).first().product_category is None
     assert checked_purchases(rows, categories=("Games", "Books")).first().product_category == "Games"
+
+
+def test_purchases_are_shuffled_before_copies_are_combined(spark, small_dir):
+    checked = checked_purchases(read_purchases(spark, table_path(small_dir, "purchases")))
+    plan = checked._jdf.queryExecution().executedPlan().toString()
+    # Children are printed below their parents.
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")
