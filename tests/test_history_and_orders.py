@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import duckdb
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from basketlens.operators import models as md
 from basketlens.operators.distributions import distribution_gaps
 from basketlens.plans import history, merges, missing, models, orders, profile
+from basketlens.sources.purchases import RAW_PURCHASE_SCHEMA, RETURN_UPDATE_SCHEMA
 from tests.conftest import RAW_TABLES, assert_matches_sql, duckdb_result
 
 CASES = [
@@ -61,6 +64,23 @@ def test_later_arrivals_leave_stored_snapshots_alone(spark, small_dir, tmp_path)
     assert_matches_sql(table, merges.REFRESH_CUSTOMER_FEATURES_SQL, data_dir, ["customer_id"], rel=1e-7)
 
 
+def test_versions_name_the_quarters_in_which_their_customer_changed(spark, tmp_path):
+    def purchase(number, customer, loaded, time="2023-01-05 10:00:00"):
+        return (number, customer, time, "Books", 5, 1, 5, "Card", 40, 0.0, "A", 40, "Male", 0, dt.datetime(*loaded))
+
+    # Made-up purchases: the first moves from customer 1 to 2, and the second, of customer 3, gets an unreadable time.
+    exported = [purchase(1, 1, (2023, 1, 5)), purchase(2, 3, (2023, 1, 5))]
+    later = [purchase(1, 2, (2023, 4, 5)), purchase(2, 3, (2023, 7, 5), "soon")]
+    returned = [(1, 1, 1, "broken", dt.datetime(2023, 10, 5))]
+    for name, rows, schema in (("purchases", exported, RAW_PURCHASE_SCHEMA), ("purchase_feed", later, RAW_PURCHASE_SCHEMA),
+                               ("return_updates", returned, RETURN_UPDATE_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    versions = history._versions_by_customer(spark, str(tmp_path)).collect()
+    ends = [dt.date(2023, 4, 1), dt.date(2023, 7, 1), dt.date(2023, 10, 1), dt.date(2024, 1, 1)]
+    assert {r.customer_id: sorted(r.changed) for r in versions} == {
+        1: [ends[0], ends[1], ends[3]], 2: [ends[1], ends[3]], 3: [ends[0], ends[2]]}
+
+
 def test_drift_is_the_largest_gap_between_shares(spark):
     # Made-up features; 0.1 + 0.2 and 0.3 are the same value but for rounding.
     before = [[0.3, 1.0], [0.3, 2.0], [1.0, 3.0], [2.0, 4.0]]
