@@ -45,6 +45,12 @@ def test_cross_validation_compares_eight_models(spark, small_dir):
     assert summary["logistic"].mean_auc > summary["all_ones"].mean_auc
 
 
+def test_prepared_folds_are_kept_as_files(spark, small_dir):
+    labelled = jobs.labelled_customers(spark, small_dir)
+    prepared = jobs.prepared_folds(labelled, 3)
+    assert prepared.inputFiles() and prepared.count() == 3 * labelled.count()
+
+
 def test_unconverged_fits_raise(spark):
     # Made-up, correlated features: one sweep or step cannot reach the optimum.
     x = np.array([[0.0, 0.1], [1.0, 0.8], [2.0, 2.3], [3.0, 2.9]])
