@@ -34,8 +34,9 @@ from basketlens.llm.storage import stored
 
 #: Stands for a space in the pieces of the second tokenizer.
 SPACE_MARK = "▁"
-#: Text that is aligned at once, and text whose links are counted together, about.
-CHUNK_BYTES = 1 << 20
+#: Text that is aligned at once, and text whose links are counted together, about.  Aligning takes some
+#: hundred times the memory of the text.
+CHUNK_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 22
 #: Words whose ids a worker remembers; beyond it, all are forgotten and learned anew.
 REMEMBERED_WORDS = 200_000
@@ -214,27 +215,28 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
         a, b, a_sizes, b_sizes, writer = _worker(*map(SparkFiles.get, names))
         block, held = TaskContext.get().partitionId() << 32, 0
         columns: list[list] = [[] for _ in range(6)]
-        links: list[np.ndarray] = []
+        links: list[pa.Array] = []
 
         def finished() -> Iterator[pa.RecordBatch]:
             """The rows of the documents held, then that of their block."""
             ids, *counts, groups = columns
             ids = pa.concat_arrays(ids)
             counts = [np.concatenate(x) for x in counts]
-            pairs, places, times = np.unique(
-                np.concatenate(links), return_inverse=True, return_counts=True)
+            linked = pa.chunked_array(links).combine_chunks().dictionary_encode()
+            pairs, places = linked.dictionary, linked.indices
+            times = np.bincount(places.to_numpy(), minlength=len(pairs))
             bounds = np.concatenate(([0], np.cumsum(counts[-1])))
             rows = len(ids)
             yield pa.RecordBatch.from_arrays([
                 ids, *map(pa.array, counts), pa.concat_arrays(groups),
-                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(places, pa.int32())),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places),
                 pa.array(np.full(rows, block)), *[pa.nulls(rows, pa.list_(pa.int64()))] * 2,
             ], names=fields)
             if len(pairs):
                 kinds = [ids.type, *[pa.int64()] * 4, pa.string(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([
                     *(pa.nulls(1, kind) for kind in kinds), pa.array([block]),
-                    *(pa.array([x], pa.list_(pa.int64())) for x in (pairs, times)),
+                    *(pa.array([x], pa.list_(pa.int64())) for x in (pairs.to_numpy(), times)),
                 ], names=fields)
 
         for batch in batches:
@@ -253,7 +255,7 @@ def align_documents(docs: DataFrame, rank_file: str, piece_file: str) -> DataFra
                 groups = writer.write(found, counts[0] + counts[1])
                 for column, values in zip(columns, [batch["doc_id"][first:stop], *counts, groups]):
                     column.append(values)
-                links.append(found.links)
+                links.append(pa.array(found.links))
                 held += pc.sum(pc.binary_length(spaced)).as_py() or 0
                 if held >= BLOCK_BYTES:
                     yield from finished()

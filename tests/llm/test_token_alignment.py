@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from basketlens.llm.storage import stored
-from basketlens.llm.token_alignment import align_documents, rate_links
+from basketlens.llm.token_alignment import CHUNK_BYTES, align, align_documents, rate_links
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -102,3 +104,14 @@ def test_no_documents_and_no_ids(spark):
         aligned = stored(align_documents(rows, RANKS, PIECES).withColumn("groups_sha256", F.lit("")), "test_aligned")
         found = rate_links(aligned).collect()
         assert len(found) == count and all(r.doc_id is None for r in found)
+
+
+def test_text_aligned_at_once_needs_little_memory():
+    tokens = [np.zeros(CHUNK_BYTES // 4, dtype=np.uint32)]
+    tracemalloc.start()
+    try:
+        found = align(tokens, tokens, np.array([4]), np.array([4]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found.links) == len(tokens[0]) and peak < 32 << 20
